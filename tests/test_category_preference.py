@@ -1,0 +1,16 @@
+from newslens.plans import behavior_reports as R
+
+from tests.compare import assert_same
+
+
+def test_category_preference_matches_sql(spark, data_dir, duck):
+    df = R.category_preference(spark, data_dir)
+    assert df.columns == ["category", "history_count", "click_count", "history_pct",
+                          "click_pct", "preference_score"]
+    assert_same(df, duck, R.CATEGORY_PREFERENCE_SQL)
+
+
+def test_category_preference_shares_sum_to_100(spark, data_dir):
+    rows = R.category_preference(spark, data_dir).collect()
+    assert abs(sum(r.history_pct for r in rows) - 100) < 1e-6
+    assert abs(sum(r.click_pct for r in rows) - 100) < 1e-6
