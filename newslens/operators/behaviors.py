@@ -113,5 +113,7 @@ rowstats as (
               else len(list_filter(b.kept, lambda t: t like '%-1')) end as click_count
   from b),
 hist as (select impression_id, user_id, split, unnest(history) as news_id from b),
-n1 as (select * from (select *, row_number() over (partition by news_id order by split) as rn__ from news) where rn__ = 1)
+n1 as (select * from (select *, row_number() over (partition by news_id order by
+       case split when 'test' then 2 when 'dev' then 1 when 'train' then 0 else -1 end desc, split desc) as rn__
+       from news) where rn__ = 1)
 """

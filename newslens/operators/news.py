@@ -17,13 +17,21 @@ def split_rank(col: str = "split"):
 
 
 def articles(news_raw: DataFrame) -> DataFrame:
-    """One row per news_id (split files repeat an article with identical content)."""
-    return news_raw.dropDuplicates(["news_id"])
+    """One row per news_id.
+
+    Split files repeat an article; when their lines differ, the line of the latest
+    split file (train < dev < test) wins, which makes the choice independent of file
+    and partition order.  A grouped ``max_by`` keeps it a partial aggregate.
+    """
+    cols = news_raw.columns
+    latest = F.max_by(F.struct(*cols), F.struct(split_rank("split"), F.col("split")))
+    return news_raw.groupBy("news_id").agg(latest.alias("a")).select(
+        *[F.col(f"a.{c}").alias(c) for c in cols])
 
 
 def categories_dim(news_raw: DataFrame) -> DataFrame:
     """news_id -> category, subcategory (one row per article)."""
-    return articles(news_raw.select("news_id", "category", "subcategory"))
+    return articles(news_raw.select("news_id", "category", "subcategory", "split"))
 
 
 def with_entities(df: DataFrame) -> DataFrame:
@@ -53,3 +61,25 @@ def bronze_news(news_raw: DataFrame) -> DataFrame:
 
 def word_count(col: str):
     return F.size(whitespace_tokens(col))
+
+
+# DuckDB form of one-row-per-article with parsed entities and one row per mention; the
+# shared prelude of reference queries over the catalog.
+ENTITY_JSON_SQL_TYPE = ('[{"Label":"VARCHAR","Type":"VARCHAR","WikidataId":"VARCHAR",'
+                        '"Confidence":"DOUBLE","OccurrenceOffsets":["INTEGER"],'
+                        '"SurfaceForms":["VARCHAR"]}]')
+
+ARTICLES_SQL = r"""
+na as (select * exclude (rn__) from (select *, row_number() over (partition by news_id order by
+       case split when 'test' then 2 when 'dev' then 1 when 'train' then 0 else -1 end desc, split desc) rn__
+       from news) where rn__ = 1),
+ne as (select news_id, category, subcategory, title, abstract,
+              from_json(case when json_valid(title_entities) and json_type(title_entities) = 'ARRAY'
+                             then title_entities else '[]' end, '""" + ENTITY_JSON_SQL_TYPE + r"""') te,
+              from_json(case when json_valid(abstract_entities) and json_type(abstract_entities) = 'ARRAY'
+                             then abstract_entities else '[]' end, '""" + ENTITY_JSON_SQL_TYPE + r"""') ae
+       from na),
+m as (select news_id, 'title' source, title text, unnest(range(len(te)))::int position, unnest(te) e from ne
+      union all
+      select news_id, 'abstract', abstract, unnest(range(len(ae)))::int, unnest(ae) from ne)
+"""

@@ -395,9 +395,3 @@ select category, ref_share, cur_share, psi_term, null::double jaccard from t
 union all
 select null, null, null, sum(psi_term), count(*) filter (where r > 0 and c > 0) / count(*) from t
 """
-
-
-def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles, impression rows, users, categories, subcategories and entities."""
-    from newslens.operators.entities import dataset_overview as overview
-    return overview(tables.news(spark, data_dir), tables.behaviors(spark, data_dir))
