@@ -9,7 +9,7 @@ import pandas as pd
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
