@@ -125,7 +125,7 @@ c as (select news_id, source, len(ws) n,
           'greatest','perfect','impossible','must','essential','vital','critical','crucial','unprecedented',
           'historic','revolutionary','groundbreaking','radical','dramatic'], w))) x
       from k),
-r as (select news_id, source, case when n > 0 then least(1.0, (0.8 * i + 1.2 * e + x) / (0.3 * n)) else 0 end
+r as (select news_id, source, case when n > 0 then least(1.0, (8 * i + 12 * e + 10 * x)::double / (3 * n)) else 0 end
         intensity from c)
 select news_id, source, intensity,
        case when intensity < 0.2 then 'Low' when intensity < 0.5 then 'Medium' when intensity < 0.8 then 'High'
