@@ -68,3 +68,43 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None,
     target = path or fresh_table_path(spark, name)
     write_parquet(df, target, partition_by)
     return spark.read.parquet(target)
+
+
+VERSION_COLUMN = "snapshot"
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot of a versioned table and its number (None, 0 when absent).
+
+    A versioned table is a folder partitioned by ``snapshot``; each write adds the next
+    snapshot, so readers never see a half-written version and a rerun never reads the
+    files it is replacing.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        all_versions = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None, 0
+    if VERSION_COLUMN not in all_versions.columns:
+        return None, 0
+    top = all_versions.agg({VERSION_COLUMN: "max"}).first()[0]
+    if top is None:
+        return None, 0
+    snap = all_versions.where(all_versions[VERSION_COLUMN] == top).drop(VERSION_COLUMN)
+    return snap, int(top)
+
+
+def upsert(new: DataFrame, table_dir: str, merge) -> DataFrame:
+    """Merge ``new`` into the versioned table at ``table_dir`` and return the new snapshot.
+
+    ``merge(existing, new)`` returns the merged rows (``existing`` may be None).
+    """
+    from pyspark.sql import functions as F
+
+    spark = new.sparkSession
+    existing, version = latest_snapshot(spark, table_dir)
+    merged = merge(existing, new)
+    target = posixpath.join(table_dir, f"{VERSION_COLUMN}={version + 1}")
+    write_parquet(merged, target)
+    return spark.read.parquet(target).select(*[F.col(c) for c in merged.columns])
