@@ -52,15 +52,17 @@ def readability(text: Column) -> dict[str, Column]:
 
     Words are runs of ASCII letters; syllables are runs of a, e, i, o, u, y (at least one
     per word); sentences are runs ending in . ! ? plus a final unterminated piece that
-    contains a word (at least one).
+    contains a word (at least one).  Every count is a single linear regular-expression
+    scan of the whole text: a vowel run always lies inside one word, so the syllables
+    are the vowel runs plus one for each word without a vowel, and every sentence that
+    ends in punctuation ends in exactly one run of . ! ?.
     """
     t = F.coalesce(text, F.lit(""))
-    words = F.regexp_extract_all(t, F.lit(r"[A-Za-z]+"), 0)
-    w = F.size(words)
-    y = F.aggregate(words, F.lit(0),
-                    lambda acc, x: acc + F.greatest(F.regexp_count(x, F.lit(r"[aeiouyAEIOUY]+")), F.lit(1)))
-    tail_has_word = F.regexp_extract(t, r"[^.!?]*$", 0).rlike(r"[A-Za-z]")
-    s = F.greatest(count_matches(t, r"[^.!?]*[.!?]+") + F.when(tail_has_word, 1).otherwise(0), F.lit(1))
+    w = count_matches(t, r"[A-Za-z]+")
+    vowelless = count_matches(t, r"(?<![A-Za-z])[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]+(?![A-Za-z])")
+    y = count_matches(t, r"[aeiouyAEIOUY]+") + vowelless
+    tail = F.regexp_replace(t, r"(?s)^.*[.!?]", "")
+    s = F.greatest(count_matches(t, r"[.!?]+") + F.when(tail.rlike(r"[A-Za-z]"), 1).otherwise(0), F.lit(1))
     wps = w / s
     spw = F.try_divide(y.cast("double"), w.cast("double"))
     ease = F.when(w > 0, 206.835 - 1.015 * wps - 84.6 * spw)
