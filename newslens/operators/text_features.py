@@ -293,29 +293,37 @@ def lsa(news_raw: DataFrame, k: int = 100) -> DataFrame:
         "news_id", F.coalesce(F.col("components"), F.array_repeat(F.lit(0.0), k_eff)).alias("components"))
 
 
+def _bind(value, body):
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def hashed_token_embedding(tokens_col, dims: int = 64, pooling: str = "mean"):
     """Default text encoder: signed feature hashing of tokens into ``dims`` values,
-    pooled over tokens by mean, first token ("cls") or element-wise max, L2-normalised."""
+    pooled over tokens by mean, first token ("cls") or element-wise max, L2-normalised.
+
+    Token vectors are computed once per row and bound to a lambda variable, so pooling
+    does not recompute them for every output dimension.
+    """
     def vec(t):
         return F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
                            lambda j: ((F.abs(F.xxhash64(t, j)) % 2001) / 1000.0 - 1.0).cast("double"))
 
     n = F.size(tokens_col)
     zeros = F.array_repeat(F.lit(0.0), dims)
+    dims_seq = F.sequence(F.lit(0), F.lit(dims - 1))
     if pooling == "cls":
-        pooled = F.when(n > 0, vec(tokens_col[0])).otherwise(zeros)
+        pooled = F.when(n > 0, vec(F.element_at(tokens_col, 1))).otherwise(zeros)
+    elif pooling == "max":
+        pooled = F.when(n > 0, _bind(F.transform(tokens_col, vec), lambda vs: F.transform(
+            dims_seq, lambda j: F.array_max(F.transform(vs, lambda v: v[j]))))).otherwise(zeros)
     else:
-        vecs = F.transform(tokens_col, vec)
-        if pooling == "max":
-            pooled = F.when(n > 0, F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                                               lambda j: F.array_max(F.transform(vecs, lambda v: v[j]))))
-        else:
-            pooled = F.when(n > 0, F.transform(
-                F.sequence(F.lit(0), F.lit(dims - 1)),
-                lambda j: F.aggregate(vecs, F.lit(0.0), lambda a, v: a + v[j]) / n))
-        pooled = F.coalesce(pooled, zeros)
-    nrm = F.sqrt(F.aggregate(pooled, F.lit(0.0), lambda a, x: a + x * x))
-    return F.transform(pooled, lambda x: F.coalesce(F.try_divide(x, nrm), F.lit(0.0)))
+        pooled = F.when(n > 0, _bind(F.transform(tokens_col, vec), lambda vs: F.transform(
+            dims_seq, lambda j: F.aggregate(vs, F.lit(0.0), lambda a, v: a + v[j]) / F.size(vs)))
+        ).otherwise(zeros)
+    return _bind(pooled, lambda p: _bind(
+        F.sqrt(F.aggregate(p, F.lit(0.0), lambda a, x: a + x * x)),
+        lambda nrm: F.transform(p, lambda x: F.coalesce(F.try_divide(x, nrm), F.lit(0.0)))))
 
 
 def text_embed(news_raw: DataFrame, pooling: str = "mean", encoder=None, dims: int = 64) -> DataFrame:
