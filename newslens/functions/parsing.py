@@ -134,3 +134,65 @@ def vector_numbers_parse(line: Column | str) -> Column:
 def vector_is_valid(line: Column | str, width: int = VECTOR_WIDTH) -> Column:
     """A valid line has exactly ``width`` numbers after the id, all parseable."""
     return (vector_width(line) == width) & vector_numbers_parse(line)
+
+
+IMPRESSION_PARSE_MODES = ("contract", "skip", "default", "clamp", "strict", "positive")
+
+
+def impression_items_mode(impressions: Column | str, split: Column | str, mode: str = "contract") -> Column:
+    """Impression items under one of the item-parsing conventions of older loaders.
+
+    * contract: as :func:`impression_items` (malformed items dropped).
+    * skip: items without exactly one '-' are dropped; a non-integer label fails the job.
+    * default: an item without exactly one '-' gives (first part, 0); a non-integer
+      label gives ('unknown', 0).
+    * clamp: the label is clamped to 0..1; no '-' gives clicked 0; a non-integer label
+      gives (item, 0).
+    * strict: any item that is not id-label with an integer label fails the job.
+    * positive: only items of the form id-label with an integer label are kept;
+      clicked = 1 when the label is > 0.
+    Test-split items without a label always give clicked null.
+    """
+    if mode == "contract":
+        return impression_items(impressions, split)
+    is_test = _col(split) == F.lit("test")
+    toks = whitespace_tokens(impressions)
+
+    def parts(t):
+        return F.split(t, "-", -1)
+
+    def label(t):
+        return parts(t)[1].try_cast("int")
+
+    def one_dash(t):
+        return F.size(parts(t)) == 2
+
+    def item(news_id, clicked):
+        return F.struct(news_id.alias("news_id"), clicked.cast("int").alias("clicked"))
+
+    def bare_test(t):
+        return is_test & ~t.contains("-")
+
+    if mode == "skip":
+        kept = F.filter(toks, lambda t: bare_test(t) | one_dash(t))
+        return F.transform(kept, lambda t: F.when(bare_test(t), item(t, F.lit(None))).otherwise(
+            item(parts(t)[0], F.coalesce(label(t), F.raise_error(F.concat(F.lit("bad impression label: "), t))))))
+    if mode == "default":
+        return F.transform(toks, lambda t: F.when(bare_test(t), item(t, F.lit(None)))
+                           .when(~one_dash(t), item(parts(t)[0], F.lit(0)))
+                           .when(label(t).isNull(), item(F.lit("unknown"), F.lit(0)))
+                           .otherwise(item(parts(t)[0], label(t))))
+    if mode == "clamp":
+        return F.transform(toks, lambda t: F.when(bare_test(t), item(t, F.lit(None)))
+                           .when(~t.contains("-"), item(t, F.lit(0)))
+                           .when(label(t).isNull() | ~one_dash(t), item(t, F.lit(0)))
+                           .otherwise(item(parts(t)[0], F.least(F.greatest(label(t), F.lit(0)), F.lit(1)))))
+    if mode == "strict":
+        return F.transform(toks, lambda t: F.when(bare_test(t), item(t, F.lit(None))).otherwise(
+            F.when(one_dash(t) & label(t).isNotNull(), item(parts(t)[0], label(t)))
+            .otherwise(F.raise_error(F.concat(F.lit("malformed impression item: "), t)))))
+    if mode == "positive":
+        kept = F.filter(toks, lambda t: bare_test(t) | (one_dash(t) & label(t).isNotNull()))
+        return F.transform(kept, lambda t: F.when(bare_test(t), item(t, F.lit(None))).otherwise(
+            item(parts(t)[0], (label(t) > 0).cast("int"))))
+    raise ValueError(f"unknown impression parse mode: {mode}")

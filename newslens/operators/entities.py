@@ -187,3 +187,36 @@ def dataset_overview(news_raw: DataFrame, behaviors_raw: DataFrame) -> DataFrame
             .agg(F.count_distinct("e.WikidataId").alias("entities")))
     return n.crossJoin(b).crossJoin(ents).select(
         "articles", "behaviors", "users", "categories", "subcategories", "entities")
+
+
+def entities_wide(news_raw: DataFrame, source: str = "title", n: int = 5) -> DataFrame:
+    """The first ``n`` entities of each article's ``source`` array as columns.
+
+    ``try_element_at`` gives nulls past the end of shorter arrays.
+    """
+    arr = "te" if source == "title" else "ae"
+    arts = entity_arrays(news_raw)
+    cols = [F.col("news_id")]
+    for i in range(1, n + 1):
+        e = F.try_element_at(F.col(arr), F.lit(i))
+        cols += [e["Label"].alias(f"entity_{i}_label"), e["Type"].alias(f"entity_{i}_type"),
+                 e["WikidataId"].alias(f"entity_{i}_id"), e["Confidence"].alias(f"entity_{i}_confidence")]
+    return arts.select(*cols, F.size(arr).alias("entity_count"))
+
+
+def _field_getter(field: str):
+    def get(e):
+        return e[field]
+    return get
+
+
+def entities_compact(news_raw: DataFrame) -> DataFrame:
+    """Comma-joined labels, types, ids and confidences of title and abstract entities."""
+    arts = entity_arrays(news_raw)
+    out = [F.col("news_id")]
+    for src, arr in (("title", "te"), ("abstract", "ae")):
+        for field, name in (("Label", "labels"), ("Type", "types"), ("WikidataId", "ids")):
+            out.append(F.array_join(F.transform(arr, _field_getter(field)), ", ").alias(f"{src}_{name}"))
+        out.append(F.array_join(F.transform(arr, lambda e: e["Confidence"].cast("string")), ", ")
+                   .alias(f"{src}_confidences"))
+    return arts.select(*out)

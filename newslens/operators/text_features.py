@@ -413,3 +413,16 @@ def weak_labels(features: DataFrame, politics_category: str = "politics") -> Dat
         F.when(F.col(f"{c}_hi") == F.col(f"{c}_lo"), 0.0)
         .otherwise((F.col(c) - F.col(f"{c}_lo")) / (F.col(f"{c}_hi") - F.col(f"{c}_lo"))).alias(c)
         for c in names])
+
+
+def text_feature_block(news_raw: DataFrame) -> DataFrame:
+    """Readability, sentiment and statistics of every article in one projection."""
+    arts = articles(news_raw).select("news_id", TX.full_text().alias("t"))
+    t = F.col("t")
+    cols = {**{f"stat_{k}": v for k, v in TX.text_stats(t).items()},
+            **{f"read_{k}": v for k, v in TX.readability(t).items()}}
+    v, p = SE.valence_scores(t), SE.polarity_scores(t)
+    cols.update({"sent_compound": v["compound"], "sent_label": v["label"], "polarity": p["polarity"],
+                 "subjectivity": p["subjectivity"], "rhetoric_intensity": TX.rhetoric_intensity(t)})
+    out = arts.select("news_id", *[c.alias(n) for n, c in cols.items()])
+    return out.withColumn("reading_level", TX.reading_level(F.col("read_grade")))
