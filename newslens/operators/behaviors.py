@@ -20,8 +20,13 @@ BRONZE_COLUMNS = (
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """One row per impression_id (repeated lines are identical copies)."""
-    return raw.dropDuplicates(["impression_id"])
+    """One row per impression_id (repeated lines are identical copies).
+
+    Because copies are identical, split and user_id are part of the key without
+    changing the result; filters on them can then be pushed below the de-duplication
+    into the Parquet scan.
+    """
+    return raw.dropDuplicates(["impression_id", "split", "user_id"])
 
 
 def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:

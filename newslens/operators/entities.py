@@ -31,7 +31,7 @@ POLITICAL_LABEL_KEYWORDS = (
 
 def entity_arrays(news_raw: DataFrame) -> DataFrame:
     """One row per article: news_id, title, abstract, parsed title/abstract entity arrays."""
-    return articles(news_raw).select(
+    return articles(news_raw, "title", "abstract", "title_entities", "abstract_entities").select(
         "news_id", "title", "abstract",
         parse_entities("title_entities").alias("te"),
         parse_entities("abstract_entities").alias("ae"))

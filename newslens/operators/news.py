@@ -16,13 +16,18 @@ def split_rank(col: str = "split"):
     return F.when(c == "train", 0).when(c == "dev", 1).when(c == "test", 2).otherwise(-1)
 
 
-def articles(news_raw: DataFrame) -> DataFrame:
+def articles(news_raw: DataFrame, *columns: str) -> DataFrame:
     """One row per news_id.
 
     Split files repeat an article; when their lines differ, the line of the latest
     split file (train < dev < test) wins, which makes the choice independent of file
-    and partition order.  A grouped ``max_by`` keeps it a partial aggregate.
+    and partition order.  A grouped ``max_by`` keeps it a partial aggregate.  Passing
+    ``columns`` projects them (with news_id and split) before the aggregation, so the
+    scan reads only those columns.
     """
+    if columns:
+        keep = ["news_id", *[c for c in columns if c not in ("news_id", "split")], "split"]
+        news_raw = news_raw.select(*keep)
     cols = news_raw.columns
     latest = F.max_by(F.struct(*cols), F.struct(split_rank("split"), F.col("split")))
     return news_raw.groupBy("news_id").agg(latest.alias("a")).select(

@@ -15,12 +15,12 @@ def _pct2(n, total):
 
 
 def news_categories(news_raw: DataFrame) -> DataFrame:
-    counts = articles(news_raw).groupBy("category").agg(F.count(F.lit(1)).alias("articles"))
+    counts = articles(news_raw, "category").groupBy("category").agg(F.count(F.lit(1)).alias("articles"))
     return counts.withColumn("pct", _pct2(F.col("articles"), F.sum("articles").over(Window.partitionBy())))
 
 
 def news_subcategories(news_raw: DataFrame, top_n: int = 20) -> DataFrame:
-    arts = articles(news_raw)
+    arts = articles(news_raw, "subcategory")
     counts = arts.groupBy("subcategory").agg(F.count(F.lit(1)).alias("articles"))
     total = arts.agg(F.count(F.lit(1)).alias("total"))
     top = counts.orderBy(F.col("articles").desc(), F.col("subcategory").asc_nulls_last()).limit(top_n)
@@ -31,7 +31,7 @@ def news_subcategories(news_raw: DataFrame, top_n: int = 20) -> DataFrame:
 
 
 def top_subcategories_per_category(news_raw: DataFrame, top_n: int = 5) -> DataFrame:
-    counts = articles(news_raw).groupBy("category", "subcategory").agg(
+    counts = articles(news_raw, "category", "subcategory").groupBy("category", "subcategory").agg(
         F.count(F.lit(1)).alias("articles"))
     order = Window.partitionBy("category").orderBy(F.col("articles").desc(),
                                                    F.col("subcategory").asc_nulls_last())
@@ -51,11 +51,11 @@ def _length_stats(df: DataFrame, col: str) -> DataFrame:
 
 
 def title_length_stats(news_raw: DataFrame) -> DataFrame:
-    return _length_stats(articles(news_raw), "title")
+    return _length_stats(articles(news_raw, "title"), "title")
 
 
 def abstract_length_stats(news_raw: DataFrame) -> DataFrame:
-    arts = articles(news_raw)
+    arts = articles(news_raw, "abstract")
     present = (F.col("abstract").isNotNull()) & (F.col("abstract") != "")
     stats = _length_stats(arts.where(present), "abstract")
     missing = arts.agg(F.count_if(~present).cast("double").alias("count"),
@@ -77,7 +77,7 @@ def news_page(news_raw: DataFrame, category: str = "sports", offset: int = 20,
 
 def numeric_histogram(news_raw: DataFrame, n_bins: int = 20) -> DataFrame:
     """Equal-width histogram of title length in characters with mean and median."""
-    x = articles(news_raw).select(F.length("title").alias("x"))
+    x = articles(news_raw, "title").select(F.length("title").alias("x"))
     hist = equal_width_histogram(x, "x", n_bins)
     marks = x.agg(F.avg("x").alias("mean"), F.median("x").cast("double").alias("median"))
     return hist.crossJoin(F.broadcast(marks))

@@ -28,13 +28,13 @@ def by_source(arts: DataFrame, *extra: str) -> DataFrame:
 
 
 def text_stats(news_raw: DataFrame) -> DataFrame:
-    arts = articles(news_raw).select("news_id", TX.full_text().alias("t"))
+    arts = articles(news_raw, "title", "abstract").select("news_id", TX.full_text().alias("t"))
     stats = TX.text_stats(F.col("t"))
     return arts.select("news_id", *[c.alias(n) for n, c in stats.items()])
 
 
 def readability(news_raw: DataFrame) -> DataFrame:
-    arts = articles(news_raw).select("news_id", TX.full_text().alias("t"))
+    arts = articles(news_raw, "title", "abstract").select("news_id", TX.full_text().alias("t"))
     r = TX.readability(F.col("t"))
     return arts.select("news_id", *[c.alias(n) for n, c in r.items()]).withColumn(
         "level", TX.reading_level(F.col("grade")))
@@ -47,14 +47,14 @@ def reading_level_distribution(news_raw: DataFrame) -> DataFrame:
 
 
 def rhetoric_intensity(news_raw: DataFrame) -> DataFrame:
-    rows = by_source(articles(news_raw))
+    rows = by_source(articles(news_raw, "title", "abstract"))
     x = TX.rhetoric_intensity(F.col("text"))
     return rows.select("news_id", "source", x.alias("intensity")).withColumn(
         "level", TX.rhetoric_level(F.col("intensity")))
 
 
 def content_heuristics(news_raw: DataFrame) -> DataFrame:
-    arts = articles(news_raw).select("news_id", TX.full_text(sep="\n").alias("t"))
+    arts = articles(news_raw, "title", "abstract").select("news_id", TX.full_text(sep="\n").alias("t"))
     t = F.col("t")
     words = whitespace_tokens(t)
     n = F.size(words)
@@ -75,7 +75,7 @@ def content_heuristics(news_raw: DataFrame) -> DataFrame:
 
 
 def political_flags(news_raw: DataFrame) -> DataFrame:
-    arts = articles(news_raw)
+    arts = articles(news_raw, "category", "subcategory", "title", "abstract")
     cats = F.array(*[F.lit(c) for c in LX.POLITICAL_CATEGORIES])
     subs = F.array(*[F.lit(c) for c in LX.POLITICAL_SUBCATEGORIES])
     out = arts.select(

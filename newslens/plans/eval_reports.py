@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newslens import storage
 from newslens.operators import evaluation as EV
 from newslens.plans.behavior_reports import WITH
 from newslens.plans.common import articles, category_dim, parsed_behaviors
 
 
 def _preds(spark, data_dir):
-    return EV.baseline_predictions(parsed_behaviors(spark, data_dir))
+    """Baseline predictions of the dev rows, written once (several metrics reuse them)."""
+    return storage.materialize(EV.baseline_predictions(parsed_behaviors(spark, data_dir)),
+                               "baseline_predictions")
 
 
 def eval_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ from m
 
 def eval_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, MRR, nDCG@5/10 and hit@5/10 of category-preference scores on dev rows."""
-    return EV.eval_ranking(parsed_behaviors(spark, data_dir), category_dim(spark, data_dir))
+    return EV.eval_ranking(parsed_behaviors(spark, data_dir, stored=True), category_dim(spark, data_dir))
 
 
 ROW_SHARES_SQL = r"""
@@ -124,7 +127,7 @@ from range(30) g(bin_index), bd
 
 def feature_label_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of interaction features with the click label (train items)."""
-    return EV.feature_label_corr(parsed_behaviors(spark, data_dir), articles(spark, data_dir))
+    return EV.feature_label_corr(parsed_behaviors(spark, data_dir, stored=True), articles(spark, data_dir))
 
 
 FEATURE_LABEL_CORR_SQL = WITH + ROW_SHARES_SQL + r""",

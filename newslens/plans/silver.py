@@ -77,6 +77,6 @@ def silver_news_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the combined user feature table (four blocks, full outer join, gaps as 0)."""
-    parsed = storage.materialize(parsed_behaviors(spark, data_dir), "parsed_behaviors")
+    parsed = parsed_behaviors(spark, data_dir, stored=True)
     df = U.all_user_features(parsed, category_dim(spark, data_dir))
     return storage.materialize(df, "silver_user_features").select(*df.columns)

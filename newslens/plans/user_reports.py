@@ -29,7 +29,7 @@ from r group by 1
 
 def user_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active span, gaps, burstiness, active weekdays and hours, frequency and recency."""
-    return U.temporal(parsed_behaviors(spark, data_dir))
+    return U.temporal(parsed_behaviors(spark, data_dir, stored=True))
 
 
 GAPS_SQL = r"""
@@ -62,7 +62,7 @@ from sp left join gs using (user_id) join md using (user_id) join mh using (user
 
 def user_content_prefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares, log2 entropy and top category/subcategory per user."""
-    return U.content_prefs(parsed_behaviors(spark, data_dir), category_dim(spark, data_dir))
+    return U.content_prefs(parsed_behaviors(spark, data_dir, stored=True), category_dim(spark, data_dir))
 
 
 USER_CONTENT_PREFS_SQL = WITH + r"""
@@ -86,7 +86,7 @@ from cs join ss using (user_id)
 
 def user_ctr_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7/14/30-day CTR, engagement consistency and recency-weighted CTR."""
-    return U.ctr_windows(parsed_behaviors(spark, data_dir))
+    return U.ctr_windows(parsed_behaviors(spark, data_dir, stored=True))
 
 
 USER_CTR_WINDOWS_SQL = WITH + GAPS_SQL + r""",

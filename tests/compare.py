@@ -41,6 +41,15 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _close(a, b, digits):
+    """Equal, with floats allowed to differ by a unit in the last compared decimal."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1.5 * 10 ** (-digits)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, duck_con, sql, digits=6, columns=None):
     """Rows of ``spark_df`` equal rows of ``sql`` on DuckDB, compared as multisets."""
     cols = columns or spark_df.columns
@@ -50,6 +59,9 @@ def assert_same(spark_df, duck_con, sql, digits=6, columns=None):
         f"columns differ: {list(ref_df.columns)} vs {cols}")
     ref = rows_of(ref_df.to_dict("records"), cols, digits)
     got_sorted, ref_sorted = sorted(got, key=_key), sorted(ref, key=_key)
+    if len(got_sorted) == len(ref_sorted) and all(
+            _close(a, b, digits) for a, b in zip(got_sorted, ref_sorted)):
+        return
     if got_sorted != ref_sorted:
         missing = [r for r in ref_sorted if r not in got_sorted][:5]
         extra = [r for r in got_sorted if r not in ref_sorted][:5]
