@@ -122,3 +122,45 @@ n1 as (select * from (select *, row_number() over (partition by news_id order by
        case split when 'test' then 2 when 'dev' then 1 when 'train' then 0 else -1 end desc, split desc) as rn__
        from news) where rn__ = 1)
 """
+
+
+def time_features(parsed: DataFrame) -> DataFrame:
+    """Calendar features of each row's parsed time, with both part-of-day conventions."""
+    t = F.col("time")
+    h = F.hour(t)
+    return parsed.select(
+        "impression_id", "time", h.alias("hour"), F.dayofmonth(t).alias("day"),
+        F.weekday(t).alias("day_of_week"), F.date_format(t, "EEEE").alias("day_name"),
+        F.weekofyear(t).alias("week"), F.month(t).alias("month"), F.year(t).alias("year"),
+        F.weekday(t).isin(5, 6).alias("is_weekend"),
+        F.when(t.isNull(), None).when((h >= 5) & (h < 12), "Morning").when((h >= 12) & (h < 17), "Afternoon")
+        .when((h >= 17) & (h < 22), "Evening").otherwise("Night").alias("time_of_day"),
+        F.when(t.isNull(), None).when((h >= 6) & (h < 12), "morning").when((h >= 12) & (h < 18), "afternoon")
+        .when(h >= 18, "evening").otherwise("night").alias("day_part"))
+
+
+def behavior_metrics(parsed: DataFrame) -> DataFrame:
+    """Per-row engagement columns and the five-level engagement bucket on history length."""
+    hl = F.col("history_length")
+    level = (F.when(hl == 0, "No Engagement").when(hl <= 5, "Low").when(hl <= 15, "Medium")
+             .when(hl <= 30, "High").otherwise("Very High"))
+    return parsed.select("impression_id", "user_id", "split", "history_length", "impressions_count",
+                         "click_count", "click_ratio", level.alias("engagement_level"))
+
+
+def clicks_and_impressions(parsed: DataFrame) -> DataFrame:
+    """Clicked and not-clicked id lists per row; CTR null when nothing was shown."""
+    items = F.col("impressions")
+    return parsed.select(
+        "impression_id", "user_id",
+        F.transform(F.filter(items, lambda i: i["clicked"] == 1), lambda i: i["news_id"]).alias("clicked_ids"),
+        F.transform(F.filter(items, lambda i: i["clicked"] == 0), lambda i: i["news_id"]).alias("not_clicked_ids"),
+        F.col("click_count"), F.col("impressions_count").alias("impression_count"),
+        safe_ratio(F.col("click_count"), F.col("impressions_count"), None).alias("ctr"),
+        "history_length")
+
+
+def training_pairs(parsed: DataFrame) -> DataFrame:
+    """(user_id, news_id, label) for every labelled item of the train and dev logs."""
+    return explode_items(labelled(parsed), "user_id", "split").select(
+        "impression_id", "user_id", "news_id", F.col("clicked").alias("label"), "split")

@@ -259,3 +259,26 @@ def temporal_split(parsed: DataFrame, train_share: float = 0.8) -> DataFrame:
     return timed.crossJoin(F.broadcast(cutoff)).select(
         "impression_id", "time",
         F.when(F.col("us") <= F.col("cut"), "train").otherwise("test").alias("part"))
+
+
+def user_stats(parsed: DataFrame) -> DataFrame:
+    """Mean history length, mean impressions and row count per user."""
+    return parsed.groupBy("user_id").agg(
+        F.avg("history_length").alias("avg_history_length"),
+        F.avg("impressions_count").alias("avg_impressions"),
+        F.count(F.lit(1)).alias("behavior_count"))
+
+
+def user_clicks(parsed: DataFrame) -> DataFrame:
+    """Clicked ids of every user in time order (rows by time then id, items by position).
+
+    Clicks are counted per (user, article, first position) before the per-user list is
+    assembled; the list itself is the output (one entry per click).
+    """
+    key = F.struct(F.col("time").isNull().alias("no_time"), F.col("time").alias("t"),
+                   F.col("impression_id").alias("id"))
+    items = explode_items(parsed, "user_id", "time").where(F.col("clicked") == 1).select(
+        "user_id", F.struct(key.alias("k"), F.col("position").alias("p")).alias("o"), "news_id")
+    return items.groupBy("user_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("o", "news_id"))), lambda s: s["news_id"])
+        .alias("clicked_news"))

@@ -220,3 +220,24 @@ def entities_compact(news_raw: DataFrame) -> DataFrame:
         out.append(F.array_join(F.transform(arr, lambda e: e["Confidence"].cast("string")), ", ")
                    .alias(f"{src}_confidences"))
     return arts.select(*out)
+
+
+def entity_distribution(news_raw: DataFrame, top_n: int = 50) -> DataFrame:
+    """Mentions per entity label with percentages (nulls excluded), the ``top_n`` largest."""
+    counts = (mentions(news_raw).where(F.col("e.Label").isNotNull())
+              .groupBy(F.col("e.Label").alias("label")).agg(F.count(F.lit(1)).alias("mentions")))
+    total = counts.agg(F.sum("mentions").alias("total"))
+    top = counts.orderBy(F.col("mentions").desc(), F.col("label")).limit(top_n)
+    order = Window.orderBy(F.col("mentions").desc(), F.col("label"))
+    return top.crossJoin(F.broadcast(total)).select(
+        F.row_number().over(order).alias("rank"), "label", "mentions",
+        F.round(100.0 * F.col("mentions") / F.col("total"), 2).alias("pct"))
+
+
+def news_wikidata_ids(news_raw: DataFrame) -> DataFrame:
+    """WikidataId lists per article: title, abstract and their ordered set union."""
+    arts = entity_arrays(news_raw)
+    t = F.transform("te", lambda e: e["WikidataId"])
+    a = F.transform("ae", lambda e: e["WikidataId"])
+    return arts.select("news_id", t.alias("title_ids"), a.alias("abstract_ids"),
+                       F.array_union(t, a).alias("all_ids"))

@@ -142,3 +142,45 @@ def gold_articles(news_raw: DataFrame) -> DataFrame:
                                                lambda x: x.isNotNull()))).alias("entity_ids"),
         F.size(whitespace_tokens("title")).alias("title_words"),
         (F.col("abstract").isNotNull() & (F.col("abstract") != "")).alias("has_abstract"))
+
+
+def news_text(news_raw: DataFrame) -> DataFrame:
+    """Lengths, word and entity counts, full text (title + ' ' + abstract) and lower-case copies."""
+    arts = articles(news_raw, "category", "subcategory", "title", "abstract", "title_entities",
+                    "abstract_entities")
+    full = F.concat_ws(" ", F.col("title"), F.coalesce(F.col("abstract"), F.lit("")))
+    te, ae = F.size(parse_entities("title_entities")), F.size(parse_entities("abstract_entities"))
+    return arts.select(
+        "news_id", F.length("title").alias("title_length"),
+        F.coalesce(F.length("abstract"), F.lit(0)).alias("abstract_length"),
+        F.size(whitespace_tokens("title")).alias("title_word_count"),
+        F.size(whitespace_tokens("abstract")).alias("abstract_word_count"),
+        te.alias("title_entity_count"), ae.alias("abstract_entity_count"), (te + ae).alias("entity_count"),
+        (F.col("abstract").isNotNull() & (F.col("abstract") != "")).alias("has_abstract"),
+        full.alias("full_text"), F.lower(full).alias("full_text_lower"), F.lower("title").alias("title_lower"))
+
+
+def category_onehot(news_raw: DataFrame, categories: list[str]) -> DataFrame:
+    """One 0/1 column per category of the explicit sorted list."""
+    arts = articles(news_raw, "category")
+    return arts.select("news_id", *[(F.col("category") == c).cast("int").alias(f"category_{c}")
+                                    for c in categories])
+
+
+def category_subcategory(news_raw: DataFrame) -> DataFrame:
+    """Article counts per (category, subcategory) and per category (subcategory null)."""
+    arts = articles(news_raw, "category", "subcategory")
+    return arts.rollup("category", "subcategory").agg(
+        F.count(F.lit(1)).alias("articles"), F.grouping_id().alias("level")).where(F.col("level") < 3) \
+        .select("category", "subcategory", "articles", F.col("level").cast("int").alias("level"))
+
+
+def default_candidates(news_raw: DataFrame, n: int = 100) -> DataFrame:
+    """The last ``n`` articles by news_id (the default candidate list of a request)."""
+    return articles(news_raw, "category", "title").orderBy(F.col("news_id").desc()).limit(n) \
+        .select("news_id", "category", "title")
+
+
+def news_by_id(news_raw: DataFrame, news_id: str) -> DataFrame:
+    """Point lookup of one article (the filter reaches the Parquet scan)."""
+    return articles(news_raw.where(F.col("news_id") == news_id))

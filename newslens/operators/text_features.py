@@ -426,3 +426,13 @@ def text_feature_block(news_raw: DataFrame) -> DataFrame:
                  "subjectivity": p["subjectivity"], "rhetoric_intensity": TX.rhetoric_intensity(t)})
     out = arts.select("news_id", *[c.alias(n) for n, c in cols.items()])
     return out.withColumn("reading_level", TX.reading_level(F.col("read_grade")))
+
+
+def label_distribution(news_raw: DataFrame) -> DataFrame:
+    """Shares of article sentiment labels and reading levels, Unknown excluded."""
+    sent = article_sentiment(news_raw).select(F.lit("sentiment").alias("kind"),
+                                              F.col("article_label").alias("label"))
+    lvl = readability(news_raw).select(F.lit("reading_level").alias("kind"), F.col("level").alias("label"))
+    both = sent.unionByName(lvl).where(F.col("label") != "Unknown")
+    counts = both.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("articles"))
+    return counts.withColumn("pct", 100.0 * F.col("articles") / F.sum("articles").over(Window.partitionBy("kind")))
