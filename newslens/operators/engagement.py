@@ -30,9 +30,18 @@ def per_user_totals(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _median_literal(df: DataFrame, col: str) -> F.Column:
+    """Exact median of a high-cardinality column as a literal (see ``order_statistics``)."""
+    from newslens.operators.stats import exact_median
+
+    return F.lit(exact_median(df, col)).cast("double")
+
+
 def engagement_summary(parsed: DataFrame) -> DataFrame:
-    users = per_user_totals(parsed).withColumn(
-        "ctr", safe_ratio(F.col("clicks"), F.col("impressions"), None))
+    from newslens import storage
+
+    users = storage.materialize(per_user_totals(parsed).withColumn(
+        "ctr", safe_ratio(F.col("clicks"), F.col("impressions"), None)), "user_engagement_totals")
     level = (F.when(F.col("history") <= 5, "level_low").when(F.col("history") <= 15, "level_medium")
              .when(F.col("history") <= 30, "level_high").otherwise("level_very_high"))
     stats = users.agg(
@@ -41,8 +50,8 @@ def engagement_summary(parsed: DataFrame) -> DataFrame:
         F.sum("clicks").cast("double").alias("total_clicks"),
         F.avg("impressions").alias("mean_impressions"), F.median("impressions").alias("median_impressions"),
         F.avg("clicks").alias("mean_clicks"), F.median("clicks").alias("median_clicks"),
-        F.avg("history").alias("mean_history"), F.median("history").alias("median_history"),
-        F.avg("ctr").alias("mean_ctr"), F.median("ctr").alias("median_ctr"),
+        F.avg("history").alias("mean_history"), _median_literal(users, "history").alias("median_history"),
+        F.avg("ctr").alias("mean_ctr"), _median_literal(users, "ctr").alias("median_ctr"),
         *[F.count_if(level == lv).cast("double").alias(lv)
           for lv in ("level_low", "level_medium", "level_high", "level_very_high")],
     )
@@ -101,9 +110,13 @@ def ctr_summary(parsed: DataFrame) -> DataFrame:
     lab = labelled(parsed)
     overall = lab.agg(safe_ratio(F.sum("click_count"), F.sum("impressions_count"), None)
                       .alias("overall_ctr"))
-    users = labelled_user_ctr(parsed).agg(
+    from newslens import storage
+
+    per_user = storage.materialize(labelled_user_ctr(parsed).select("ctr"), "user_ctr")
+    users = per_user.agg(
         F.count(F.lit(1)).alias("n_users"),
-        *summary_columns(F.col("ctr"), "", ("mean", "median", "min", "max", "std")))
+        *summary_columns(F.col("ctr"), "", ("mean", "min", "max", "std")),
+        _median_literal(per_user, "ctr").alias("median"))
     users = users.select("n_users", *[F.col(s).alias(f"{s}_ctr")
                                       for s in ("mean", "median", "min", "max", "std")])
     return overall.crossJoin(users)
@@ -250,35 +263,19 @@ def temporal_split(parsed: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Earliest ``train_share`` of timed rows (by time) as train, the rest as test.
 
     cutoff = the smallest time t with at least train_share of the rows at or before t,
-    i.e. the discrete percentile of time.
+    i.e. the ceil(share * n)-th smallest time, found exactly by
+    :func:`newslens.operators.stats.order_statistics`.
     """
-    timed = parsed.where(F.col("time").isNotNull()).select(
-        "impression_id", "time", F.unix_micros("time").alias("us"))
-    cutoff = timed.agg(
-        F.expr(f"percentile_disc({float(train_share)}) within group (order by us)").alias("cut"))
-    return timed.crossJoin(F.broadcast(cutoff)).select(
-        "impression_id", "time",
-        F.when(F.col("us") <= F.col("cut"), "train").otherwise("test").alias("part"))
-
-
-def user_stats(parsed: DataFrame) -> DataFrame:
-    """Mean history length, mean impressions and row count per user."""
-    return parsed.groupBy("user_id").agg(
-        F.avg("history_length").alias("avg_history_length"),
-        F.avg("impressions_count").alias("avg_impressions"),
-        F.count(F.lit(1)).alias("behavior_count"))
+    import math
 
+    from newslens.operators.stats import order_statistics
 
-def user_clicks(parsed: DataFrame) -> DataFrame:
-    """Clicked ids of every user in time order (rows by time then id, items by position).
-
-    Clicks are counted per (user, article, first position) before the per-user list is
-    assembled; the list itself is the output (one entry per click).
-    """
-    key = F.struct(F.col("time").isNull().alias("no_time"), F.col("time").alias("t"),
-                   F.col("impression_id").alias("id"))
-    items = explode_items(parsed, "user_id", "time").where(F.col("clicked") == 1).select(
-        "user_id", F.struct(key.alias("k"), F.col("position").alias("p")).alias("o"), "news_id")
-    return items.groupBy("user_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("o", "news_id"))), lambda s: s["news_id"])
-        .alias("clicked_news"))
+    timed = parsed.where(F.col("time").isNotNull()).select(
+        "impression_id", "time", F.unix_micros("time").alias("us"))
+    n = timed.count()
+    if n == 0:
+        return timed.select("impression_id", "time", F.lit(None).cast("string").alias("part"))
+    k = max(1, math.ceil(train_share * n))
+    cut = int(order_statistics(timed, "us", [k])[k])
+    return timed.select("impression_id", "time",
+                        F.when(F.col("us") <= F.lit(cut), "train").otherwise("test").alias("part"))

@@ -77,3 +77,67 @@ def equal_width_histogram(values: DataFrame, x: str, n_bins: int) -> DataFrame:
                     (F.col("mn") + F.col("bin_index") * width).alias("lo"),
                     (F.col("mn") + (F.col("bin_index") + 1) * width).alias("hi"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
+
+
+def order_statistics(values: DataFrame, col: str, ranks: list[int], n_buckets: int = 512,
+                     small: int = 200_000, max_rounds: int = 6) -> dict[int, float]:
+    """Exact k-th smallest values (1-based ranks) of a numeric column, nulls ignored.
+
+    Each round splits the remaining value range into ``n_buckets`` ranges at approximate
+    quantiles, counts rows per range (a grouped aggregate; only those counts reach the
+    driver) and keeps the range holding the wanted rank.  Once a range holds at most
+    ``small`` rows, its distinct values are counted and walked in order.  No task ever
+    has to hold all values, unlike an exact ``percentile`` buffer.
+    """
+    x = values.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    out: dict[int, float] = {}
+    for k in sorted(set(ranks)):
+        lo, hi, below = None, None, 0
+        for _ in range(max_rounds):
+            part = x
+            if lo is not None:
+                part = part.where(F.col("x") > F.lit(lo))
+            if hi is not None:
+                part = part.where(F.col("x") <= F.lit(hi))
+            n = part.count()
+            if n <= small:
+                break
+            probs = [i / n_buckets for i in range(1, n_buckets)]
+            cuts = sorted(set(part.agg(F.percentile_approx("x", probs, 100 * n_buckets)).first()[0]))
+            edges = F.array(*[F.lit(float(c)) for c in cuts])
+            counts = dict(part.groupBy(F.size(F.filter(edges, lambda e: e < F.col("x"))).alias("b"))
+                          .count().collect())
+            acc = below
+            for b in range(len(cuts) + 1):
+                c = counts.get(b, 0)
+                if acc + c >= k:
+                    new_lo = cuts[b - 1] if b > 0 else lo
+                    new_hi = cuts[b] if b < len(cuts) else hi
+                    below = acc
+                    break
+                acc += c
+            if (new_lo, new_hi) == (lo, hi):
+                break
+            lo, hi = new_lo, new_hi
+        part = x
+        if lo is not None:
+            part = part.where(F.col("x") > F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("x") <= F.lit(hi))
+        acc = below
+        for row in part.groupBy("x").count().orderBy("x").toLocalIterator():
+            acc += row["count"]
+            if acc >= k:
+                out[k] = float(row["x"])
+                break
+    return out
+
+
+def exact_median(values: DataFrame, col: str) -> float | None:
+    """Median (mean of the two middle values for an even count) via order statistics."""
+    n = values.where(F.col(col).isNotNull()).count()
+    if n == 0:
+        return None
+    ks = [(n + 1) // 2, (n + 2) // 2]
+    vals = order_statistics(values, col, ks)
+    return (vals[ks[0]] + vals[ks[1]]) / 2.0
