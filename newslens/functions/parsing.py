@@ -196,3 +196,17 @@ def impression_items_mode(impressions: Column | str, split: Column | str, mode:
         return F.transform(kept, lambda t: F.when(bare_test(t), item(t, F.lit(None))).otherwise(
             item(parts(t)[0], (label(t) > 0).cast("int"))))
     raise ValueError(f"unknown impression parse mode: {mode}")
+
+
+def text_header_split(text: Column | str) -> Column:
+    """Split a request text into (category, title, abstract).
+
+    The category comes from a line ``Category: <name>`` (that line is removed); the
+    title is the first remaining line and the abstract the rest (null without one).
+    """
+    t = F.coalesce(_col(text), F.lit(""))
+    category = F.nullif(F.regexp_extract(t, r"(?m)^Category: (.*)$", 1), F.lit(""))
+    body = F.regexp_replace(F.regexp_replace(t, r"(?m)^Category: .*(\n|$)", ""), r"^\s+", "")
+    title = F.trim(F.substring_index(body, "\n", 1))
+    rest = F.when(body.contains("\n"), F.trim(F.regexp_extract(body, r"(?s)^[^\n]*\n(.*)$", 1)))
+    return F.struct(category.alias("category"), title.alias("title"), rest.alias("abstract"))

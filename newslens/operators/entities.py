@@ -241,3 +241,13 @@ def news_wikidata_ids(news_raw: DataFrame) -> DataFrame:
     a = F.transform("ae", lambda e: e["WikidataId"])
     return arts.select("news_id", t.alias("title_ids"), a.alias("abstract_ids"),
                        F.array_union(t, a).alias("all_ids"))
+
+
+def enrich_entities(entity_rows: DataFrame, knowledge: DataFrame, key: str = "wikidata_id") -> DataFrame:
+    """Left join entity rows to a knowledge table (e.g. label, description, link per id).
+
+    The knowledge table is broadcast only when a bounded count proves it small.
+    """
+    from newslens.operators.joins import lookup_join
+
+    return lookup_join(entity_rows, knowledge, key, "left")

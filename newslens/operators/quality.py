@@ -97,3 +97,36 @@ def layer_manifest(frames: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"))
         out = row if out is None else out.unionByName(row)
     return out.withColumn("created_at", F.current_timestamp())
+
+
+ENTITY_TYPE_CODE = r"^[A-Z]$"
+
+
+def dq_enum(parsed: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Validation of nested fields: impression items and entity structs, one pass each.
+
+    Items: news_id matches N<digits>; clicked in {0, 1} on train/dev rows and null on
+    test rows.  Entities: Type is one upper-case letter; Confidence within [0, 1];
+    WikidataId matches Q<digits>; OccurrenceOffsets non-negative.
+    """
+    items = parsed.select("split", F.explode("impressions").alias("i"))
+    test = F.col("split") == "test"
+    item_checks = {
+        ("impressions.news_id", "pattern"): F.count_if(~F.col("i.news_id").rlike(r"^N[0-9]+$")),
+        ("impressions.clicked", "enum"): F.count_if(
+            F.when(test, F.col("i.clicked").isNotNull())
+            .otherwise(~F.coalesce(F.col("i.clicked").isin(0, 1), F.lit(False)))),
+    }
+    a = items.agg(F.count(F.lit(1)).alias("checked"), *[e.alias(f"{c}|{r}") for (c, r), e in item_checks.items()])
+    e = F.col("e")
+    ent_checks = {
+        ("entities.Type", "enum"): F.count_if(~F.coalesce(e["Type"].rlike(ENTITY_TYPE_CODE), F.lit(False))),
+        ("entities.Confidence", "between_0_1"): F.count_if(
+            ~F.coalesce(e["Confidence"].between(0.0, 1.0), F.lit(False))),
+        ("entities.WikidataId", "pattern"): F.count_if(~F.coalesce(e["WikidataId"].rlike(r"^Q[0-9]+$"), F.lit(False))),
+        ("entities.OccurrenceOffsets", "non_negative"): F.count_if(
+            F.exists(F.coalesce(e["OccurrenceOffsets"], F.array().cast("array<int>")), lambda o: o < 0)),
+    }
+    b = mentions.agg(F.count(F.lit(1)).alias("checked"), *[x.alias(f"{c}|{r}") for (c, r), x in ent_checks.items()])
+    return (_rules_to_rows(a, list(item_checks)).unionByName(_rules_to_rows(b, list(ent_checks)))
+            .withColumn("passed", F.col("bad_count") == 0))

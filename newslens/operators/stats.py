@@ -141,3 +141,24 @@ def exact_median(values: DataFrame, col: str) -> float | None:
     ks = [(n + 1) // 2, (n + 2) // 2]
     vals = order_statistics(values, col, ks)
     return (vals[ks[0]] + vals[ks[1]]) / 2.0
+
+
+def scale_columns(df: DataFrame, columns: list[str], method: str = "standard") -> DataFrame:
+    """Scale numeric columns: ``standard`` z = (x - mean) / population std (0 when the std
+    is 0), ``minmax`` (x - min) / (max - min) (0 when max = min).  The statistics come
+    from one aggregate row joined by broadcast."""
+    stats = df.agg(*[e for c in columns for e in (
+        F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std"),
+        F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"))])
+    out = df.crossJoin(F.broadcast(stats))
+    scaled = []
+    for c in columns:
+        if method == "standard":
+            v = F.when(F.col(f"{c}__std") == 0, 0.0).otherwise((F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__std"))
+        elif method == "minmax":
+            v = F.when(F.col(f"{c}__max") == F.col(f"{c}__min"), 0.0).otherwise(
+                (F.col(c) - F.col(f"{c}__min")) / (F.col(f"{c}__max") - F.col(f"{c}__min")))
+        else:
+            raise ValueError(f"unknown scaling method: {method}")
+        scaled.append(v.alias(f"{c}_scaled"))
+    return out.select(*df.columns, *scaled)

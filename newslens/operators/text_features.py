@@ -229,15 +229,21 @@ def top_words(news_raw: DataFrame, n: int = 20) -> DataFrame:
             .where(F.col("rank") <= n))
 
 
-def tfidf_terms(news_raw: DataFrame, min_df: int = 5, max_terms: int = 10000) -> DataFrame:
-    """L2-normalised TF-IDF weights (news_id, term, weight) over unigrams and bigrams.
-
-    Tokens are lower-case word runs of at least two characters with English stop words
-    removed; the vocabulary keeps the ``max_terms`` most frequent terms with document
-    frequency >= ``min_df``; idf = ln((1 + n) / (1 + df)) + 1.
-    """
+def bow_terms(news_raw: DataFrame, min_df: int = 5, max_terms: int = 10000, top_n: int = 5) -> DataFrame:
+    """Bag of words with the TF-IDF vocabulary settings: the ``top_n`` most frequent
+    vocabulary terms (unigrams and bigrams) of every article with their counts."""
+    counts = term_counts(news_raw, min_df, max_terms).select("news_id", "term", "tf")
+    order = Window.partitionBy("news_id").orderBy(F.col("tf").desc(), F.col("term"))
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+            .select("news_id", "rank", "term", F.col("tf").alias("count")))
+
+
+def term_counts(news_raw: DataFrame, min_df: int = 5, max_terms: int = 10000) -> DataFrame:
+    """(news_id, term, tf, df, n) for vocabulary terms: lower-case word runs of at least
+    two characters, English stop words removed, unigrams and bigrams; the vocabulary is
+    the ``max_terms`` most frequent terms with document frequency >= ``min_df``."""
     stops = F.array(*[F.lit(w) for w in stop_words()])
-    arts = articles(news_raw).select("news_id", TX.full_text().alias("t"))
+    arts = articles(news_raw, "title", "abstract").select("news_id", TX.full_text().alias("t"))
     toks = F.filter(F.regexp_extract_all(F.lower(F.col("t")), F.lit(r"\b\w\w+\b"), 0),
                     lambda w: ~F.array_contains(stops, w))
     docs = arts.select("news_id", toks.alias("w"))
@@ -251,9 +257,15 @@ def tfidf_terms(news_raw: DataFrame, min_df: int = 5, max_terms: int = 10000) ->
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
     vocab = (stats.where(F.col("df") >= min_df)
              .orderBy(F.col("cf").desc(), F.col("term")).limit(max_terms))
-    w = (tf.join(F.broadcast(vocab), "term").crossJoin(F.broadcast(n_docs))
-         .select("news_id", "term",
-                 (F.col("tf") * (F.ln((1.0 + F.col("n")) / (1.0 + F.col("df"))) + 1.0)).alias("w")))
+    return tf.join(F.broadcast(vocab), "term").crossJoin(F.broadcast(n_docs)).select(
+        "news_id", "term", "tf", "df", "n")
+
+
+def tfidf_terms(news_raw: DataFrame, min_df: int = 5, max_terms: int = 10000) -> DataFrame:
+    """L2-normalised TF-IDF weights (news_id, term, weight) over unigrams and bigrams;
+    idf = ln((1 + n) / (1 + df)) + 1 over the vocabulary of :func:`term_counts`."""
+    w = term_counts(news_raw, min_df, max_terms).select(
+        "news_id", "term", (F.col("tf") * (F.ln((1.0 + F.col("n")) / (1.0 + F.col("df"))) + 1.0)).alias("w"))
     norm = Window.partitionBy("news_id")
     return w.select("news_id", "term", (F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(norm)))
                     .alias("weight"))

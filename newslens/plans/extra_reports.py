@@ -164,3 +164,15 @@ def user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of sentiment labels and reading levels with Unknown excluded."""
     return TF.label_distribution(tables.news(spark, data_dir))
+
+
+def dq_enum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation of nested fields of impression items and entity structs."""
+    from newslens.operators.quality import dq_enum as validate
+
+    return validate(parsed_behaviors(spark, data_dir), EN.mentions(tables.news(spark, data_dir)))
+
+
+def bow_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most frequent vocabulary terms (bag of words) of every article."""
+    return TF.bow_terms(tables.news(spark, data_dir))

@@ -91,3 +91,19 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "article_pages")
+
+
+def tag_split(df: DataFrame, split: str, column: str = "split") -> DataFrame:
+    """Add the literal split name of a file's rows."""
+    from pyspark.sql import functions as F
+
+    return df.withColumn(column, F.lit(split))
+
+
+def union_splits(frames: dict[str, DataFrame], column: str = "split") -> DataFrame:
+    """Union per-split frames by column name, tagging each with its split."""
+    out = None
+    for split, df in frames.items():
+        tagged = tag_split(df, split, column)
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

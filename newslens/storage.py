@@ -108,3 +108,26 @@ def upsert(new: DataFrame, table_dir: str, merge) -> DataFrame:
     target = posixpath.join(table_dir, f"{VERSION_COLUMN}={version + 1}")
     write_parquet(merged, target)
     return spark.read.parquet(target).select(*[F.col(c) for c in merged.columns])
+
+
+def save_by_format(df: DataFrame, path: str, default: str = "csv") -> str:
+    """Write ``df`` in the format named by the path's extension (.csv, .parquet, .json /
+    .jsonl for JSON lines), ``default`` otherwise; returns the format used."""
+    ext = posixpath.splitext(path)[1].lower().lstrip(".")
+    fmt = {"csv": "csv", "parquet": "parquet", "json": "json", "jsonl": "json"}.get(ext, default)
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.format(fmt).save(path)
+    return fmt
+
+
+def rewrite_partitioned(spark: SparkSession, source: str, target: str, where: str | None = None,
+                        partition_by: list[str] | None = None) -> DataFrame:
+    """Rewrite a Parquet table with an optional filter (pushed into the scan) and new
+    partition columns; returns the rewritten table."""
+    df = spark.read.parquet(source)
+    if where:
+        df = df.where(where)
+    write_parquet(df, target, partition_by)
+    return spark.read.parquet(target)
