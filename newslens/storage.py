@@ -19,14 +19,20 @@ WAREHOUSE_CONF = "spark.newslens.warehouse"
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         # Unset (a local session): use a folder inside the session's own warehouse
         # directory and register it, so that DataFrame.checkpoint() works as well.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = posixpath.join(warehouse, "_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
     return root
 
 
