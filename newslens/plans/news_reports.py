@@ -119,8 +119,14 @@ from range(20) g(bin_index), b
 
 
 def encoder_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sorted category and subcategory code lists."""
-    return NS.encoder_metadata(_news(spark, data_dir))
+    """Sorted category and subcategory code lists; also written as one JSON document
+    ({"category": [...], "subcategory": [...]}) for the feature jobs."""
+    from newslens import storage
+
+    codes = storage.materialize(NS.encoder_metadata(_news(spark, data_dir)), "encoder_codes")
+    NS.encoder_document(codes).coalesce(1).write.mode("overwrite").text(
+        storage.fresh_table_path(spark, "encoder_metadata_json"))
+    return codes
 
 
 ENCODER_METADATA_SQL = r"""

@@ -38,3 +38,14 @@ def test_matches_reference_sql(spark, data_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_encoder_document(spark, data_dir):
+    import json
+
+    from newslens.operators import news_stats as NS
+    from newslens.sources import tables
+    codes = NS.encoder_metadata(tables.news(spark, data_dir))
+    doc = json.loads(NS.encoder_document(codes).first()[0])
+    assert doc["category"] == sorted(doc["category"]) and doc["subcategory"] == sorted(doc["subcategory"])
+    assert len(doc["category"]) == codes.where("kind = 'category'").count()
