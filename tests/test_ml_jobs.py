@@ -52,3 +52,12 @@ def test_metric_models(spark, data_dir):
 def test_pages(spark, data_dir):
     rows = M.pages_to_articles(spark, data_dir).collect()
     assert rows and all(isinstance(r.body, str) for r in rows)
+
+
+def test_content_metrics(spark, data_dir):
+    rows = M.content_metrics(spark, data_dir).collect()
+    assert rows
+    for r in rows:
+        for m in L.METRICS:
+            assert 0.0 <= getattr(r, m) <= 1.0
+        assert r.sentiment_label in ("negative", "neutral", "positive")
