@@ -13,4 +13,12 @@ Layout:
     streaming/  Structured Streaming jobs over the telemetry feed and impression logs
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs inside Spark tasks (Arrow batch functions, pandas UDFs) is
+# shipped by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
