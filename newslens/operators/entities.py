@@ -145,10 +145,11 @@ def entity_occurrences(news_raw: DataFrame) -> DataFrame:
 
 
 def title_abstract_common(news_raw: DataFrame, top_n: int = 20) -> DataFrame:
-    counts = (mentions(news_raw).groupBy("source", F.col("e.Label").alias("label"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    totals = counts.groupBy("source").agg(F.sum("n").alias("total"))
-    order = Window.partitionBy("source").orderBy(F.col("n").desc(), F.col("label").asc_nulls_last())
+    all_counts = (mentions(news_raw).groupBy("source", F.col("e.Label").alias("label"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    totals = all_counts.groupBy("source").agg(F.sum("n").alias("total"))
+    counts = all_counts.where(F.col("label").isNotNull())
+    order = Window.partitionBy("source").orderBy(F.col("n").desc(), F.col("label"))
     top = counts.withColumn("r", F.row_number().over(order)).where(F.col("r") <= top_n) \
         .join(F.broadcast(totals), "source")
     t = top.where(F.col("source") == "title").select(

@@ -261,10 +261,12 @@ def title_abstract_common(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TITLE_ABSTRACT_COMMON_SQL = WITH + r"""
 c as (select source, e.Label label, count(*) n from m group by 1, 2),
-r as (select *, row_number() over (partition by source order by n desc, label nulls last) rk,
-             n / sum(n) over (partition by source) share from c)
-select t.label, t.n title_count, a.n abstract_count, t.share title_share, a.share abstract_share
-from r t join r a on t.label = a.label
+r as (select *, row_number() over (partition by source order by n desc, label) rk,
+             n / sum(n) over (partition by source) share from c where label is not null),
+tot as (select source, sum(n) total from c group by 1),
+r2 as (select r.*, r.n / tot.total share2 from r join tot using (source))
+select t.label, t.n title_count, a.n abstract_count, t.share2 title_share, a.share2 abstract_share
+from r2 t join r2 a on t.label = a.label
 where t.source = 'title' and a.source = 'abstract' and t.rk <= 20 and a.rk <= 20
 """
 
