@@ -136,13 +136,13 @@ def vector_is_valid(line: Column | str, width: int = VECTOR_WIDTH) -> Column:
     return (vector_width(line) == width) & vector_numbers_parse(line)
 
 
-IMPRESSION_PARSE_MODES = ("contract", "skip", "default", "clamp", "strict", "positive")
+IMPRESSION_PARSE_MODES = ("standard", "skip", "default", "clamp", "strict", "positive")
 
 
-def impression_items_mode(impressions: Column | str, split: Column | str, mode: str = "contract") -> Column:
+def impression_items_mode(impressions: Column | str, split: Column | str, mode: str = "standard") -> Column:
     """Impression items under one of the item-parsing conventions of older loaders.
 
-    * contract: as :func:`impression_items` (malformed items dropped).
+    * standard: as :func:`impression_items` (malformed items dropped).
     * skip: items without exactly one '-' are dropped; a non-integer label fails the job.
     * default: an item without exactly one '-' gives (first part, 0); a non-integer
       label gives ('unknown', 0).
@@ -153,7 +153,7 @@ def impression_items_mode(impressions: Column | str, split: Column | str, mode:
       clicked = 1 when the label is > 0.
     Test-split items without a label always give clicked null.
     """
-    if mode == "contract":
+    if mode == "standard":
         return impression_items(impressions, split)
     is_test = _col(split) == F.lit("test")
     toks = whitespace_tokens(impressions)

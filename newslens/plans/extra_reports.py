@@ -17,7 +17,7 @@ from newslens.operators.news import ARTICLES_SQL, articles
 from newslens.plans.common import parsed_behaviors
 from newslens.sources import tables
 
-SAFE_MODES = ("contract", "default", "clamp", "positive")
+SAFE_MODES = ("standard", "default", "clamp", "positive")
 
 
 def impression_parse_modes(spark: SparkSession, data_dir: str) -> DataFrame:

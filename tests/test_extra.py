@@ -57,7 +57,7 @@ def test_parse_modes(spark):
     def items(mode):
         return [[(i.news_id, i.clicked) for i in r.i]
                 for r in df.select(impression_items_mode("s", "split", mode).alias("i")).collect()]
-    assert items("contract") == [[("N1", 1), ("N2", 0)], [("N8", None), ("N9", None)]]
+    assert items("standard") == [[("N1", 1), ("N2", 0)], [("N8", None), ("N9", None)]]
     assert items("default") == [[("N1", 1), ("N2", 0), ("unknown", 0), ("N4", 2), ("unknown", 0), ("N6", 0),
                                  ("N7", 0)], [("N8", None), ("N9", None)]]
     assert items("clamp") == [[("N1", 1), ("N2", 0), ("N3-", 0), ("N4", 1), ("N5-x", 0), ("N6", 0),
