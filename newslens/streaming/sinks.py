@@ -20,10 +20,17 @@ def batch_writer(path: str):
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch long")
-    return reader.parquet(path)
+    """All batches written by :func:`batch_writer` (empty when none was written yet)."""
+    from pyspark.errors import AnalysisException
+
+    full = schema + ", batch long" if schema else None
+    reader = spark.read.schema(full) if full else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException:
+        if full is None:
+            raise
+        return spark.createDataFrame([], full)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

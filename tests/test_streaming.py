@@ -83,3 +83,15 @@ def test_stream_interactions_restart(spark, data_dir, duck, tmp_path):
     os.link(stage / parts[0], feed / "part-999-again.parquet")
     out = SI.stream_interactions(spark, str(feed), data_dir, "*.parquet", sink, cp, 1)
     assert_same(out, duck, SILVER_INTERACTIONS_SQL)
+
+
+def test_stream_without_matching_rows(spark, data_dir, tmp_path):
+    # A feed that holds only event rows: counters and histograms have nothing to add.
+    con = duckdb.connect()
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    src = os.path.join(data_dir, "telemetry_events.parquet")
+    con.execute(f"copy (select * from read_parquet('{src}') where kind = 'event') "
+                f"to '{feed / 'events.parquet'}' (format parquet)")
+    out = ST.counters(spark, str(feed), "*.parquet", str(tmp_path / "sink"), str(tmp_path / "cp"))
+    assert out.count() == 0
