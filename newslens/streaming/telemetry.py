@@ -100,14 +100,82 @@ def histograms(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet
                           ["window_start", "name"])
 
 
+GAUGE_OUTPUT = "window_start timestamp, name string, value double, reported boolean"
+GAUGE_STATE = "minutes array<long>, ts array<long>, seq array<long>, vals array<double>"
+MINUTE_US = 60_000_000
+
+
+def _carry_levels(key, batches, state):
+    """Keyed state per gauge name: the latest report (ts, seq, value) of every minute.
+
+    New rows update their minute.  A minute's level holds until the next reported
+    minute, so only the runs starting at changed minutes are re-emitted (and the run
+    after the previous last minute when later minutes arrive); late rows therefore
+    correct exactly the windows they affect.
+    """
+    import numpy as np
+    import pandas as pd
+
+    (name,) = key
+    latest: dict[int, tuple[int, int, float]] = {}
+    if state.exists:
+        minutes, ts, seq, vals = state.get
+        latest = {int(m): (int(t), int(q), v) for m, t, q, v in zip(minutes, ts, seq, vals)}
+    prev_last = max(latest) if latest else None
+    changed: set[int] = set()
+    for pdf in batches:
+        us = pdf["ts"].astype("datetime64[us]").astype(np.int64).to_numpy()
+        for t, q, v in zip(us, pdf["seq"].to_numpy(), pdf["value"].to_numpy()):
+            m = int(t) // MINUTE_US * MINUTE_US
+            cur = latest.get(m)
+            if cur is None or (int(t), int(q)) > (cur[0], cur[1]):
+                latest[m] = (int(t), int(q), None if pd.isna(v) else float(v))
+                changed.add(m)
+    order = sorted(latest)
+    state.update((order, [latest[m][0] for m in order], [latest[m][1] for m in order],
+                  [latest[m][2] for m in order]))
+    if not changed:
+        return
+    if prev_last is not None and order[-1] > prev_last:
+        changed.add(prev_last)
+    pos = {m: i for i, m in enumerate(order)}
+    starts, values, flags = [], [], []
+    for m in sorted(changed):
+        end = order[pos[m] + 1] if pos[m] + 1 < len(order) else m + MINUTE_US
+        run = np.arange(m, end, MINUTE_US, dtype=np.int64)
+        starts.append(run)
+        values.append(np.full(len(run), np.nan if latest[m][2] is None else latest[m][2]))
+        flag = np.zeros(len(run), dtype=bool)
+        flag[0] = True
+        flags.append(flag)
+    start = np.concatenate(starts)
+    out = pd.DataFrame({"window_start": pd.to_datetime(start, unit="us"), "name": name,
+                        "value": np.concatenate(values), "reported": np.concatenate(flags)})
+    yield out
+
+
+def gauge_levels(events: DataFrame) -> DataFrame:
+    """Gauge rows grouped by name through the keyed-state function above."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    gauges_only = events.where(F.col("kind") == "gauge").select("name", "ts", "seq", "value")
+    return gauges_only.groupBy("name").applyInPandasWithState(
+        _carry_levels, GAUGE_OUTPUT, GAUGE_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
 def gauges(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", sink: str | None = None,
            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per gauge name and minute: the carried level and whether the minute had a report.
+
+    The level is carried across windows in keyed state (per name); each batch's
+    re-emitted windows go to the idempotent per-batch sink, whose newest row per
+    (window, name) is the final value.
+    """
     sink, checkpoint = _paths(spark, "stream_gauge", sink, checkpoint)
-    run_update_query(gauge_updates(telemetry_stream(spark, source_dir, file_glob, max_files_per_trigger)),
+    run_update_query(gauge_levels(telemetry_stream(spark, source_dir, file_glob, max_files_per_trigger)),
                      sink, checkpoint)
-    levels = latest_per_key(read_batches(spark, sink, "window_start timestamp, name string, value double"),
-                            ["window_start", "name"])
-    return carry_forward(levels)
+    return latest_per_key(read_batches(spark, sink, GAUGE_OUTPUT), ["window_start", "name"]).select(
+        "window_start", "name", "value", "reported")
 
 
 def trace_pairs(events: DataFrame) -> DataFrame:
