@@ -28,7 +28,8 @@ BEHAVIORS_TSV_SCHEMA = T.StructType([
 
 def _tsv(spark: SparkSession, schema: T.StructType, path: str, keep_bad: bool = False) -> DataFrame:
     """Read TSV files; malformed lines are dropped, or kept in ``_corrupt_record``."""
-    reader = (spark.read.option("sep", "\t").option("quote", "").option("header", "false"))
+    reader = (spark.read.option("sep", "\t").option("quote", "").option("header", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if keep_bad:
         return (reader.schema(schema).option("mode", "PERMISSIVE")
                 .option("columnNameOfCorruptRecord", "_corrupt_record").csv(path))

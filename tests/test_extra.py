@@ -11,7 +11,8 @@ from newslens.sources import raw_files, tables
 
 def _write_tsv(df, path):
     (df.write.mode("overwrite").option("sep", "\t").option("quote", "").option("header", "false")
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def test_news_tsv_round_trip(spark, data_dir, tmp_path):
@@ -28,7 +29,8 @@ def test_behaviors_tsv_round_trip(spark, data_dir, tmp_path):
     beh = tables.behaviors(spark, data_dir).where("split = 'train'").drop("split")
     _write_tsv(beh, str(tmp_path / "beh"))
     back = raw_files.read_behaviors_tsv(spark, str(tmp_path / "beh"), "train")
-    assert back.count() == beh.count()
+    norm = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in beh.columns]
+    assert sorted(map(tuple, back.select(*norm).collect())) == sorted(map(tuple, beh.select(*norm).collect()))
     assert back.select("split").distinct().collect()[0][0] == "train"
 
 
