@@ -138,3 +138,9 @@ f as (select user_id, min(time) first_seen from b group by 1),
 h as (select user_id, count(distinct news_id)::int history_count from hist group by 1)
 select f.user_id, first_seen, coalesce(history_count, 0) history_count from f left join h using (user_id)
 """
+
+
+def user_activity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user shares of timed impressions by weekday and part of day, and a flag for
+    activity within seven days of the latest time."""
+    return U.activity_ratios(parsed_behaviors(spark, data_dir))

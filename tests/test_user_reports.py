@@ -57,3 +57,12 @@ def test_six_row_fixture(spark):
     out = U.basic_engagement(parsed).collect()[0]
     assert out.behavior_count == 1 and out.total_clicks == 3 and out.total_impressions == 10
     assert out.history_length_std == 0.0 and abs(out.overall_ctr - 0.3) < 1e-12
+
+
+def test_activity_ratios_sum_to_one(spark, data_dir):
+    rows = R.user_activity_ratios(spark, data_dir).collect()
+    assert rows
+    for r in rows:
+        assert abs(sum(getattr(r, f"day_{i}_ratio") for i in range(7)) - 1) < 1e-9
+        assert abs(r.morning_ratio + r.afternoon_ratio + r.evening_ratio + r.night_ratio - 1) < 1e-9
+        assert r.is_recent in (0, 1)
