@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import contamination, curriculum, nearest, shards, token_files, web_archive
+from newslens.llm import contamination, curriculum, nearest, quality, shards, token_files, toxicity, web_archive
 from newslens.llm.words import word_count
 from newslens.storage import fresh_table_path
 
@@ -67,3 +67,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     component = lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double"))
     vectors = read(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", component).alias("vector"))
     return nearest.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def id_fold(doc_id: str = "doc_id") -> Column:
+    """One of five folds by a checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of fold 0 are held out."""
+    docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
+    model = toxicity.train(*toxicity.labelled_sample(docs, labels.where(id_fold() != 0)))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (id_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, its source as site and its language as section; labels of
+    fold 0 are held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    found = quality.classify_quality(docs, labels.where(id_fold() != 0), "source", "lang")
+    return found.select("*", (id_fold() == 0).alias("held_out"), (F.col("score") >= 0.5).cast("int").alias("predicted"))
