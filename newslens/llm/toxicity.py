@@ -19,6 +19,7 @@ named like the added score.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ from newslens.llm.hashing import BLANK, LOWER, chunks
 #: Longest spread of a letter triple, and what each letter of spread costs.
 SPAN = 5
 DECAY = 0.6
+#: Letters from which on a word's kernel values are averaged rather than summed.
+LONG = 10
 #: Labelled texts per class that are read for training, a bound on the trainer's memory.
 MAX_LABELLED = 2000
 LANDMARKS = 160
@@ -39,6 +42,8 @@ CLEAN_WORDS = 15_000
 #: Clean words that come closest to toxic ones, added to training after each round.
 HARD_WORDS = 3000
 ROUNDS = 3
+#: Different words that a word must follow in toxic texts to be an insult beyond doubt.
+TELLING = 5
 #: Masked forms of each common insult that are trained on: a letter put in or left out.
 MASKED = 6
 PENALTY = 1e-3
@@ -56,6 +61,10 @@ class Letters:
     word: np.ndarray
     starts: np.ndarray
 
+    def scale(self) -> np.ndarray:
+        """Factors that keep long words (keys, addresses) from adding up many weak triples."""
+        return (1 / np.maximum(1, np.diff(np.append(self.starts, len(self.codes))) / LONG)).astype(np.float32)
+
     def triples(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.float32]]:
         """(first letter's position, triple, weight) of all triples within words, by spread."""
         for a, b, weight in SPREADS:
@@ -87,7 +96,7 @@ def word_scores(words: Letters, table: np.ndarray) -> np.ndarray:
     by_letter = np.zeros(len(words.codes), np.float32)
     for at, triple, weight in words.triples():
         by_letter[at] += weight * table[triple]
-    return np.add.reduceat(by_letter, words.starts) if len(words.starts) else by_letter
+    return np.add.reduceat(by_letter, words.starts) * words.scale() if len(words.starts) else by_letter
 
 
 def of_words(words: list[str]) -> Letters:
@@ -104,7 +113,7 @@ def kernel(words: Letters, landmarks: np.ndarray) -> np.ndarray:
                 own = words.word[at[some]] - 1
                 first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
                 out[own[first]] += weight * np.add.reduceat(landmarks[triple[some]], first, axis=0)
-    return out
+    return out * words.scale()[:, None]
 
 
 def fit_machine(features: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -155,16 +164,26 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     if not 0 < toxic.sum() < len(toxic):
         raise ValueError("training needs toxic and clean texts")
     rng = np.random.default_rng(seed)
-    split = [sorted({"".join(c for c in w.lower() if c.isalpha()) for w in t.split()} - {""}) for t in texts]
-    seen: dict[str, np.ndarray] = {}
-    for words, label in zip(split, toxic):
-        for w in words:
-            seen.setdefault(w, np.zeros(2))[int(label)] += 1
+    spoken = [[w for w in ("".join(c for c in w.lower() if c.isalpha()) for w in t.split()) if w] for t in texts]
+    split = [sorted(set(words)) for words in spoken]
+    # Copies repeat a word with its neighbour; an insult of its own standing follows many words.
+    follows: dict[str, set[str]] = {}
+    for words, label in zip(spoken, toxic):
+        for before, w in zip(["", *words], words) if label else ():
+            follows.setdefault(w, set()).add(before)
+    in_clean = Counter(w for words, label in zip(split, toxic) if not label for w in words)
     per_class = np.array([(~toxic).sum(), toxic.sum()])
-    odds = lambda w: np.log((seen[w][1] + 0.1) / per_class[1]) - np.log((seen[w][0] + 0.1) / per_class[0])
-    common = [max(ws, key=lambda w: odds(w) + np.log(seen[w][1])) for ws, t in zip(split, toxic) if t and ws]
-    clean = [w for w in seen if not seen[w][1]] or [w for w in seen if seen[w][0]]
-    all_clean = [w for w in seen if seen[w][0]]
+    odds = {w: np.log((len(b) + 0.1) / per_class[1]) - np.log((in_clean[w] + 0.1) / per_class[0]) for w, b in follows.items()}
+    telling = {w for w, b in follows.items() if len(b) >= TELLING and odds[w] > 3}
+    seen = {*follows, *in_clean}
+
+    def witnesses_by(value: dict[str, float]) -> list[str]:
+        """Per toxic text its telling words, or else the one of the highest value."""
+        return [w for ws, t in zip(split, toxic) if t and ws for w in (telling.intersection(ws) or [max(ws, key=value.__getitem__)])]
+
+    common = witnesses_by(odds)
+    all_clean = sorted(in_clean)
+    clean = sorted(seen - {*follows}) or all_clean
     all_letters = of_words(all_clean)
     clean = [clean[i] for i in rng.permutation(len(clean))[:CLEAN_WORDS]]
     for _ in range(ROUNDS):
@@ -174,6 +193,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         landmarks = np.zeros((LETTERS**3, len(marks.starts)), np.float32)
         for at, triple, weight in marks.triples():
             np.add.at(landmarks, (triple, marks.word[at] - 1), weight)
+        landmarks *= marks.scale()
         # Nystrom: features whose inner products are the kernel restricted to the landmarks' span.
         values, vectors = np.linalg.eigh(kernel(marks, landmarks).astype(np.float64))
         kept = values > 1e-4 * values.max()
@@ -191,7 +211,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         clean = list(dict.fromkeys([*clean, *(all_clean[i] for i in close)]))
         every = sorted({x for ws, t in zip(split, toxic) if t for x in ws})
         value = dict(zip(every, word_scores(of_words(every), model.table)))
-        common = [max(ws, key=value.__getitem__) for ws, t in zip(split, toxic) if t and ws]
+        common = witnesses_by(value)
     encoded = [t.encode() for t in texts]
     evidence = model.evidence(np.frombuffer(b"".join(encoded), np.uint8), np.concatenate([[0], np.cumsum([len(e) for e in encoded])]))
     # The curve's middle: the cut with the fewest errors, halfway between neighbours.
