@@ -56,7 +56,7 @@ class Powers:
     def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
             size = max(n, CHUNK_BYTES + 1)
-            cls.up, cls.down = (np.cumprod(np.concatenate([[1], np.full(size, b, np.uint64)]).astype(np.uint64)) for b in (BASE, BASE_INVERSE))
+            cls.up, cls.down = (np.cumprod(np.array([1, *[b] * size], np.uint64), dtype=np.uint64) for b in (BASE, BASE_INVERSE))
         return cls.up[:n], cls.down
 
 

@@ -8,7 +8,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import contamination, curriculum, nearest, quality, shards, token_files, toxicity, web_archive
+from newslens.llm import (
+    contamination, curriculum, nearest, quality, shards, similar_texts, token_files, toxicity, web_archive)
 from newslens.llm.words import word_count
 from newslens.storage import fresh_table_path
 
@@ -88,3 +89,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     found = quality.classify_quality(docs, labels.where(id_fold() != 0), "source", "lang")
     return found.select("*", (id_fold() == 0).alias("held_out"), (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_texts.group_similar_texts(read(spark, data_dir, "documents").select("doc_id", "text"))
