@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.llm import (
-    contamination, curriculum, nearest, quality, shards, similar_texts, token_files, toxicity, web_archive)
+    contamination, curriculum, nearest, quality, shards, similar_texts, text_scores, token_files, toxicity,
+    web_archive)
 from newslens.llm.words import word_count
 from newslens.storage import fresh_table_path
 
@@ -44,13 +45,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.coalesce("first_due", F.lit(2.0)), "order").drop("order"))
 
 
+def tokenizer_definition(tokenizer_dir: str | None) -> str:
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_files_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
     """Writes the token files of all documents and returns what they hold per document.
 
     ``tokenizer_dir`` holds the tokenizer files; the environment variable TOKENIZER_DIR by default.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = file.read()
+    definition = tokenizer_definition(tokenizer_dir)
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return token_files.read_token_files(
         token_files.write_token_files(docs, token_files.token_folder(docs), definition, end_id))
@@ -94,3 +99,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_texts.group_similar_texts(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, end_id: int = 50256) -> DataFrame:
+    """Log probability of every document under an attention model and under word frequencies;
+    fold 1 is held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return text_scores.score_texts(docs, id_fold() == 1, tokenizer_definition(tokenizer_dir), end_id)
