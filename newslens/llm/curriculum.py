@@ -80,17 +80,17 @@ def due_time(demand: Column, start: Column, end: Column) -> Column:
     return F.when(slope == 0, demand).otherwise((F.sqrt(start * start + 2 * slope * area) - start) / slope)
 
 
-def mix_sources(docs: DataFrame, words: str, source: str = "source", key: str = "doc_id",
+def mix_sources(docs: DataFrame, words: Column, source: str = "source", key: str = "doc_id",
                 schedules: tuple[Schedule, ...] = SCHEDULES, max_repeats: int = 3) -> DataFrame:
     """How often and when the mix takes each row of ``docs``.
 
-    ``words`` names the column with a row's size.  Returns the columns ``doc`` (the row as a
+    ``words`` gives a row's size.  Returns the columns ``doc`` (the row as a
     struct) and ``mix``: size, source_size, target, taken (size times copies) and the due
     times of the copies.
     """
     order = F.xxhash64(F.col(key))
     rows = docs.select(
-        F.struct("*").alias("doc"), F.coalesce(F.col(words), F.lit(0)).cast("long").alias("size"),
+        F.struct("*").alias("doc"), F.coalesce(words, F.lit(0)).cast("long").alias("size"),
         F.col(source).isNotNull().alias("source_known"), F.coalesce(F.col(source), F.lit("")).alias("source_name"),
         order.alias("order"), F.pmod(F.shiftrightunsigned(order, 40), F.lit(SLICES)).alias("slice"))
     at = ["source_known", "source_name", "slice"]

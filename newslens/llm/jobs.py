@@ -39,7 +39,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes and when the first copy is due."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
-    mixed = curriculum.mix_sources(docs, "words")
+    mixed = curriculum.mix_sources(docs, F.col("words"))
     first = F.when(F.size("mix.times") > 0, F.element_at("mix.times", 1))
     return (mixed.select("doc.doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", first.alias("first_due"), "mix.order")
             .orderBy(F.coalesce("first_due", F.lit(2.0)), "order").drop("order"))

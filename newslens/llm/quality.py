@@ -12,7 +12,7 @@ are needed for training only.
 
 Defined results: null and empty texts are classified by their lengths of 0; null sites and
 sections are groups of their own; a document alone in its group gets the rate of the level
-above; repeated rows count each; without labels of both kinds, training raises an error.
+above; repeated rows count each; without labels of both kinds, every text scores one half.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ CLASSES = np.stack([
     np.isin(np.arange(256), list(b"!%$#&*~^=<>@\\")), np.isin(np.arange(256), list(b"|")), np.isin(np.arange(256), list(b".,;:?'\"-")),
     (np.arange(256) >= 65) & (np.arange(256) <= 90), (np.arange(256) >= 48) & (np.arange(256) <= 57), np.arange(256) == 10, BLANK])
 
+N_FEATURES = len(CLASSES) + 5
+
 
 def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Shares of character classes, repetition and lengths, a row per text."""
@@ -54,7 +56,8 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def fit_logistic(x: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(mean, scale, weights with the bias last); both classes count alike."""
     if not 0 < good.sum() < len(good):
-        raise ValueError("training needs good and bad documents")
+        width = x.shape[1] if len(x) else N_FEATURES
+        return np.zeros(width), np.ones(width), np.zeros(width + 1)
     mean, scale = x.mean(0), x.std(0) + 1e-6
     z = np.column_stack([(x - mean) / scale, np.ones(len(x))])
     balance = np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean()))

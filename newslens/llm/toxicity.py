@@ -13,7 +13,7 @@ A text is as toxic as its worst words; a logistic curve turns that into a probab
 
 Defined results: null and empty texts and texts without letters get the score of a text
 without evidence; long texts are scored whole; repeated rows each get their score; without
-labels of both kinds, training raises an error; the input's columns are kept, apart from one
+labels of both kinds, nothing is known to be toxic and all texts count as clean; the input's columns are kept, apart from one
 named like the added score.
 """
 
@@ -160,9 +160,9 @@ def masked(word: str, rng: np.random.Generator) -> str:
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fits the machine on labelled texts."""
+    """Fits the machine on labelled texts; ``toxic`` marks the toxic ones."""
     if not 0 < toxic.sum() < len(toxic):
-        raise ValueError("training needs toxic and clean texts")
+        return ToxicityModel(np.zeros(LETTERS**3, np.float32), -1.0)
     rng = np.random.default_rng(seed)
     spoken = [[w for w in ("".join(c for c in w.lower() if c.isalpha()) for w in t.split()) if w] for t in texts]
     split = [sorted(set(words)) for words in spoken]
