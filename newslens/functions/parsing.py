@@ -41,8 +41,8 @@ def _col(c: Column | str) -> Column:
 
 
 def whitespace_tokens(c: Column | str) -> Column:
-    """Tokens separated by runs of white space; null or blank text gives []."""
-    return F.filter(F.split(F.coalesce(_col(c), F.lit("")), r"\s+"), lambda t: t != "")
+    """Tokens separated by runs of Unicode white space; null or blank text gives []."""
+    return F.filter(F.split(F.coalesce(_col(c), F.lit("")), r"(?U)\s+"), lambda t: t != "")
 
 
 def parse_log_time(c: Column | str) -> Column:

@@ -53,7 +53,7 @@ def raw_structure_checks(news_raw: DataFrame, behaviors_raw: DataFrame, vectors_
     fields = vector_fields("line")
     v = vectors_raw.agg(
         F.count(F.lit(1)).alias("checked"),
-        F.count_if(F.size(fields) - 1 != width).alias("entity_vectors|width_mismatch"),
+        F.count_if(F.size(F.filter(fields, lambda f: f != "")) - 1 != width).alias("entity_vectors|width_mismatch"),
         (F.count(F.lit(1)) - F.count_distinct(fields[0])).alias("entity_vectors|repeated_id"))
     out = None
     for agg in (b, n, v):

@@ -7,7 +7,7 @@ statistics (word counts, document frequencies) are grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,15 +191,22 @@ def fold_to_ascii(s):
                  unicodedata.normalize("NFKD", x).encode("ascii", "ignore").decode("ascii"))
 
 
+def plain_marks(text: Column) -> Column:
+    """Typographic apostrophes and dashes as ASCII apostrophes and blanks."""
+    return F.regexp_replace(F.regexp_replace(text, "[‘’]", "'"), "[–—]", " ")
+
+
 def clean_text(news_raw: DataFrame) -> DataFrame:
     rows = by_source(articles(news_raw))
     return rows.select("news_id", "source", F.col("text").alias("original"),
-                       fold_to_ascii(clean_text_column(F.col("text"))).alias("clean"))
+                       clean_text_column(fold_to_ascii(plain_marks(F.col("text")))).alias("clean"))
 
 
 def stop_words() -> list[str]:
     from pyspark.ml.feature import StopWordsRemover
-    return StopWordsRemover.loadDefaultStopWords("english")
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    # Cleaning takes apostrophes away before stop words are looked up.
+    return sorted({*words, *(w.replace("'", "") for w in words)})
 
 
 def tokens(news_raw: DataFrame, mode: str = "stem", max_length: int = 64) -> DataFrame:
@@ -244,7 +251,7 @@ def term_counts(news_raw: DataFrame, min_df: int = 5, max_terms: int = 10000) ->
     the ``max_terms`` most frequent terms with document frequency >= ``min_df``."""
     stops = F.array(*[F.lit(w) for w in stop_words()])
     arts = articles(news_raw, "title", "abstract").select("news_id", TX.full_text().alias("t"))
-    toks = F.filter(F.regexp_extract_all(F.lower(F.col("t")), F.lit(r"\b\w\w+\b"), 0),
+    toks = F.filter(F.regexp_extract_all(F.lower(F.col("t")), F.lit(r"(?U)\b\w\w+\b"), 0),
                     lambda w: ~F.array_contains(stops, w))
     docs = arts.select("news_id", toks.alias("w"))
     bigrams = F.when(F.size("w") > 1, F.transform(
@@ -348,7 +355,7 @@ def text_embed(news_raw: DataFrame, pooling: str = "mean", encoder=None, dims: i
     arts = articles(news_raw)
 
     def toks(c):
-        return F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(r"\w+"), 0)
+        return F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(r"(?U)\w+"), 0)
     return arts.select(
         "news_id",
         enc(toks(F.col("title")), dims, pooling).alias("title_embedding"),

@@ -30,14 +30,17 @@ def catalog_from_files(news_raw: DataFrame) -> DataFrame:
 
 
 def merge_catalog(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Upsert: later split files replace content; split lists are united."""
+    """Upsert: content comes from the latest split file, the newer load among equal ones;
+    split lists are united."""
     if existing is None:
         return new.select(*CATALOG_COLUMNS)
-    old = existing.select(*CATALOG_COLUMNS).withColumn("last_rank", F.lit(-1))
-    both = old.unionByName(new.select(*CATALOG_COLUMNS, "last_rank"))
+    listed = F.when(F.array_contains("splits", "test"), 2).when(F.array_contains("splits", "dev"), 1).when(
+        F.array_contains("splits", "train"), 0).otherwise(-1)
+    old = existing.select(*CATALOG_COLUMNS, listed.alias("last_rank"), F.lit(0).alias("load"))
+    both = old.unionByName(new.select(*CATALOG_COLUMNS, "last_rank", F.lit(1).alias("load")))
     rank_first = F.struct(split_rank("first_split"), F.col("first_split"))
     g = both.groupBy("news_id").agg(
-        F.max_by(F.struct(*CATALOG_CONTENT), F.col("last_rank")).alias("c"),
+        F.max_by(F.struct(*CATALOG_CONTENT), F.struct("last_rank", "load")).alias("c"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("splits")))).alias("splits"),
         F.min_by("first_split", rank_first).alias("first_split"))
     return g.select("news_id", *[F.col(f"c.{c}").alias(c) for c in CATALOG_CONTENT],

@@ -27,9 +27,12 @@ BEHAVIORS_TSV_SCHEMA = T.StructType([
 
 
 def _tsv(spark: SparkSession, schema: T.StructType, path: str, keep_bad: bool = False) -> DataFrame:
-    """Read TSV files; malformed lines are dropped, or kept in ``_corrupt_record``."""
+    """Read TSV files; malformed lines are left to :func:`read_tsv_rejects`, or kept in
+    ``_corrupt_record``."""
     reader = (spark.read.option("sep", "\t").option("quote", "").option("header", "false")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              # With pruned columns, a count would take malformed lines for rows.
+              .option("columnPruning", "false"))
     if keep_bad:
         return (reader.schema(schema).option("mode", "PERMISSIVE")
                 .option("columnNameOfCorruptRecord", "_corrupt_record").csv(path))
@@ -49,12 +52,23 @@ def read_news_tsv(spark: SparkSession, path: str, split: str | None = None,
     return df
 
 
-def read_news_tsv_rejects(spark: SparkSession, path: str, n_columns: int = 8) -> DataFrame:
-    """Catalog lines that do not have exactly ``n_columns`` tab-separated fields."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
+def read_tsv_rejects(spark: SparkSession, path: str, n_columns: int) -> DataFrame:
+    """Lines that do not have exactly ``n_columns`` tab-separated fields, which the readers leave
+    out; with the rows read, they make up all non-empty lines."""
+    lines = spark.read.text(path).select(F.col("value").alias("line")).where("line != ''")
     return lines.where(F.size(F.split("line", "\t", -1)) != n_columns)
 
 
+def read_news_tsv_rejects(spark: SparkSession, path: str, n_columns: int = 8) -> DataFrame:
+    """Malformed catalog lines."""
+    return read_tsv_rejects(spark, path, n_columns)
+
+
+def read_behaviors_tsv_rejects(spark: SparkSession, path: str, n_columns: int = 5) -> DataFrame:
+    """Malformed impression-log lines."""
+    return read_tsv_rejects(spark, path, n_columns)
+
+
 def read_behaviors_tsv(spark: SparkSession, path: str, split: str) -> DataFrame:
     """Impression-log TSV files -> behaviors rows tagged with ``split``."""
     return _tsv(spark, BEHAVIORS_TSV_SCHEMA, path).withColumn("split", F.lit(split))

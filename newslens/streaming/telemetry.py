@@ -1,8 +1,8 @@
 """Streaming telemetry: counters, gauges, histograms, trace durations and the event log.
 
-The feed is read as a stream of Parquet files.  Repeated deliveries share their seq
-and arrival time, so duplicates are dropped with ``dropDuplicatesWithinWatermark`` on
-the arrival time, which keeps the de-duplication state bounded.  Aggregates are keyed
+The feed is read as a stream of Parquet files.  Repeated deliveries share their seq; every
+seq stays in state, so a file counts however late it is delivered.  Keep that state on disk
+with the RocksDB state store provider.  Aggregates are keyed
 by one-minute event-time windows and kept in state without an event-time watermark,
 so a row counts however late it arrives; update-mode output goes to an idempotent
 per-batch sink whose newest row per key is the final value.
@@ -19,7 +19,6 @@ from newslens import storage
 from newslens.sources.tables import TELEMETRY_SCHEMA
 from newslens.streaming.sinks import batch_writer, latest_per_key, read_batches
 
-ARRIVAL_DELAY = "1 hour"
 # JSON timestamps keep microseconds (the default format stops at milliseconds).
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -31,7 +30,7 @@ def telemetry_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source_dir)
-    return raw.withWatermark("received_at", ARRIVAL_DELAY).dropDuplicatesWithinWatermark(["seq"])
+    return raw.dropDuplicates(["seq"])
 
 
 def minute(ts: str = "ts") -> F.Column:
