@@ -103,7 +103,7 @@ def fit(single: np.ndarray, pairs: np.ndarray, place: np.ndarray, sample: np.nda
     rate = pairs.sum(0) + 0.5
     in_class = rate / (rate @ hot)[kind]
     by_class = pairs @ hot
-    prior = np.log((by_class + 5 * (rate @ hot) / rate.sum()) / (by_class.sum(1, keepdims=True) + 5))
+    prior = np.log((by_class + 5 * np.maximum(rate @ hot / rate.sum(), 1e-9)) / (by_class.sum(1, keepdims=True) + 5))
     within = np.log((pairs + 3 * in_class) / (by_class[:, kind] + 3))
     smooth = single + 0.1
     rest = place == KEPT - 1

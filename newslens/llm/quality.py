@@ -56,8 +56,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def fit_logistic(x: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(mean, scale, weights with the bias last); both classes count alike."""
     if not 0 < good.sum() < len(good):
-        width = x.shape[1] if len(x) else N_FEATURES
-        return np.zeros(width), np.ones(width), np.zeros(width + 1)
+        return np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1] + 1)
     mean, scale = x.mean(0), x.std(0) + 1e-6
     z = np.column_stack([(x - mean) / scale, np.ones(len(x))])
     balance = np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
@@ -114,7 +113,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str, section: str
         F.col(text).alias("text"))), "quality-features")
     chosen = [labels.where(F.col("quality") == kind).select("doc_id", "quality").orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED) for kind in (0, 1)]
     sample = rows.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("features", "quality").collect()
-    mean, scale, w = fit_logistic(np.array([r["features"] for r in sample]).reshape(len(sample), -1), np.array([r["quality"] == 1 for r in sample], bool))
+    mean, scale, w = fit_logistic(np.array([r["features"] for r in sample]).reshape(len(sample), N_FEATURES), np.array([r["quality"] == 1 for r in sample], bool))
     slopes, bias = w[:-1] / scale, float(w[-1] - (w[:-1] * mean / scale).sum())
     evidence = sum((F.col("features")[i] * float(s) for i, s in enumerate(slopes)), F.lit(bias))
     scored = rows.withColumn("own", 1 / (1 + F.exp(-F.greatest(F.lit(-12.0), F.least(F.lit(12.0), evidence))))).drop("features")

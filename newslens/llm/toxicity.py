@@ -36,7 +36,7 @@ DECAY = 0.6
 #: Letters from which on a word's kernel values are averaged rather than summed.
 LONG = 10
 #: Labelled texts per class that are read for training, a bound on the trainer's memory.
-MAX_LABELLED = 2000
+MAX_LABELLED = 1000
 LANDMARKS = 160
 CLEAN_WORDS = 15_000
 #: Clean words that come closest to toxic ones, added to training after each round.
@@ -164,7 +164,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(LETTERS**3, np.float32), -1.0)
     rng = np.random.default_rng(seed)
-    spoken = [[w for w in ("".join(c for c in w.lower() if c.isalpha()) for w in t.split()) if w] for t in texts]
+    known: dict[str, str] = {}  # one string for all occurrences of a word
+    spoken = [[known.setdefault(w, w) for w in ("".join(filter(str.isalpha, w.lower())) for w in t.split()) if w] for t in texts]
     split = [sorted(set(words)) for words in spoken]
     # Copies repeat a word with its neighbour; an insult of its own standing follows many words.
     follows: dict[str, set[str]] = {}
