@@ -34,12 +34,13 @@ def test_kmeans_segments_partition_users(spark, data_dir):
 def test_als_recommends_unseen(spark, odd_dir):
     recs = M.recommend_als(spark, odd_dir)
     from newslens.operators.categories import user_item_interactions
-    seen = user_item_interactions(parsed_behaviors(spark, odd_dir)).select("user_id", "news_id")
+    # Read or clicked articles are seen; those only shown may be recommended.
+    seen = user_item_interactions(parsed_behaviors(spark, odd_dir)).where("strength > 0").select("user_id", "news_id")
     assert recs.join(seen, ["user_id", "news_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.collect_list(F.struct("rank", "score")).alias("r")).collect()
     for r in per_user:
         ranked = sorted(r.r)
-        assert [x.rank for x in ranked] == list(range(1, len(ranked) + 1))
+        assert [x.rank for x in ranked] == list(range(1, 11))
         assert all(a.score >= b.score for a, b in zip(ranked, ranked[1:]))
 
 
