@@ -18,8 +18,10 @@ within a block, such as a passage in a third of all texts, travel once per block
 gathers them.
 
 Large groups of near copies aren't compared pair by pair.  Each list's members are compared
-with one of them, links merge into components, and only pairs in different components are
-left; once these are few, all of them are compared.  No link between components is lost.
+with one of them, and links merge into components; each round, the fewer members that are left
+meet more of the others.  In the end, only pairs in different components remain.  Parity bits
+of both sets bound what these can have in common, so most drop out before they become rows.
+No link between components is lost.
 
 Defined results: null and empty texts have no shingles and stay alone; texts with fewer words
 than a shingle are one shingle; null ids get a null component unless grouped with others;
@@ -54,6 +56,10 @@ KEY_BITS = 48
 #: new links below which merging no longer pays.
 PAIRS_PER_SET = 4
 WORTHWHILE = 0.05
+#: Each round of merging compares with this many times as many members of a list's group.
+MORE_PIVOTS = 4
+#: Bits per set that tell whether the number of its shingles with that remainder is odd.
+PARITY_BITS = 1024
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,11 +221,17 @@ def shared_postings(postings: DataFrame, ranges: int, parts: int) -> DataFrame:
 
 
 SHARED = pa.schema([("part", pa.int64()), *((n, pa.binary()) for n in ("sets", "sizes", "lengths", "keys", "counts"))])
-LINKABLE = pa.schema([("digest", pa.int64()), ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("scan", pa.int64())])
+LINKABLE = pa.schema([("digest", pa.int64()), ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("scan", pa.int64()), ("parity", pa.list_(pa.int64()))])
+
+
+def parity(keys: np.ndarray) -> np.ndarray:
+    """Parity bits of a set, as 64-bit integers."""
+    odd = np.bincount((keys % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def linkable_sets(shared: DataFrame, threshold: int) -> DataFrame:
-    """Sets with enough shared shingles to be linked: (digest, n, keys from rare to common, scan).
+    """Sets with enough shared shingles to be linked: (digest, n, keys from rare to common, scan, parity).
 
     ``scan`` is the number of postings in the lists of the set's first shingles.
     """
@@ -240,10 +252,11 @@ def linkable_sets(shared: DataFrame, threshold: int) -> DataFrame:
         for a, b in zip(begin, np.append(begin[1:], len(sets))):
             least = -(-threshold * sizes[a] // 100)
             if b - a >= least and sizes[a] > SUBSET:
-                out.append({"digest": sets[a], "n": sizes[a], "keys": keys[a:b].astype(np.int64), "scan": counts[a : b - least + 1].sum()})
+                out.append({"digest": sets[a], "n": sizes[a], "keys": keys[a:b].astype(np.int64), "scan": counts[a : b - least + 1].sum(),
+                            "parity": parity(keys[a:b])})
         return pa.Table.from_pylist(out, LINKABLE)
 
-    return shared.groupBy("part").applyInArrow(run, "digest long, n long, keys array<long>, scan long")
+    return shared.groupBy("part").applyInArrow(run, "digest long, n long, keys array<long>, scan long, parity array<long>")
 
 
 def light_boundary(sets: DataFrame, least: Column) -> int:
@@ -281,6 +294,13 @@ def linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .where(100 * common >= threshold * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
+def most_in_common(parity_a: str, parity_b: str, keys_a: str, keys_b: str) -> Column:
+    """Upper bound of what two sets have in common: each bit that differs takes a shingle
+    that only one of them has."""
+    differing = sum((F.bit_count(F.col(parity_a)[i].bitwiseXOR(F.col(parity_b)[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (F.col(keys_a) + F.col(keys_b) - differing) / 2
+
+
 def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
     """(node, root) of the components that links between ``sets`` form."""
     places = materialize(meeting_places(sets, threshold), "meeting-places")
@@ -299,7 +319,7 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
         left = at.agg(F.sum((F.col("all") - F.col("own") / F.col("all")) / 2)).first()[0] or 0
         if left <= PAIRS_PER_SET * n_sets or growth < WORTHWHILE:
             break
-        turn = F.xxhash64("digest", F.lit(round_))
+        turn = F.xxhash64("digest", F.lit(round_), F.pmod("place", F.lit(MORE_PIVOTS**round_)))
         pivots = at.groupBy("place").agg(F.min_by(F.struct("digest", "n", "root"), turn).alias("pivot"))
         pairs = (at.join(pivots, "place").where((F.col("root") != F.col("pivot.root")) & fits(F.col("n"), F.col("pivot.n")))
                  .select(F.least("digest", "pivot.digest").alias("a"), F.greatest("digest", "pivot.digest").alias("b")).distinct())
@@ -307,9 +327,12 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
         before = links.count() if links is not None else 0
         links = materialize(new if links is None else links.unionByName(new), "set-links")
         round_, growth = round_ + 1, (links.count() - before) / max(1, links.count())
-    other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "heavy")))
+    at = at.join(sets.select("digest", "parity", F.size("keys").alias("shared")), "digest")
+    other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "heavy", "parity", "shared")))
+    common = most_in_common("parity", "parity_b", "shared", "shared_b")
+    linkable = (100 + threshold) * common >= threshold * (F.col("n") + F.col("n_b"))
     both_light = F.col("heavy").isNull() | F.col("heavy") | F.col("heavy_b")
-    pairs = materialize(at.join(other, "place").where((F.col("digest") < F.col("digest_b")) & (F.col("root") != F.col("root_b")) & both_light & fits(F.col("n"), F.col("n_b")))
+    pairs = materialize(at.join(other, "place").where((F.col("digest") < F.col("digest_b")) & (F.col("root") != F.col("root_b")) & both_light & fits(F.col("n"), F.col("n_b")) & linkable)
              .select(F.col("digest").alias("a"), F.col("digest_b").alias("b")).distinct(), "set-pairs")
     new = linked(pairs, sets, threshold)
     return connected_components(materialize(new if links is None else links.unionByName(new), "set-links"))

@@ -51,6 +51,17 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def smallest_linked(sets):
+    """Smallest id that each set reaches by links, from all pairs."""
+    root = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {k: low if v == high else v for k, v in root.items()}
+    return root
+
+
 def test_similar_texts_match_all_pairs(spark, docs, no_docs):
     texts = [(i, prose(RANDOM.choice([3, 8, 20, 60]))) for i in range(60)]
     for i in range(60, 200):  # copies with a few words changed
@@ -58,12 +69,8 @@ def test_similar_texts_match_all_pairs(spark, docs, no_docs):
         for _ in range(RANDOM.randint(0, 3)):
             words[RANDOM.randrange(len(words))] = RANDOM.choice(VOCABULARY)
         texts.append((i, " ".join(words)))
-    sets, root = {i: shingles(t) for i, t in texts}, {i: i for i, _ in texts}
-    for a in sets:
-        for b in sets:
-            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
-                low, high = sorted((root[a], root[b]))
-                root = {k: low if v == high else v for k, v in root.items()}
+    sets = {i: shingles(t) for i, t in texts}
+    root = smallest_linked(sets)
     found = similar_texts.group_similar_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
     odd = {r.doc_id: r.component_id for r in similar_texts.group_similar_texts(docs).collect()}
@@ -71,6 +78,25 @@ def test_similar_texts_match_all_pairs(spark, docs, no_docs):
     assert similar_texts.group_similar_texts(no_docs).count() == 0
 
 
+def test_no_link_is_lost_in_a_large_group(spark):
+    texts = []
+    for i in range(500):  # copies of one text, some barely linked and some not at all
+        words = BASE.split()
+        for _ in range(RANDOM.randint(0, 7)):
+            words[RANDOM.randrange(len(words))] = RANDOM.choice(VOCABULARY)
+        texts.append((i, " ".join(words)))
+    root = smallest_linked({i: shingles(t) for i, t in texts})
+    found = similar_texts.group_similar_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == root
+
+
+def test_parity_bounds_what_sets_have_in_common():
+    keys = np.unique(np.random.default_rng(2).integers(0, 1 << 48, 3000).astype(np.uint64))
+    for a, b in ((keys[:200], keys[20:230]), (keys[:1], keys[1:2]), (keys[:2000], keys[500:]), (keys[:90], keys[:90])):
+        differing = sum(int(x).bit_count() for x in (similar_texts.parity(a) ^ similar_texts.parity(b)).view(np.uint64))
+        assert len(np.intersect1d(a, b)) <= (len(a) + len(b) - differing) / 2
+
+
 def test_benchmark_passages(spark, docs, no_docs):
     passage, short = " ".join(BASE.split()[10:40]), "One, two"
     items = spark.createDataFrame([(1, passage), (2, short), (3, None), (None, short), (2, short)], "item_id long, text string")
