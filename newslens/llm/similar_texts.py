@@ -20,8 +20,9 @@ gathers them.
 Large groups of near copies aren't compared pair by pair.  Each list's members are compared
 with one of them, and links merge into components; each round, the fewer members that are left
 meet more of the others.  In the end, only pairs in different components remain.  Parity bits
-of both sets bound what these can have in common, so most drop out before they become rows.
-No link between components is lost.
+of both sets bound what these can have in common, so most drop out before they become rows, and
+light pairs become a row only at the first of the subsets they have in common.  No link between
+components is lost.
 
 Defined results: null and empty texts have no shingles and stay alone; texts with fewer words
 than a shingle are one shingle; null ids get a null component unless grouped with others;
@@ -273,13 +274,21 @@ def light_boundary(sets: DataFrame, least: Column) -> int:
     return best
 
 
+def least_common(threshold: int) -> Column:
+    """How many shingles a set has in common with any set it is linked to, at least."""
+    return F.ceil(threshold * F.col("n") / 100).cast("int")
+
+
+def first_shingles(threshold: int, common: int) -> Column:
+    """The rarest shingles of a set, enough for linked sets to have ``common`` of them in common."""
+    return F.slice("keys", 1, F.size("keys") - least_common(threshold) + common)
+
+
 def meeting_places(sets: DataFrame, threshold: int) -> DataFrame:
     """(place, digest, n, heavy): linked sets have a place in common, a subset or a list."""
-    least = F.ceil(threshold * F.col("n") / 100).cast("int")
-    boundary = light_boundary(sets, least)
+    boundary = light_boundary(sets, least_common(threshold))
     heavy = F.col("n") > boundary
-    first = F.slice("keys", 1, F.size("keys") - least + 1)
-    more = F.slice("keys", 1, F.size("keys") - least + SUBSET)
+    first, more = first_shingles(threshold, 1), first_shingles(threshold, SUBSET)
     subsets = F.flatten(F.transform(more, lambda x, i: F.transform(F.slice(more, i + 2, F.size("keys")), lambda y: F.xxhash64(F.array_sort(F.array(x, y))))))
     lists = (sets.where(heavy | (F.col("n") >= threshold * boundary // 100)).select(F.explode(first).alias("place"), "digest", "n", heavy.alias("heavy")))
     light = sets.where(~heavy).select(F.explode(subsets).alias("place"), "digest", "n", F.lit(None).cast("boolean").alias("heavy"))
@@ -327,12 +336,15 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
         before = links.count() if links is not None else 0
         links = materialize(new if links is None else links.unionByName(new), "set-links")
         round_, growth = round_ + 1, (links.count() - before) / max(1, links.count())
-    at = at.join(sets.select("digest", "parity", F.size("keys").alias("shared")), "digest")
-    other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "heavy", "parity", "shared")))
+    at = (at.join(sets.select("digest", "parity", F.size("keys").alias("shared"), first_shingles(threshold, SUBSET).alias("first")), "digest")
+          .withColumn("first", F.when(F.col("heavy").isNull(), F.col("first"))))
+    other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "heavy", "parity", "shared", "first")))
     common = most_in_common("parity", "parity_b", "shared", "shared_b")
     linkable = (100 + threshold) * common >= threshold * (F.col("n") + F.col("n_b"))
-    both_light = F.col("heavy").isNull() | F.col("heavy") | F.col("heavy_b")
-    pairs = materialize(at.join(other, "place").where((F.col("digest") < F.col("digest_b")) & (F.col("root") != F.col("root_b")) & both_light & fits(F.col("n"), F.col("n_b")) & linkable)
+    not_light = F.col("heavy") | F.col("heavy_b")
+    first_subset = F.xxhash64(F.slice(F.array_sort(F.array_intersect("first", "first_b")), 1, SUBSET)) == F.col("place")
+    once = F.when(F.col("heavy").isNull(), first_subset).otherwise(not_light)
+    pairs = materialize(at.join(other, "place").where((F.col("digest") < F.col("digest_b")) & (F.col("root") != F.col("root_b")) & fits(F.col("n"), F.col("n_b")) & linkable & once)
              .select(F.col("digest").alias("a"), F.col("digest_b").alias("b")).distinct(), "set-pairs")
     new = linked(pairs, sets, threshold)
     return connected_components(materialize(new if links is None else links.unionByName(new), "set-links"))
