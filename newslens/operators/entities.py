@@ -190,19 +190,20 @@ def dataset_overview(news_raw: DataFrame, behaviors_raw: DataFrame) -> DataFrame
         "articles", "behaviors", "users", "categories", "subcategories", "entities")
 
 
-def entities_wide(news_raw: DataFrame, source: str = "title", n: int = 5) -> DataFrame:
-    """The first ``n`` entities of each article's ``source`` array as columns.
+def entities_wide(news_raw: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` entities of each article's title, and of its abstract, as columns.
 
     ``try_element_at`` gives nulls past the end of shorter arrays.
     """
-    arr = "te" if source == "title" else "ae"
-    arts = entity_arrays(news_raw)
-    cols = [F.col("news_id")]
+    by_source = F.array(*[F.struct(F.lit(name).alias("source"), F.col(arr).alias("found"))
+                          for name, arr in (("title", "te"), ("abstract", "ae"))])
+    arts = entity_arrays(news_raw).select("news_id", F.inline(by_source))
+    cols = [F.col("news_id"), F.col("source")]
     for i in range(1, n + 1):
-        e = F.try_element_at(F.col(arr), F.lit(i))
+        e = F.try_element_at("found", F.lit(i))
         cols += [e["Label"].alias(f"entity_{i}_label"), e["Type"].alias(f"entity_{i}_type"),
                  e["WikidataId"].alias(f"entity_{i}_id"), e["Confidence"].alias(f"entity_{i}_confidence")]
-    return arts.select(*cols, F.size(arr).alias("entity_count"))
+    return arts.select(*cols, F.size("found").alias("entity_count"))
 
 
 def _field_getter(field: str):

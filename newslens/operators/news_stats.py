@@ -68,7 +68,7 @@ def abstract_length_stats(news_raw: DataFrame) -> DataFrame:
 def news_page(news_raw: DataFrame, category: str = "sports", offset: int = 20,
               limit: int = 10) -> DataFrame:
     """One listing page: articles of ``category`` by news_id, rows offset+1..offset+limit."""
-    page = (articles(news_raw).where(F.col("category") == category)
+    page = (articles(news_raw, "category", "subcategory", "title", "abstract", "url").where(F.col("category") == category)
             .orderBy("news_id").offset(offset).limit(limit))
     order = Window.orderBy("news_id")
     return page.select((F.row_number().over(order) + offset).cast("int").alias("position"),

@@ -102,20 +102,20 @@ def layer_manifest(frames: dict[str, DataFrame]) -> DataFrame:
 ENTITY_TYPE_CODE = r"^[A-Z]$"
 
 
-def dq_enum(parsed: DataFrame, mentions: DataFrame) -> DataFrame:
+def dq_enum(behaviors: DataFrame, mentions: DataFrame) -> DataFrame:
     """Validation of nested fields: impression items and entity structs, one pass each.
 
-    Items: news_id matches N<digits>; clicked in {0, 1} on train/dev rows and null on
-    test rows.  Entities: Type is one upper-case letter; Confidence within [0, 1];
+    Items are checked as the log has them, before parsing drops malformed ones: news_id
+    matches N<digits>; the label is 0 or 1 on train/dev rows and absent on test rows.  Entities: Type is one upper-case letter; Confidence within [0, 1];
     WikidataId matches Q<digits>; OccurrenceOffsets non-negative.
     """
-    items = parsed.select("split", F.explode("impressions").alias("i"))
+    items = behaviors.select("split", F.explode(whitespace_tokens("impressions")).alias("item"))
+    label = F.when(F.contains("item", F.lit("-")), F.regexp_replace("item", "^[^-]*-", ""))
     test = F.col("split") == "test"
     item_checks = {
-        ("impressions.news_id", "pattern"): F.count_if(~F.col("i.news_id").rlike(r"^N[0-9]+$")),
+        ("impressions.news_id", "pattern"): F.count_if(~F.substring_index("item", "-", 1).rlike(r"^N[0-9]+$")),
         ("impressions.clicked", "enum"): F.count_if(
-            F.when(test, F.col("i.clicked").isNotNull())
-            .otherwise(~F.coalesce(F.col("i.clicked").isin(0, 1), F.lit(False)))),
+            F.when(test, label.isNotNull()).otherwise(~F.coalesce(label.isin("0", "1"), F.lit(False)))),
     }
     a = items.agg(F.count(F.lit(1)).alias("checked"), *[e.alias(f"{c}|{r}") for (c, r), e in item_checks.items()])
     e = F.col("e")

@@ -111,13 +111,13 @@ def political_by_category(news_raw: DataFrame) -> DataFrame:
 
 
 def lexicon_sentiment(news_raw: DataFrame) -> DataFrame:
-    rows = by_source(articles(news_raw))
+    rows = by_source(articles(news_raw, "title", "abstract"))
     s = SE.valence_scores(F.col("text"))
     return rows.select("news_id", "source", *[c.alias(n) for n, c in s.items()])
 
 
 def polarity_sentiment(news_raw: DataFrame) -> DataFrame:
-    rows = by_source(articles(news_raw))
+    rows = by_source(articles(news_raw, "title", "abstract"))
     s = SE.polarity_scores(F.col("text"))
     return rows.select("news_id", "source", *[c.alias(n) for n, c in s.items()])
 
@@ -136,7 +136,7 @@ def entity_sentiment(news_raw: DataFrame) -> DataFrame:
 
 
 def article_sentiment(news_raw: DataFrame) -> DataFrame:
-    arts = articles(news_raw)
+    arts = articles(news_raw, "category", "title", "abstract")
     t = SE.valence_scores(F.col("title"))
     a = SE.valence_scores(F.col("abstract"))
     return arts.select("news_id", "category", t["label"].alias("title_label"),
@@ -155,7 +155,7 @@ def sentiment_by_category(news_raw: DataFrame) -> DataFrame:
 
 
 def text_metrics_by_category(news_raw: DataFrame) -> DataFrame:
-    arts = articles(news_raw).select("news_id", "category", TX.full_text().alias("t"))
+    arts = articles(news_raw, "category", "title", "abstract").select("news_id", "category", TX.full_text().alias("t"))
     r, p = TX.readability(F.col("t")), SE.polarity_scores(F.col("t"))
     per = arts.select("category", r["grade"].alias("grade"), p["polarity"].alias("polarity"),
                       p["subjectivity"].alias("subjectivity"),
@@ -197,7 +197,7 @@ def plain_marks(text: Column) -> Column:
 
 
 def clean_text(news_raw: DataFrame) -> DataFrame:
-    rows = by_source(articles(news_raw))
+    rows = by_source(articles(news_raw, "title", "abstract"))
     return rows.select("news_id", "source", F.col("text").alias("original"),
                        clean_text_column(fold_to_ascii(plain_marks(F.col("text")))).alias("clean"))
 
@@ -213,7 +213,7 @@ def tokens(news_raw: DataFrame, mode: str = "stem", max_length: int = 64) -> Dat
     """Model tokens: lower case, letters only, stop words removed, stemmed or lemmatised,
     truncated to ``max_length``."""
     stops = F.array(*[F.lit(w) for w in stop_words()])
-    rows = by_source(articles(news_raw))
+    rows = by_source(articles(news_raw, "title", "abstract"))
     toks = F.filter(whitespace_tokens(TX.clean_for_words(fold_to_ascii(F.col("text")))),
                     lambda w: ~F.array_contains(stops, w))
     norm = TX.light_stem if mode == "stem" else TX.lemma
@@ -223,7 +223,7 @@ def tokens(news_raw: DataFrame, mode: str = "stem", max_length: int = 64) -> Dat
 def top_words(news_raw: DataFrame, n: int = 20) -> DataFrame:
     """Most frequent words per source after cleaning, stop-word removal and lemmas."""
     stops = F.array(*[F.lit(w) for w in stop_words()])
-    rows = by_source(articles(news_raw))
+    rows = by_source(articles(news_raw, "title", "abstract"))
     words = rows.select("source", F.explode(F.transform(F.filter(
         whitespace_tokens(TX.clean_for_words(F.col("text"))),
         lambda w: (F.length(w) > 1) & ~F.array_contains(stops, w)), TX.lemma)).alias("word"))
@@ -296,7 +296,7 @@ def lsa(news_raw: DataFrame, k: int = 100) -> DataFrame:
     spark = news_raw.sparkSession
     weights = tfidf_terms(news_raw)
     terms = weights.select("term").distinct().rdd.map(lambda r: r[0]).zipWithIndex().toDF(["term", "j"])
-    docs = articles(news_raw).select("news_id").rdd.map(lambda r: r[0]).zipWithIndex() \
+    docs = news_raw.select("news_id").distinct().rdd.map(lambda r: r[0]).zipWithIndex() \
         .toDF(["news_id", "i"])
     n_terms = terms.count()
     cells = weights.join(terms, "term").join(docs, "news_id")
@@ -352,7 +352,7 @@ def text_embed(news_raw: DataFrame, pooling: str = "mean", encoder=None, dims: i
     column; the default is :func:`hashed_token_embedding`.
     """
     enc = encoder or hashed_token_embedding
-    arts = articles(news_raw)
+    arts = articles(news_raw, "title", "abstract")
 
     def toks(c):
         return F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(r"(?U)\w+"), 0)
@@ -436,7 +436,7 @@ def weak_labels(features: DataFrame, politics_category: str = "politics") -> Dat
 
 def text_feature_block(news_raw: DataFrame) -> DataFrame:
     """Readability, sentiment and statistics of every article in one projection."""
-    arts = articles(news_raw).select("news_id", TX.full_text().alias("t"))
+    arts = articles(news_raw, "title", "abstract").select("news_id", TX.full_text().alias("t"))
     t = F.col("t")
     cols = {**{f"stat_{k}": v for k, v in TX.text_stats(t).items()},
             **{f"read_{k}": v for k, v in TX.readability(t).items()}}

@@ -23,8 +23,8 @@ def parsed_behaviors(spark: SparkSession, data_dir: str, stored: bool = False) -
     return parsed
 
 
-def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.articles(tables.news(spark, data_dir))
+def articles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return N.articles(tables.news(spark, data_dir), *columns)
 
 
 def category_dim(spark: SparkSession, data_dir: str) -> DataFrame:

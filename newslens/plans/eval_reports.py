@@ -127,7 +127,7 @@ from range(30) g(bin_index), bd
 
 def feature_label_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of interaction features with the click label (train items)."""
-    return EV.feature_label_corr(parsed_behaviors(spark, data_dir), articles(spark, data_dir))
+    return EV.feature_label_corr(parsed_behaviors(spark, data_dir), articles(spark, data_dir, "category", "title"))
 
 
 FEATURE_LABEL_CORR_SQL = WITH + ROW_SHARES_SQL + r""",

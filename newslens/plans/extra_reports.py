@@ -33,8 +33,8 @@ def impression_parse_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entities_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First five title entities of every article as columns."""
-    return EN.entities_wide(tables.news(spark, data_dir), "title", 5)
+    """First five title and first five abstract entities of every article as columns."""
+    return EN.entities_wide(tables.news(spark, data_dir), 5)
 
 
 def entities_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def dq_enum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of nested fields of impression items and entity structs."""
     from newslens.operators.quality import dq_enum as validate
 
-    return validate(parsed_behaviors(spark, data_dir), EN.mentions(tables.news(spark, data_dir)))
+    return validate(distinct_rows(tables.behaviors(spark, data_dir)), EN.mentions(tables.news(spark, data_dir)))
 
 
 def bow_terms(spark: SparkSession, data_dir: str) -> DataFrame:

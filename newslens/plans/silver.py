@@ -56,7 +56,7 @@ def interaction_features(parsed: DataFrame, arts: DataFrame) -> DataFrame:
 
 def silver_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write per-interaction click-model features and return them."""
-    df = interaction_features(parsed_behaviors(spark, data_dir), articles(spark, data_dir))
+    df = interaction_features(parsed_behaviors(spark, data_dir), articles(spark, data_dir, "category", "title"))
     return storage.materialize(df, "silver_interaction_features").select(*df.columns)
 
 

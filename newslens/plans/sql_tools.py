@@ -32,13 +32,28 @@ def apply_in_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
 
 def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parameterised SQL over the views: articles and distinct clicks per category."""
+    """Parameterised SQL over the views: articles and their distinct clicks (one per user
+    and article) per category."""
     return run_sql(spark, data_dir, """
-        select n.category, count(distinct n.news_id) as articles
-        from news n where n.split = :split group by n.category
-    """, {"split": "train"})
+        with clicks as (
+          select news_id, count(distinct user_id) as clicks
+          from (select user_id, substring_index(item, '-', 1) as news_id
+                from behaviors lateral view explode(split(impressions, ' ')) as item
+                where split <> 'test' and item rlike :clicked_item)
+          group by news_id)
+        select n.category, count(n.news_id) as articles, coalesce(sum(c.clicks), 0) as clicks
+        from (select distinct news_id, category from news) n left join clicks c on n.news_id = c.news_id
+        group by n.category
+    """, {"clicked_item": "^N[0-9]+-1$"})
 
 
 SQL_VIEW_SQL = r"""
-select category, count(distinct news_id) as articles from news where split = 'train' group by category
+with clicks as (
+  select news_id, count(distinct user_id) clicks
+  from (select user_id, split, unnest(string_split(impressions, ' ')) item from behaviors)
+       , lateral (select split_part(item, '-', 1) news_id)
+  where split <> 'test' and regexp_full_match(item, 'N[0-9]+-1') group by news_id)
+select n.category, count(n.news_id) articles, coalesce(sum(c.clicks), 0)::bigint clicks
+from (select distinct news_id, category from news) n left join clicks c on n.news_id = c.news_id
+group by n.category
 """

@@ -5,6 +5,8 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from newslens.functions.parsing import impression_items_mode
+from newslens.operators import entities as EN
+from newslens.operators.quality import dq_enum
 from newslens.plans import extra_reports as X
 from newslens.sources import raw_files, tables
 
@@ -72,3 +74,18 @@ def test_parse_modes(spark):
 def test_extra_jobs(spark, odd_dir):
     for job in (X.impression_parse_modes, X.entities_wide, X.entities_compact, X.text_features):
         assert job(spark, odd_dir).count() > 0
+
+
+def test_dq_enum_finds_malformed_items(spark, odd_dir):
+    # Made-up log rows with malformed items.
+    log = spark.createDataFrame([("train", "N1-1 N2 X3-0 N4-2"), ("test", "N5 N6-1"), ("dev", None)],
+                                "split string, impressions string")
+    found = dq_enum(log, EN.mentions(tables.news(spark, odd_dir))).collect()
+    assert {(r.column_name, r.checked, r.bad_count) for r in found} >= {
+        ("impressions.news_id", 6, 1), ("impressions.clicked", 6, 3)}
+
+
+def test_entities_wide_covers_titles_and_abstracts(spark, odd_dir):
+    wide = X.entities_wide(spark, odd_dir)
+    assert {r.source: r["count"] for r in wide.groupBy("source").count().collect()} == dict.fromkeys(
+        ("title", "abstract"), wide.select("news_id").distinct().count())
