@@ -23,6 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .unionByName(lowest.select("node", F.col("low").alias("root"))).where("node > root").distinct())
         links = materialize(hung, "component-links")
         # Done when every node has one link and no root is itself linked further.
-        several = links.groupBy("node").count().where("count > 1")
-        if several.isEmpty() and links.join(links.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+        ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            links.select(F.col("root").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        unsettled = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+        if not unsettled.agg(F.count("*")).first()[0]:
             return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())

@@ -18,8 +18,9 @@ within a block, such as a passage in a third of all texts, travel once per block
 gathers them.
 
 Large groups of near copies aren't compared pair by pair.  Each list's members are compared
-with one of them, and links merge into components; each round, the fewer members that are left
-meet more of the others.  In the end, only pairs in different components remain.  Parity bits
+with one of them, first with that of the fewest shingles of its own, as edited copies are closer
+to their original than to each other.  Links merge into components; each round, the fewer members
+that are left meet more of the others.  In the end, only pairs in different components remain.  Parity bits
 of both sets bound what these can have in common, so most drop out before they become rows, and
 light pairs become a row only at the first of the subsets they have in common.  No link between
 components is lost.
@@ -53,9 +54,10 @@ BLOCK_KEYS = 2_000_000
 CROWD = 64
 #: Bits of a shingle's hash that identify it.
 KEY_BITS = 48
-#: Pairs per set that are compared without further merging of components, and the share of
-#: new links below which merging no longer pays.
-PAIRS_PER_SET = 4
+#: Comparisons per entry of a meeting place that cost about as much as another round of merging,
+#: which shuffles every entry several times; and the share of new links below which merging no
+#: longer pays.
+PAIRS_PER_ENTRY = 128
 WORTHWHILE = 0.05
 #: Each round of merging compares with this many times as many members of a list's group.
 MORE_PIVOTS = 4
@@ -285,13 +287,16 @@ def first_shingles(threshold: int, common: int) -> Column:
 
 
 def meeting_places(sets: DataFrame, threshold: int) -> DataFrame:
-    """(place, digest, n, heavy): linked sets have a place in common, a subset or a list."""
+    """(place, digest, n, unshared, heavy): linked sets have a place in common, a subset or a list.
+
+    ``unshared`` is the number of shingles that no other set has.
+    """
     boundary = light_boundary(sets, least_common(threshold))
-    heavy = F.col("n") > boundary
+    heavy, unshared = F.col("n") > boundary, (F.col("n") - F.size("keys")).alias("unshared")
     first, more = first_shingles(threshold, 1), first_shingles(threshold, SUBSET)
     subsets = F.flatten(F.transform(more, lambda x, i: F.transform(F.slice(more, i + 2, F.size("keys")), lambda y: F.xxhash64(F.array_sort(F.array(x, y))))))
-    lists = (sets.where(heavy | (F.col("n") >= threshold * boundary // 100)).select(F.explode(first).alias("place"), "digest", "n", heavy.alias("heavy")))
-    light = sets.where(~heavy).select(F.explode(subsets).alias("place"), "digest", "n", F.lit(None).cast("boolean").alias("heavy"))
+    lists = (sets.where(heavy | (F.col("n") >= threshold * boundary // 100)).select(F.explode(first).alias("place"), "digest", "n", unshared, heavy.alias("heavy")))
+    light = sets.where(~heavy).select(F.explode(subsets).alias("place"), "digest", "n", unshared, F.lit(None).cast("boolean").alias("heavy"))
     return lists.unionByName(light)
 
 
@@ -313,7 +318,7 @@ def most_in_common(parity_a: str, parity_b: str, keys_a: str, keys_b: str) -> Co
 def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
     """(node, root) of the components that links between ``sets`` form."""
     places = materialize(meeting_places(sets, threshold), "meeting-places")
-    n_sets, links, round_, growth = sets.count(), None, 0, 1.0
+    links, round_, growth = None, 0, 1.0
     fits = lambda a, b: (100 * F.least(a, b) >= threshold * F.greatest(a, b))
     while True:
         at = places.withColumn("root", F.col("digest"))
@@ -322,13 +327,15 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
             at = places.join(materialize(roots, "merged-sets"), "digest", "left").withColumn("root", F.coalesce("merged", "digest")).drop("merged")
         # Places where several components are left, and how many pairs these have there.
         open_places = (at.groupBy("place", "root").count().groupBy("place")
-                       .agg(F.sum("count").alias("all"), F.sum(F.col("count") ** 2).alias("own"))
+                       .agg(F.sum("count").alias("all"), F.sum(F.col("count") ** 2).alias("own"), F.max_by("root", F.struct("count", "root")).alias("major"))
                        .where("all * all > own"))
         at = materialize(at.join(open_places, "place"), "open-places")
-        left = at.agg(F.sum((F.col("all") - F.col("own") / F.col("all")) / 2)).first()[0] or 0
-        if left <= PAIRS_PER_SET * n_sets or growth < WORTHWHILE:
+        left = at.agg(F.avg((F.col("all") - F.col("own") / F.col("all")) / 2)).first()[0] or 0
+        # One round always comes first, so that groups of copies don't become all their pairs.
+        if not left or (round_ and (left <= PAIRS_PER_ENTRY or growth < WORTHWHILE)):
             break
         turn = F.xxhash64("digest", F.lit(round_), F.pmod("place", F.lit(MORE_PIVOTS**round_)))
+        turn = turn if round_ else F.struct("unshared", turn)
         pivots = at.groupBy("place").agg(F.min_by(F.struct("digest", "n", "root"), turn).alias("pivot"))
         pairs = (at.join(pivots, "place").where((F.col("root") != F.col("pivot.root")) & fits(F.col("n"), F.col("pivot.n")))
                  .select(F.least("digest", "pivot.digest").alias("a"), F.greatest("digest", "pivot.digest").alias("b")).distinct())
@@ -338,14 +345,17 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
         round_, growth = round_ + 1, (links.count() - before) / max(1, links.count())
     at = (at.join(sets.select("digest", "parity", F.size("keys").alias("shared"), first_shingles(threshold, SUBSET).alias("first")), "digest")
           .withColumn("first", F.when(F.col("heavy").isNull(), F.col("first"))))
-    other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "heavy", "parity", "shared", "first")))
+    other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "major", "heavy", "parity", "shared", "first")))
+    # Members of a place's largest component don't meet each other, only the rest.
+    minor = at.where("root != major")
+    met = (F.col("root") != F.col("root_b")) & ((F.col("root_b") == F.col("major_b")) | (F.col("digest") < F.col("digest_b")))
     common = most_in_common("parity", "parity_b", "shared", "shared_b")
     linkable = (100 + threshold) * common >= threshold * (F.col("n") + F.col("n_b"))
     not_light = F.col("heavy") | F.col("heavy_b")
     first_subset = F.xxhash64(F.slice(F.array_sort(F.array_intersect("first", "first_b")), 1, SUBSET)) == F.col("place")
     once = F.when(F.col("heavy").isNull(), first_subset).otherwise(not_light)
-    pairs = materialize(at.join(other, "place").where((F.col("digest") < F.col("digest_b")) & (F.col("root") != F.col("root_b")) & fits(F.col("n"), F.col("n_b")) & linkable & once)
-             .select(F.col("digest").alias("a"), F.col("digest_b").alias("b")).distinct(), "set-pairs")
+    pairs = materialize(minor.join(other, "place").where(met & fits(F.col("n"), F.col("n_b")) & linkable & once)
+                        .select(F.least("digest", "digest_b").alias("a"), F.greatest("digest", "digest_b").alias("b")).distinct(), "set-pairs")
     new = linked(pairs, sets, threshold)
     return connected_components(materialize(new if links is None else links.unionByName(new), "set-links"))
 
