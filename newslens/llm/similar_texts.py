@@ -22,7 +22,7 @@ with one of them, first with that of the fewest shingles of its own, as edited c
 to their original than to each other.  Links merge into components; each round, the fewer members
 that are left meet more of the others.  In the end, only pairs in different components remain.  Parity bits
 of both sets bound what these can have in common, so most drop out before they become rows, and
-light pairs become a row only at the first of the subsets they have in common.  No link between
+a pair becomes a row only at the first of the places it has in common.  No link between
 components is lost.
 
 Defined results: null and empty texts have no shingles and stay alone; texts with fewer words
@@ -263,10 +263,15 @@ def linkable_sets(shared: DataFrame, threshold: int) -> DataFrame:
 
 
 def light_boundary(sets: DataFrame, least: Column) -> int:
-    """Largest size at which enumerating subsets costs no more than scanning lists."""
+    """Largest size at which enumerating subsets costs no more than scanning lists.
+
+    Both cost an entry for each place of a set, scanning also the comparisons within its lists.
+    """
     first = F.size("keys") - least + SUBSET
+    entries = F.size("keys") - least + 1
     level = F.floor(8 * F.log2("n"))
-    costs = (sets.groupBy(level.alias("level")).agg(F.max("n").alias("n"), F.sum(first * (first - 1) / 2).alias("subsets"), F.sum("scan").alias("scan"))
+    costs = (sets.groupBy(level.alias("level")).agg(F.max("n").alias("n"), F.sum(PAIRS_PER_ENTRY * first * (first - 1) / 2).alias("subsets"),
+                                                            F.sum(PAIRS_PER_ENTRY * entries + F.col("scan")).alias("scan"))
              .orderBy("level").collect())
     best, cost, total = 0, 0.0, 0.0
     for row in costs:
@@ -343,8 +348,9 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
         before = links.count() if links is not None else 0
         links = materialize(new if links is None else links.unionByName(new), "set-links")
         round_, growth = round_ + 1, (links.count() - before) / max(1, links.count())
-    at = (at.join(sets.select("digest", "parity", F.size("keys").alias("shared"), first_shingles(threshold, SUBSET).alias("first")), "digest")
-          .withColumn("first", F.when(F.col("heavy").isNull(), F.col("first"))))
+    at = (at.join(sets.select("digest", "parity", F.size("keys").alias("shared"), first_shingles(threshold, SUBSET).alias("in_subsets"),
+                             first_shingles(threshold, 1).alias("in_lists")), "digest")
+          .withColumn("first", F.when(F.col("heavy").isNull(), F.col("in_subsets")).otherwise(F.col("in_lists"))).drop("in_subsets", "in_lists"))
     other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "major", "heavy", "parity", "shared", "first")))
     # Members of a place's largest component don't meet each other, only the rest.
     minor = at.where("root != major")
@@ -352,8 +358,9 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
     common = most_in_common("parity", "parity_b", "shared", "shared_b")
     linkable = (100 + threshold) * common >= threshold * (F.col("n") + F.col("n_b"))
     not_light = F.col("heavy") | F.col("heavy_b")
-    first_subset = F.xxhash64(F.slice(F.array_sort(F.array_intersect("first", "first_b")), 1, SUBSET)) == F.col("place")
-    once = F.when(F.col("heavy").isNull(), first_subset).otherwise(not_light)
+    both = F.array_intersect("first", "first_b")
+    first_subset = F.xxhash64(F.slice(F.array_sort(both), 1, SUBSET)) == F.col("place")
+    once = F.when(F.col("heavy").isNull(), first_subset).otherwise(not_light & (F.array_min(both) == F.col("place")))
     pairs = materialize(minor.join(other, "place").where(met & fits(F.col("n"), F.col("n_b")) & linkable & once)
                         .select(F.least("digest", "digest_b").alias("a"), F.greatest("digest", "digest_b").alias("b")).distinct(), "set-pairs")
     new = linked(pairs, sets, threshold)
