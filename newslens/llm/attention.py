@@ -3,14 +3,15 @@
 A text is scored in blocks.  A block's tokens attend to themselves and to the block before,
 so windows overlap, but each token is scored once.  One attention layer predicts the class of
 the next id; the id within its class follows from how often it comes after the previous id.
-Classes group ids that occur in like company.  These frequencies come from all training texts;
-the attention layer learns on a bounded sample of their windows what the wider context adds
-to them.
+Classes group ids that occur in like company.  The attention layer learns what the wider
+context adds to these frequencies.  Both come from all training texts: the layer's weights and
+the moments of its gradient are one vector of fixed size, so tasks can learn from texts of their
+own and average what they found.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -19,9 +20,10 @@ WIDTH = 16
 CLASSES = 48
 #: Ids with a row of their own in the tables; the last stands for all others, and for the start.
 KEPT = 2048
-STEPS = 400
 BATCH = 96
 RATE = 0.01
+SHAPES = {"embed": (KEPT, WIDTH), "position": (2 * BLOCK, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH),
+          "out": (WIDTH, CLASSES)}
 MASK = np.where(np.arange(2 * BLOCK)[None, :] <= np.arange(BLOCK)[:, None] + BLOCK, 0, -1e9).astype(np.float32)
 
 
@@ -94,9 +96,15 @@ def classes_of(pairs: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return kind
 
 
-def fit(single: np.ndarray, pairs: np.ndarray, place: np.ndarray, sample: np.ndarray, lengths: np.ndarray, seed: int = 0) -> LanguageModel:
-    """``single``: counts per id; ``pairs``: counts (before, after) per place; ``place``: each
-    id's place; ``sample`` and ``lengths``: ids of texts whose windows the layer learns from."""
+def layer_of(weights: np.ndarray) -> dict[str, np.ndarray]:
+    """The layer's matrices as views of its weights."""
+    cuts = np.cumsum([np.prod(shape) for shape in SHAPES.values()])
+    return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(weights, cuts[:-1]))}
+
+
+def fit_tables(single: np.ndarray, pairs: np.ndarray, place: np.ndarray, seed: int = 0) -> LanguageModel:
+    """The model before its layer has learned.  ``single``: counts per id; ``pairs``: counts
+    (before, after) per place; ``place``: each id's place."""
     rng = np.random.default_rng(seed)
     kind = classes_of(pairs, rng)
     hot = np.eye(CLASSES)[kind]
@@ -108,21 +116,37 @@ def fit(single: np.ndarray, pairs: np.ndarray, place: np.ndarray, sample: np.nda
     smooth = single + 0.1
     rest = place == KEPT - 1
     other = np.where(rest, np.log(smooth / smooth[rest].sum()), 0)
-    start = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    layer = {"embed": start(KEPT, WIDTH), "position": start(2 * BLOCK, WIDTH), "q": start(WIDTH, WIDTH), "k": start(WIDTH, WIDTH),
-             "v": start(WIDTH, WIDTH), "out": start(WIDTH, CLASSES)}
-    model = LanguageModel(place, other.astype(np.float32), kind, prior.astype(np.float32), within.astype(np.float32), layer)
-    inputs, targets, text = cut_blocks(sample, lengths)
-    places = np.append(place[sample], KEPT - 1)
-    first, second = ({n: np.zeros_like(v) for n, v in layer.items()} for _ in range(2))
-    for step in range(1, STEPS + 1 if len(text) else 1):
-        some = rng.integers(0, len(text), BATCH)
-        for name, slope in slopes(model, places[inputs[some]], kind[places[targets[some]]], targets[some] >= 0).items():
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope * slope - second[name])
-            size = RATE * min(1, 2 * (1 - step / (STEPS + 1)))
-            layer[name] -= (size * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
-    return model
+    layer = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in SHAPES.items()}
+    return LanguageModel(place, other.astype(np.float32), kind, prior.astype(np.float32), within.astype(np.float32), layer)
+
+
+def first_state(model: LanguageModel) -> np.ndarray:
+    """What learning starts from: the weights, two moments of their gradient, the steps taken."""
+    weights = np.concatenate([model.layer[name].ravel() for name in SHAPES])
+    return np.concatenate([weights, np.zeros(2 * len(weights) + 1, np.float32)])
+
+
+def with_state(model: LanguageModel, state: np.ndarray) -> LanguageModel:
+    """``model`` with the weights of ``state``, which it follows when these change."""
+    return replace(model, layer=layer_of(state[:-1].reshape(3, -1)[0]))
+
+
+def learn(model: LanguageModel, state: np.ndarray, ids: np.ndarray, lengths: np.ndarray, rate: float, repeats: int = 1) -> int:
+    """Changes ``state`` by following the gradient over all blocks of the given texts, in random
+    order and ``repeats`` times; returns the number of blocks."""
+    model, (weights, first, second) = with_state(model, state), state[:-1].reshape(3, -1)
+    inputs, targets, text = cut_blocks(ids, lengths)
+    places, rng = np.append(model.place[ids], KEPT - 1), np.random.default_rng(len(text))
+    for _ in range(repeats):
+        for some in np.array_split(rng.permutation(len(text)), -(-len(text) // BATCH)):
+            found = slopes(model, places[inputs[some]], model.kind[places[targets[some]]], targets[some] >= 0)
+            slope = np.concatenate([found[name].ravel() for name in SHAPES])
+            state[-1] += 1
+            first += np.float32(0.1) * (slope - first)
+            second += np.float32(0.01) * (slope * slope - second)
+            near, far = (np.float32(1 - keep ** float(state[-1])) for keep in (0.9, 0.99))
+            weights -= np.float32(rate) * first / near / (np.sqrt(second / far) + np.float32(1e-6))
+    return len(text)
 
 
 def slopes(model: LanguageModel, inputs: np.ndarray, kinds: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:

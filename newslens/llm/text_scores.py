@@ -1,7 +1,10 @@
 """Scores texts with a causal self-attention model and with word frequencies.
 
 Texts are encoded once and stored with their ids.  Ids and pairs of ids are counted over all
-training texts; the attention layer learns on a bounded sample of them.
+training texts, and the attention layer learns from every block of them: in each round, tasks
+start from the same weights and follow the gradient over texts of their own; the weights they
+reach are averaged.  Rounds take ever larger shares of the texts, as tasks that start from
+settled weights stay close to each other.
 
 Defined results: null and empty texts consist of the end token; long texts are scored whole;
 rows that repeat an id are scored each; a null id is a training row; without training texts,
@@ -10,10 +13,12 @@ the model falls back to even frequencies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +27,13 @@ from newslens.llm.hashing import LOWER, chunks
 from newslens.llm.subwords import SubwordEncoder
 from newslens.storage import materialize
 
-#: Training texts whose windows the attention layer learns from.
-SAMPLE = 2000
+#: Rounds of learning; each takes twice as many texts as the one before it.
+ROUNDS = 6
+#: Steps that a task takes at least in all rounds; smaller corpora have fewer tasks, and the
+#: smallest are gone over several times.
+STEPS = 400
+#: Tasks that add up what the others learned.
+ADDING_TASKS = 8
 IDS = 1 << 16
 
 
@@ -62,6 +72,45 @@ def count_pairs(encoded: DataFrame) -> DataFrame:
     return encoded.select("ids").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def learn_round(texts: DataFrame, model: Broadcast[attention.LanguageModel], state: np.ndarray, rate: float, repeats: int) -> np.ndarray:
+    """The mean of the states that tasks reach from ``state``, weighted by their blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n = state.copy(), 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                ids = [np.frombuffer(b, "<u2") for b in batch.column(0).slice(start, 500).to_pylist()]
+                n += attention.learn(model.value, own, np.concatenate(ids).astype(np.int64), np.array([len(i) for i in ids]), rate, repeats)
+        if n:
+            yield pa.RecordBatch.from_pydict({"total": [(own.astype(float) * n).tobytes()], "n": [n]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(len(state)), 0
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            total, n = total + np.frombuffer(row["total"]), n + row["n"]
+        if n:
+            yield pa.RecordBatch.from_pydict({"total": [total.tobytes()], "n": [n]})
+
+    kind = "total binary, n long"
+    found = texts.select("ids").mapInArrow(run, kind).repartition(ADDING_TASKS).mapInArrow(add, kind).collect()
+    return (sum(np.frombuffer(r["total"]) for r in found) / sum(r["n"] for r in found)).astype(np.float32) if found else state
+
+
+def train_layer(encoded: DataFrame, model: attention.LanguageModel, n_blocks: float) -> attention.LanguageModel:
+    """``model`` after its layer has learned from all texts, about ``n_blocks`` blocks."""
+    if not n_blocks:
+        return model
+    shared, state = encoded.sparkSession.sparkContext.broadcast(model), attention.first_state(model)
+    steps = n_blocks / attention.BATCH
+    texts = encoded.coalesce(max(1, int(steps / STEPS)))
+    share = F.pmod(F.xxhash64("row"), F.lit(2**ROUNDS - 1))
+    for turn in range(ROUNDS):
+        rate = attention.RATE * min(1, 2 * (1 - turn / ROUNDS))
+        own = texts.where(share.between(2**turn - 1, 2 ** (turn + 1) - 2))
+        state = learn_round(own, shared, state, rate, min(STEPS, math.ceil(STEPS / steps)))
+    return attention.with_state(model, state)
+
+
 def train_model(encoded: DataFrame) -> attention.LanguageModel:
     """Fits the model on the rows of ``encoded``; ids and their pairs are bounded by the vocabulary."""
     kept = attention.KEPT
@@ -76,8 +125,7 @@ def train_model(encoded: DataFrame) -> attention.LanguageModel:
     table = pairs.toArrow()
     both, n = table.column("pair").to_numpy(), table.column("n").to_numpy()
     counts = np.bincount(place[both // IDS] * kept + place[both % IDS], n, minlength=kept * kept).reshape(kept, kept)
-    sample = [np.frombuffer(r["ids"], "<u2") for r in encoded.select("ids", "row").orderBy(F.xxhash64("row")).limit(SAMPLE).collect()]
-    return attention.fit(single, counts, place, np.concatenate([*sample, np.zeros(0, np.uint16)]).astype(np.int64), np.array([len(s) for s in sample], np.int64))
+    return train_layer(encoded, attention.fit_tables(single, counts, place), single.sum() / attention.BLOCK)
 
 
 def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, end_id: int) -> DataFrame:

@@ -199,7 +199,10 @@ def test_attention_gradient_and_scores(spark, docs, tokenizer):
     place = np.minimum(np.arange(1 << 16), attention.KEPT - 1)
     pairs = np.zeros((attention.KEPT, attention.KEPT))
     np.add.at(pairs, (ids[:-1], ids[1:]), 1)
-    model = attention.fit(np.bincount(ids, minlength=1 << 16), pairs, place, ids, np.array([600]))
+    tables = attention.fit_tables(np.bincount(ids, minlength=1 << 16), pairs, place)
+    state = attention.first_state(tables)
+    assert attention.learn(tables, state, ids, np.array([600]), attention.RATE, 400) == 38
+    model = attention.with_state(tables, state)
     # Each token is scored once and later tokens don't matter: scores add up along a text.
     parts = [model.score(ids[:n], np.array([n]))[0] for n in (1, 17, 40)]
     assert 0 > parts[0] > parts[1] > parts[2]
@@ -208,3 +211,11 @@ def test_attention_gradient_and_scores(spark, docs, tokenizer):
     assert everything <= 1.0001 and rest == pytest.approx(1, abs=1e-3)
     scored = text_scores.score_texts(docs, F.col("doc_id") == 8, tokenizer, 50256).collect()
     assert len(scored) == len(DOCS) and all(r.score < 0 and r.n_known <= r.n_tokens for r in scored)
+
+
+def test_attention_learns_from_every_text(spark):
+    # Each of the first 1500 ids occurs in one text only, so only that text can change its weights.
+    rows = [(i, np.array([i if i < 1500 else 1500, 1501], "<u2").tobytes()) for i in range(4000)]
+    encoded = spark.createDataFrame(rows, "row long, ids binary")
+    before, after = (text_scores.train_model(texts).layer["embed"] for texts in (encoded.where("false"), encoded))
+    assert (before != after).any(1).sum() >= 1501
