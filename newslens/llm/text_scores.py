@@ -72,6 +72,17 @@ def count_pairs(encoded: DataFrame) -> DataFrame:
     return encoded.select("ids").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def count_places(pairs: DataFrame, place: np.ndarray) -> DataFrame:
+    """``pairs`` by the places of their ids instead of the ids, so at most KEPT * KEPT rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(place[both // IDS] * attention.KEPT + place[both % IDS]), batch.column(1)], ["pair", "n"])
+
+    return pairs.select("pair", "n").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
 def learn_round(texts: DataFrame, model: Broadcast[attention.LanguageModel], state: np.ndarray, rate: float, repeats: int) -> np.ndarray:
     """The mean of the states that tasks reach from ``state``, weighted by their blocks."""
 
@@ -122,9 +133,8 @@ def train_model(encoded: DataFrame) -> attention.LanguageModel:
     place = np.full(IDS, kept - 1)
     top = np.argsort(-single, kind="stable")[: kept - 1]
     place[top] = np.arange(kept - 1)
-    table = pairs.toArrow()
-    both, n = table.column("pair").to_numpy(), table.column("n").to_numpy()
-    counts = np.bincount(place[both // IDS] * kept + place[both % IDS], n, minlength=kept * kept).reshape(kept, kept)
+    table = count_places(pairs, place).toArrow()
+    counts = np.bincount(table.column("pair").to_numpy(), table.column("n").to_numpy(), minlength=kept * kept).reshape(kept, kept)
     return train_layer(encoded, attention.fit_tables(single, counts, place), single.sum() / attention.BLOCK)
 
 

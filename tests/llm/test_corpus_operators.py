@@ -219,3 +219,11 @@ def test_attention_learns_from_every_text(spark):
     encoded = spark.createDataFrame(rows, "row long, ids binary")
     before, after = (text_scores.train_model(texts).layer["embed"] for texts in (encoded.where("false"), encoded))
     assert (before != after).any(1).sum() >= 1501
+
+
+def test_pairs_of_rare_ids_are_one_row(spark):
+    place = np.minimum(np.arange(text_scores.IDS), attention.KEPT - 1)
+    pairs = spark.range(5000).select((F.lit(3000) * text_scores.IDS + 3000 + F.col("id")).alias("pair"), F.lit(2).cast("long").alias("n"))
+    more = spark.createDataFrame([(5 * text_scores.IDS + 7, 3)], pairs.schema)
+    found = {tuple(r) for r in text_scores.count_places(pairs.union(more), place).collect()}
+    assert found == {(attention.KEPT**2 - 1, 10000), (5 * attention.KEPT + 7, 3)}
