@@ -37,9 +37,9 @@ ADDING_TASKS = 8
 IDS = 1 << 16
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, words: np.ndarray, counts: np.ndarray) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, words: np.ndarray, counts: np.ndarray, n_end: int) -> DataFrame:
     """Each row's subword ids and the part of its word score that frequent words give."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, counts))
+    shared = docs.sparkSession.sparkContext.broadcast((words, counts, n_end))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = SubwordEncoder(tokenizer)

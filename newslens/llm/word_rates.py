@@ -46,25 +46,25 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (ascending) and counts of the most frequent words."""
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes (ascending) and counts of the most frequent words, and the count of the end token."""
     rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     words, n = rows.column("word").to_numpy(), rows.column("n").to_numpy()
     order = np.argsort(words)
-    return words[order], n[order]
+    end = counts.where(F.col("word") == END).first()
+    return words[order], n[order], end["n"] if end else 0
 
 
-def known_part(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Per text: tokens, those among the frequent ones, the sum of log10(count + 0.5) over
-    these, and the hashes of all others."""
+def known_part(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, n: np.ndarray, n_end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Per text: tokens, those among the frequent ones and the end token if known, the sum of
+    log10(count + 0.5) over these, and the hashes of all others."""
     starts, ends, first = word_bounds(data, offsets)
     hashes = word_hashes(data, starts, ends).view(np.int64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
     hit = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-    end = np.log10((n[words == END].sum() if len(words) else 0) + 0.5)
-    logs = np.bincount(text[hit], np.log10(n[at[hit]] + 0.5), minlength=len(offsets) - 1) + end
-    known = np.bincount(text[hit], minlength=len(offsets) - 1) + int((words == END).any())
+    logs = np.bincount(text[hit], np.log10(n[at[hit]] + 0.5), minlength=len(offsets) - 1) + np.log10(n_end + 0.5)
+    known = np.bincount(text[hit], minlength=len(offsets) - 1) + int(n_end > 0)
     rest = np.split(hashes[~hit], np.searchsorted(text[~hit], np.arange(1, len(offsets) - 1))) if len(offsets) > 1 else []
     return np.diff(first) + 1, known, logs, rest
 

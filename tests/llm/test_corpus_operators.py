@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.llm import (
-    attention, contamination, curriculum, nearest, quality, shards, similar_texts, text_scores, token_files, toxicity, web_archive)
+    attention, contamination, curriculum, nearest, quality, shards, similar_texts, text_scores, token_files, toxicity, web_archive, word_rates)
 from newslens.llm.words import word_count
 from newslens.storage import fresh_table_path
 
@@ -227,3 +227,13 @@ def test_pairs_of_rare_ids_are_one_row(spark):
     more = spark.createDataFrame([(5 * text_scores.IDS + 7, 3)], pairs.schema)
     found = {tuple(r) for r in text_scores.count_places(pairs.union(more), place).collect()}
     assert found == {(attention.KEPT**2 - 1, 10000), (5 * attention.KEPT + 7, 3)}
+
+
+def test_end_of_text_counts_among_rarer_tokens(spark, tokenizer, monkeypatch):
+    docs = spark.createDataFrame([(1, "one one one two two", False)], "doc_id long, text string, held_out boolean")
+    counts = word_rates.count_words(docs)
+    monkeypatch.setattr(word_rates, "FREQUENT", 2)
+    encoded = text_scores.encode_texts(docs, tokenizer, 50256, *word_rates.frequent_words(counts))
+    found = word_rates.add_rare_words(encoded.drop("ids", "doc_id", "held_out"), counts).first()
+    expected = 3 * np.log10(3.5) + 2 * np.log10(2.5) + np.log10(1.5) - 6 * np.log10(6 + 0.5 * 4)
+    assert (found.n_tokens, found.n_known, found.base_score) == (6, 6, pytest.approx(expected))
