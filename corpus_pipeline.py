@@ -3,7 +3,8 @@ passages, mixed to target weights and cut into shards.
 
 Each stage works on all documents that the one before it kept.  ``run`` writes a stage's
 result to shared storage and reads it back, so a lost executor repeats one stage at most.
-Ids identify documents; rows without an id or text pass the filters.
+Every row is a document of its own, also if it repeats an id or has none; rows without text
+pass the filters.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from newslens.operators.joins import bounded_broadcast
 from newslens.storage import materialize
 
 SCORE = "toxicity score"
+ROW = "row number"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,10 +34,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of similar texts."""
-    groups = materialize(similar_texts.group_similar_texts(docs), "text-groups")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(bounded_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One row, the first of those with the smallest id, of each group of similar texts."""
+    rows = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    groups = materialize(similar_texts.group_similar_texts(rows, key=ROW).select(F.col("doc_id").alias(ROW), "component_id"), "text-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
+    copies = materialize(groups.select(ROW).join(kept, ROW, "left_anti"), "text-copies")
+    return rows.join(bounded_broadcast(copies), ROW, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

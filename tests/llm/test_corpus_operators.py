@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from newslens.llm import (
     attention, contamination, curriculum, nearest, quality, shards, similar_texts, text_scores, token_files, toxicity, web_archive, word_rates)
 from newslens.llm.words import word_count
@@ -237,3 +238,10 @@ def test_end_of_text_counts_among_rarer_tokens(spark, tokenizer, monkeypatch):
     found = word_rates.add_rare_words(encoded.drop("ids", "doc_id", "held_out"), counts).first()
     expected = 3 * np.log10(3.5) + 2 * np.log10(2.5) + np.log10(1.5) - 6 * np.log10(6 + 0.5 * 4)
     assert (found.n_tokens, found.n_known, found.base_score) == (6, 6, pytest.approx(expected))
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    other, again, no_id = prose(40), prose(40), prose(40)
+    rows = [(2, BASE), (2, other), (1, NEAR), (3, again), (3, again), (None, no_id), (None, no_id), (4, no_id), (None, None), (None, None)]
+    found = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(2, other), (1, NEAR), (3, again), (4, no_id), (None, None), (None, None)], key=str)
