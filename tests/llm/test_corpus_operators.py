@@ -245,3 +245,9 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     rows = [(2, BASE), (2, other), (1, NEAR), (3, again), (3, again), (None, no_id), (None, no_id), (4, no_id), (None, None), (None, None)]
     found = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(2, other), (1, NEAR), (3, again), (4, no_id), (None, None), (None, None)], key=str)
+
+
+def test_search_ranks_each_row_of_a_repeated_id(spark):
+    rows = [(1, [3.0, 0.0]), (1, [0.0, 3.0]), (2, [2.0, 1.0]), (3, [1.0, 2.0]), (4, [-1.0, -1.0])]
+    found = nearest.top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 1, 3).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 6), (1, 1, 3, 6), (1, 2, 2, 3), (1, 2, 3, 3), (1, 3, 1, 0), (1, 3, 1, 0)]
