@@ -7,7 +7,9 @@ ordered from rare to common, the first few of each set already overlap:
 * sets up to a boundary size are *light*: fixed-size subsets (pairs) of their first shingles
   are enumerated, and light sets meet where they have a subset in common;
 * larger sets are *heavy*: they are found by scanning the inverted lists of their first
-  shingles, by other heavy sets and by light sets close to the boundary.
+  shingles, by other heavy sets and by light sets close to the boundary;
+* sets so small that they can be linked with fewer shingles in common than a subset has, which
+  takes a low threshold, are found in the lists as well.
 
 The boundary is where enumerating costs as much as scanning, summed over all sets.
 
@@ -254,7 +256,8 @@ def linkable_sets(shared: DataFrame, threshold: int) -> DataFrame:
         out = []
         for a, b in zip(begin, np.append(begin[1:], len(sets))):
             least = -(-threshold * sizes[a] // 100)
-            if b - a >= least and sizes[a] > SUBSET:
+            # The most similar other set has one shingle more.
+            if b - a >= least and 100 * sizes[a] >= threshold * (sizes[a] + 1):
                 out.append({"digest": sets[a], "n": sizes[a], "keys": keys[a:b].astype(np.int64), "scan": counts[a : b - least + 1].sum(),
                             "parity": parity(keys[a:b])})
         return pa.Table.from_pylist(out, LINKABLE)
@@ -298,9 +301,10 @@ def meeting_places(sets: DataFrame, threshold: int) -> DataFrame:
     """
     boundary = light_boundary(sets, least_common(threshold))
     heavy, unshared = F.col("n") > boundary, (F.col("n") - F.size("keys")).alias("unshared")
+    in_lists = heavy | (least_common(threshold) < SUBSET)
     first, more = first_shingles(threshold, 1), first_shingles(threshold, SUBSET)
     subsets = F.flatten(F.transform(more, lambda x, i: F.transform(F.slice(more, i + 2, F.size("keys")), lambda y: F.xxhash64(F.array_sort(F.array(x, y))))))
-    lists = (sets.where(heavy | (F.col("n") >= threshold * boundary // 100)).select(F.explode(first).alias("place"), "digest", "n", unshared, heavy.alias("heavy")))
+    lists = (sets.where(in_lists | (F.col("n") >= threshold * boundary // 100)).select(F.explode(first).alias("place"), "digest", "n", unshared, in_lists.alias("heavy")))
     light = sets.where(~heavy).select(F.explode(subsets).alias("place"), "digest", "n", unshared, F.lit(None).cast("boolean").alias("heavy"))
     return lists.unionByName(light)
 

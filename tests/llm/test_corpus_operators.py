@@ -52,12 +52,12 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def smallest_linked(sets):
+def smallest_linked(sets, threshold=75):
     """Smallest id that each set reaches by links, from all pairs."""
     root = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            if a < b and 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) and root[a] != root[b]:
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if v == high else v for k, v in root.items()}
     return root
@@ -251,3 +251,13 @@ def test_search_ranks_each_row_of_a_repeated_id(spark):
     rows = [(1, [3.0, 0.0]), (1, [0.0, 3.0]), (2, [2.0, 1.0]), (3, [1.0, 2.0]), (4, [-1.0, -1.0])]
     found = nearest.top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 1, 3).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2, 6), (1, 1, 3, 6), (1, 2, 2, 3), (1, 2, 3, 3), (1, 3, 1, 0), (1, 3, 1, 0)]
+
+
+@pytest.mark.parametrize("threshold", [66, 40])
+def test_short_texts_are_linked_at_low_thresholds(spark, threshold):
+    words = VOCABULARY[:14]
+    spans = [(0, 5), (0, 6), (0, 7), (1, 7), (4, 10), (4, 11), (7, 13), (7, 14), (9, 14)]
+    texts = [(i, " ".join(words[a:b])) for i, (a, b) in enumerate(spans)]
+    root = smallest_linked({i: shingles(t) for i, t in texts}, threshold)
+    found = similar_texts.group_similar_texts(spark.createDataFrame(texts, "doc_id long, text string"), threshold=threshold).collect()
+    assert {r.doc_id: r.component_id for r in found} == root
