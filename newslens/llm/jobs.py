@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.llm import (
-    contamination, curriculum, nearest, quality, shards, similar_texts, text_scores, token_files, toxicity,
-    web_archive)
+    contamination, curriculum, nearest, quality, shards, similar_texts, text_scores, token_counts, token_files,
+    toxicity, web_archive)
 from newslens.llm.words import word_count
 from newslens.storage import fresh_table_path
 
@@ -61,6 +61,12 @@ def token_files_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
         token_files.write_token_files(docs, token_files.token_folder(docs), definition, end_id))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
+    """The number of tokens in every document and whether it exceeds ``limit``."""
+    counts = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_definition(tokenizer_dir).encode())
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to web archives and returns what the archives hold per page."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
