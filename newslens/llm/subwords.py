@@ -5,12 +5,19 @@ from __future__ import annotations
 import os
 import re
 
+from typing import TYPE_CHECKING
+
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Words remembered before the memory starts anew.
 MAX_WORDS = 600_000
 #: White space on both sides of a space: there, a text can't be cut without changing its tokens.
 UNCUTTABLE = re.compile(r"\s \s|\s \Z")
+#: Words encoded as one text; more make the tokenizer slower, fewer cost more calls.
+WORDS_AT_ONCE = 50
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -19,6 +26,37 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+class WordEncoder:
+    """Byte-level BPE ids of words as they are after a space.
+
+    Words are joined to texts, which takes less than half the time of encoding each alone, and
+    the ids dealt back by the bytes that they stand for.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
+        vocabulary = tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.bytes[i] = len(added[i].encode()) if i in added else len(token)  # one character per byte
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, number of ids per word)."""
+        # White space at a word's edge would run into the next space: such a word stands alone.
+        alone = [not w or w[0].isspace() or w[-1].isspace() for w in words]
+        cuts, n = [], 0
+        for i, single in enumerate(alone):
+            if n == 0 or single or n == WORDS_AT_ONCE:
+                cuts.append(i)
+                n = 0
+            n = 0 if single else n + 1
+        texts = [" " + " ".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)])]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.uint32)
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.bytes[ids]), ends, "right"), prepend=0)
+
+
 class SubwordEncoder:
     """Byte-level BPE ids, equal to the tokenizer's for every text.
 
@@ -32,6 +70,7 @@ class SubwordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.words = WordEncoder(self.tokenizer)
         self.forget()
 
     def forget(self) -> None:
@@ -45,7 +84,7 @@ class SubwordEncoder:
         return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
 
     def learn(self, words: list[str]) -> None:
-        ids, lengths = self.encoded([" " + w for w in words])
+        ids, lengths = self.words.encode(words)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids])

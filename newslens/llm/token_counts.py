@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.hashing import chunks
+from newslens.llm.subwords import WordEncoder
 
-#: Bytes that an encoder gets at once, unless a single piece is longer.
-ENCODE_BYTES = 1 << 18
+#: Characters that an encoder gets at once, unless a single piece is longer.
+ENCODE_SIZE = 1 << 18
 #: Pieces whose lengths a task remembers before it starts anew.
 MAX_PIECES = 500_000
 #: What stands for a space in sentencepiece vocabularies, and counts as one in texts.
 SPACE = "▁"
+#: A space that isn't alone between other characters, and one that is.
+UNSAFE = re.compile(rf"[\s{SPACE}] | [\s{SPACE}]|^ | $")
 SAFE_CUT = re.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])")
 
+#: Numbers of tokens of texts, and of pieces that follow a space.
+Counter = Callable[[list[str]], Iterable[int]]
 
-def byte_pair_counter(definition: bytes) -> tuple[Callable[[list[str]], list[int]], Callable[[str], list[str]]]:
-    """Counter and cutter for a definition of the tokenizers library."""
+
+def byte_pair_counters(definition: bytes) -> tuple[Counter, Counter | None]:
+    """Counters for a definition of the tokenizers library; none for pieces if it can't be cut."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -40,33 +46,33 @@ def byte_pair_counter(definition: bytes) -> tuple[Callable[[list[str]], list[int
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # Cutting is safe where the tokenizer itself splits before single spaces and changes no text.
-    probe = tokenizer.pre_tokenizer and [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab cd")]
+    probe = [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab cd")] if tokenizer.pre_tokenizer else []
     added = tokenizer.get_added_tokens_decoder().values()
-    safe = (tokenizer.normalizer is None and probe and len(probe) == 2 and len(probe[0]) == 2
-            and not any(" " in t.content or t.lstrip or t.rstrip for t in added))
-    count = lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-    return count, (lambda text: spaced(SAFE_CUT.split(text))) if safe else (lambda text: [text])
-
-
-def spaced(pieces: list[str]) -> list[str]:
-    """Pieces with the space that stood before each but the first."""
-    return pieces[:1] + [" " + p for p in pieces[1:]]
+    safe = tokenizer.normalizer is None and probe == ["ab", "Ġcd"] and not any(" " in t.content or t.lstrip or t.rstrip for t in added)
+    whole = lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    words = WordEncoder(tokenizer) if safe else None
+    return whole, (lambda pieces: words.encode(pieces)[1].tolist()) if words else None
 
 
-def sentence_piece_counter(definition: bytes) -> tuple[Callable[[list[str]], list[int]], Callable[[str], list[str]]]:
-    """Counter and cutter for a model of the sentencepiece library."""
+def sentence_piece_counters(definition: bytes) -> tuple[Counter, Counter | None]:
+    """Counters for a model of the sentencepiece library; none for pieces if it can't be cut."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_proto=definition)
-    count = lambda texts: list(map(len, model.encode(texts, num_threads=1)))
+    count = lambda texts: map(len, model.encode(texts, num_threads=1))
     # A piece of the vocabulary that goes on after a space would span a cut; without the space
     # that the model puts before each text, a cut would lose one.
     spans = any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in range(model.get_piece_size()))
     safe = not spans and model.encode("a b", out_type=str) == model.encode("a", out_type=str) + model.encode("b", out_type=str)
-    return count, SAFE_CUT.split if safe else (lambda text: [text])
+    return count, count if safe else None
+
+
+def cut(text: str) -> list[str]:
+    """``text`` without the spaces at which it can be cut."""
+    return SAFE_CUT.split(text) if UNSAFE.search(text) else text.split(" ")
 
 
-def balanced(pieces: list[str], limit: int = ENCODE_BYTES) -> Iterator[list[str]]:
+def balanced(pieces: list[str], limit: int = ENCODE_SIZE) -> Iterator[list[str]]:
     """``pieces`` in runs of about ``limit`` characters, shortest first."""
     pieces = sorted(pieces, key=len)
     ends = np.cumsum([len(p) for p in pieces])
@@ -85,19 +91,20 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, kind: str = "json", key: str
     ``kind`` its extension: ``json`` (tokenizers) or ``model`` (sentencepiece).  No begin, end or
     other special tokens are added; special strings inside texts count as the library takes them.
     """
-    load = {"json": byte_pair_counter, "model": sentence_piece_counter}[kind]
+    load = {"json": byte_pair_counters, "model": sentence_piece_counters}[kind]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, cut = load(tokenizer)
+        whole, following = load(tokenizer)
         lengths: dict[str, int] = {}
         for batch in batches:
             for part, _, offsets in chunks(batch, "text"):
-                texts = [cut(t) if t else [] for t in part.column("text").to_pylist()]
+                texts = [cut(t or "") if following else [t or ""] for t in part.column("text").to_pylist()]
                 if len(lengths) > MAX_PIECES:
                     lengths = {}
-                for some in balanced(list({p for pieces in texts for p in pieces if p not in lengths})):
-                    lengths.update(zip(some, count(some)))
-                totals = [sum(map(lengths.__getitem__, pieces)) for pieces in texts]
+                for some in balanced(list({p for pieces in texts for p in pieces[1:]}.difference(lengths))):
+                    lengths.update(zip(some, following(some)))
+                starts = dict(pair for some in balanced(list({pieces[0] for pieces in texts})) for pair in zip(some, whole(some)))
+                totals = [starts[pieces[0]] + sum(map(lengths.__getitem__, pieces[1:])) for pieces in texts]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(totals, pa.int64())],
                                                  ["doc_id", "n_bytes", "n_tokens"])
 
