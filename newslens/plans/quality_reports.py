@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import posixpath
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newslens import storage
 from newslens.operators import quality as Q
+from newslens.operators.rules import Check, Rule, validate_tables
 from newslens.plans.behavior_reports import WITH
 from newslens.plans.common import parsed_behaviors
 from newslens.sources import tables
@@ -42,6 +46,50 @@ from a
 """
 
 
+#: What the catalog, the telemetry feed and the feature store are expected to keep to.
+EXPECTED = (
+    Rule("news", "news_id", "unique"),
+    Rule("news", "abstract", "not_null"),
+    Rule("news", "title", "max_length", 80),
+    Rule("news", "language", "required"),
+    Rule("telemetry_events", "value", "type", "numeric"),
+    Rule("telemetry_events", "value", "min", 0),
+    Rule("telemetry_events", "value", "max", 500),
+    Rule("telemetry_events", "ts", "type", "string"),
+    Rule("telemetry_events", "props", "custom", "JSON object"),
+    Rule("feature_log", "record_id", "unique"),
+    Rule("feature_log", "value", "not_null"),
+    Rule("feature_log", "ts", "type", "datetime"),
+)
+CHECKS: dict[str, Check] = {"JSON object": lambda text: F.json_object_keys(text).isNotNull()}
+
+
+def rule_validation(spark: SparkSession, data_dir: str, rules: Iterable[Rule] = EXPECTED,
+                    checks: Mapping[str, Check] = CHECKS) -> DataFrame:
+    """Bad counts of any tables under the caller's rules and custom column checks."""
+    rules = [Rule(*r) for r in rules]
+    named = {r.table: spark.read.parquet(tables.table_path(data_dir, r.table)) for r in rules}
+    return validate_tables(named, rules, checks)
+
+
+RULE_VALIDATION_SQL = r"""
+with n as (select count(*) checked, count(*) - count(distinct news_id) c1, count(*) filter (where abstract is null) c2,
+                  count(*) filter (where length(title) > 80) c3 from news),
+t as (select count(*) checked, count(*) filter (where value < 0) c1, count(*) filter (where value > 500 and not isnan(value)) c2,
+             count(*) filter (where props is not null and not coalesce(json_valid(props) and json_type(props) = 'OBJECT', false)) c3
+      from telemetry_events),
+f as (select count(*) checked, count(*) - count(distinct record_id) c1, count(*) filter (where value is null) c2 from feature_log),
+r as (select 'news' table_name, unnest(['news_id', 'abstract', 'title', 'language']) column_name,
+             unnest(['unique', 'not_null', 'max_length', 'required']) "rule", checked, unnest([c1, c2, c3, 1]) bad_count from n
+      union all
+      select 'telemetry_events', unnest(['value', 'value', 'value', 'ts', 'props']), unnest(['type', 'min', 'max', 'type', 'custom']),
+             checked, unnest([0, c1, c2, 1, c3]) from t
+      union all
+      select 'feature_log', unnest(['record_id', 'value', 'ts']), unnest(['unique', 'not_null', 'type']), checked, unnest([c1, c2, 0]) from f)
+select *, bad_count = 0 passed from r
+"""
+
+
 def raw_structure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structure checks over every raw row of the catalog, impression log and vector file."""
     return Q.raw_structure_checks(tables.news(spark, data_dir), tables.behaviors(spark, data_dir),
@@ -99,7 +147,7 @@ from s
 
 def layer_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of each input table; also written as a JSON manifest file."""
-    frames = {name: tables.read_table(spark, data_dir, name) for name in tables.INPUT_TABLES}
+    frames = {name: spark.read.parquet(tables.table_path(data_dir, name)) for name in tables.INPUT_TABLES}
     manifest = storage.materialize(Q.layer_manifest(frames), "layer_manifest")
     target = posixpath.join(storage.fresh_table_path(spark, "layer_manifest_json"))
     manifest.coalesce(1).write.mode("overwrite").json(target)
@@ -114,4 +162,5 @@ union all select 'feature_log', count(*), 6 from feature_log
 union all select 'telemetry_events', count(*), 10 from telemetry_events
 union all select 'model_versions', count(*), 8 from model_versions
 union all select 'article_pages', count(*), 4 from article_pages
+union all select 'entity_knowledge', count(*), 6 from entity_knowledge
 """

@@ -43,6 +43,9 @@ MODEL_VERSIONS_SCHEMA = _schema(
 ARTICLE_PAGES_SCHEMA = _schema(
     ("page_id", L), ("url", S), ("html", S), ("fetched_at", TS))
 
+ENTITY_KNOWLEDGE_SCHEMA = _schema(
+    ("record_id", L), ("wikidata_id", S), ("label", S), ("description", S), ("link", S), ("fetched_at", TS))
+
 SCHEMAS = {
     "news": NEWS_SCHEMA,
     "behaviors": BEHAVIORS_SCHEMA,
@@ -51,6 +54,7 @@ SCHEMAS = {
     "telemetry_events": TELEMETRY_SCHEMA,
     "model_versions": MODEL_VERSIONS_SCHEMA,
     "article_pages": ARTICLE_PAGES_SCHEMA,
+    "entity_knowledge": ENTITY_KNOWLEDGE_SCHEMA,
 }
 
 INPUT_TABLES = tuple(SCHEMAS)
@@ -93,6 +97,10 @@ def article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "article_pages")
 
 
+def entity_knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "entity_knowledge")
+
+
 def tag_split(df: DataFrame, split: str, column: str = "split") -> DataFrame:
     """Add the literal split name of a file's rows."""
     from pyspark.sql import functions as F

@@ -90,7 +90,10 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | No
 
     try:
         all_versions = spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        # No folder yet, or one without files; any other error must not restart the table.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None, 0
     if VERSION_COLUMN not in all_versions.columns:
         return None, 0
