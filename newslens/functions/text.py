@@ -70,6 +70,29 @@ def readability(text: Column) -> dict[str, Column]:
     return {"words": w, "sentences": s, "syllables": y, "ease": ease, "grade": grade}
 
 
+def readability_indices(text: Column, hard_words: Column) -> dict[str, Column]:
+    """Gunning fog, SMOG, Coleman-Liau, automated readability and Dale-Chall index; null without words.
+
+    Words, sentences and syllables count as in :func:`readability`; ``hard_words`` is the number of
+    words that aren't on a list of easy ones.
+    """
+    counts = readability(text)
+    w, s = counts["words"].cast("double"), counts["sentences"].cast("double")
+    letters = count_matches(text, r"[A-Za-z]")
+    # Three runs of vowels from the start of a word on; possessive, so that no run counts twice.
+    long_words = count_matches(text, r"(?i)(?<![a-z])(?:[b-df-hj-np-tv-xz]*+[aeiouy]++){3}")
+    share = lambda n: F.try_divide(n.cast("double"), w)
+    hard = 100 * share(hard_words)
+    indices = {
+        "gunning_fog": 0.4 * (w / s + 100 * share(long_words)),
+        "smog": 1.043 * F.sqrt(30 * long_words / s) + 3.1291,
+        "coleman_liau": 5.88 * share(letters) - 29.6 * share(counts["sentences"]) - 15.8,
+        "ari": 4.71 * share(letters) + 0.5 * w / s - 21.43,
+        "dale_chall": 0.1579 * hard + 0.0496 * w / s + F.when(hard > 5, 3.6365).otherwise(0.0),
+    }
+    return {name: F.when(w > 0, value) for name, value in indices.items()}
+
+
 def reading_level(grade: Column) -> Column:
     return (F.when(grade.isNull(), "Unknown").when(grade <= 5, "Elementary")
             .when(grade <= 8, "Middle School").when(grade <= 12, "High School")

@@ -301,3 +301,25 @@ def user_clicks(parsed: DataFrame) -> DataFrame:
     return items.groupBy("user_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("o", "news_id"))), lambda s: s["news_id"])
         .alias("clicked_news"))
+
+
+HISTORY_BINS = {"bin_0_1": (0, 1), "bin_1_5": (1, 5), "bin_5_10": (5, 10), "bin_10_20": (10, 20), "bin_20_50": (20, 50),
+                "bin_50_100": (50, 100), "bin_100_up": (100, float("inf"))}
+
+
+def history_histogram(parsed: DataFrame) -> DataFrame:
+    """Impression rows by the length of their reading history, next to users by their mean length.
+
+    Bins are right-closed and also given when empty; length 0 falls in none.
+    """
+    def binned(x: Column, rows: Column, users: Column) -> Column:
+        of = lambda low, high: (x > low) & (x <= high)
+        return F.array(*(F.struct(F.lit(name).alias("bin"), F.when(of(*edges), rows).otherwise(0).alias("impression_rows"),
+                                  F.when(of(*edges), users).otherwise(0).alias("users")) for name, edges in HISTORY_BINS.items()))
+
+    # Equal lengths are counted first, so the histogram works on few rows.
+    lengths = parsed.groupBy(F.col("history_length").cast("double").alias("x")).agg(F.count("*").alias("n"))
+    means = parsed.groupBy("user_id").agg(F.avg("history_length").alias("x")).groupBy("x").agg(F.count("*").alias("n"))
+    both = (lengths.select(F.inline(binned(F.col("x"), F.col("n"), F.lit(0))))
+            .unionByName(means.select(F.inline(binned(F.col("x"), F.lit(0), F.col("n"))))))
+    return both.groupBy("bin").agg(F.sum("impression_rows").alias("impression_rows"), F.sum("users").alias("users"))

@@ -19,6 +19,14 @@ CONFIDENCE_BINS = [(0, 0.25), (0.25, 0.5), (0.5, 0.75), (0.75, 0.9), (0.9, 0.95)
 CONFIDENCE_LABELS = ["0-0.25", "0.25-0.5", "0.5-0.75", "0.75-0.9", "0.9-0.95", "0.95-0.99",
                      "0.99-1.0"]
 
+# What the one-letter entity types stand for.
+ENTITY_TYPES = {
+    "P": "Person", "O": "Organization", "L": "Location", "G": "Geo-political entity", "C": "Concept",
+    "M": "Medical", "F": "Facility", "N": "Natural feature", "U": "Unknown", "S": "Event",
+    "W": "Work of art", "B": "Brand", "H": "Historical event/person", "K": "Book", "V": "Video",
+    "J": "Journal", "R": "Research/Scientific term", "A": "Astronomical object", "I": "Invention/Technology",
+}
+
 # Political keywords matched as substrings of lower-cased entity labels.
 POLITICAL_LABEL_KEYWORDS = (
     "president", "senator", "congress", "parliament", "minister", "governor", "election",
@@ -253,3 +261,18 @@ def enrich_entities(entity_rows: DataFrame, knowledge: DataFrame, key: str = "wi
     from newslens.operators.joins import lookup_join
 
     return lookup_join(entity_rows, knowledge, key, "left")
+
+
+def latest_knowledge(knowledge: DataFrame) -> DataFrame:
+    """The last answer about each entity: latest lookup, then greatest record id."""
+    answer = F.struct(F.col("label").alias("official_name"), "description", "link")
+    return (knowledge.groupBy("wikidata_id").agg(F.max_by(answer, F.struct("fetched_at", "record_id")).alias("answer"))
+            .select("wikidata_id", "answer.*"))
+
+
+def entity_enrichment(news_raw: DataFrame, knowledge: DataFrame) -> DataFrame:
+    """Every mention with a readable type and what the knowledge base says about its entity."""
+    names = F.create_map(*(F.lit(x) for pair in ENTITY_TYPES.items() for x in pair))
+    found = entities_long(news_raw).withColumn("type_description", F.try_element_at(names, F.col("type")))
+    return enrich_entities(found, latest_knowledge(knowledge)).select(
+        "news_id", "source", "position", "label", "type", "type_description", "wikidata_id", "official_name", "description", "link")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,3 +165,27 @@ def scale_columns(df: DataFrame, columns: list[str], method: str = "standard") -
             raise ValueError(f"unknown scaling method: {method}")
         scaled.append(v.alias(f"{c}_scaled"))
     return out.select(*df.columns, *scaled)
+
+
+def grouped_quantiles(values: DataFrame, groups: list[str], value: str, probabilities: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group: the smallest value that at least that share doesn't exceed.
+
+    ``value`` holds non-negative numbers; ``probabilities`` maps result columns to shares.  Values
+    are counted per magnitude first.  Only those of the magnitude that holds the quantile are put
+    in order, so no task has to order all values of a large group.
+    """
+    counts = (values.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("v")).agg(F.count("*").alias("n"))
+              .withColumn("magnitude", F.floor(64 * F.log2(F.col("v") + 1))))
+    keys = [*groups, "magnitude"]
+    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("size"))
+    in_order = Window.partitionBy(*groups).orderBy("magnitude")
+    up_to, total = F.sum("size").over(in_order), F.sum("size").over(Window.partitionBy(*groups))
+    wanted = F.explode(F.array(*(F.struct(F.lit(name).alias("quantile"), F.lit(p).alias("p")) for name, p in probabilities.items())))
+    placed = (sizes.select(*keys, up_to.alias("up_to"), (up_to - F.col("size")).alias("below"), total.alias("total"))
+              .select("*", wanted.alias("q")).withColumn("rank", F.greatest(F.lit(1), F.ceil(F.col("q.p") * F.col("total"))))
+              .where("below < rank and rank <= up_to"))
+    same = reduce(and_, (F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys))
+    near = counts.alias("a").join(placed.alias("b"), same).select(*(F.col(f"a.{k}") for k in keys), "v", "n", "below", "rank", "q.quantile")
+    reached = F.col("below") + F.sum("n").over(Window.partitionBy(*keys, "quantile").orderBy("v"))
+    found = near.withColumn("reached", reached).where("reached >= rank")
+    return found.groupBy(*groups).agg(*(F.min(F.when(F.col("quantile") == name, F.col("v"))).alias(name) for name in probabilities))

@@ -455,3 +455,25 @@ def label_distribution(news_raw: DataFrame) -> DataFrame:
     both = sent.unionByName(lvl).where(F.col("label") != "Unknown")
     counts = both.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("articles"))
     return counts.withColumn("pct", 100.0 * F.col("articles") / F.sum("articles").over(Window.partitionBy("kind")))
+
+
+#: A word counts as easy if this share of articles uses it, unless the caller has a list.
+EASY_WORD_SHARE = 0.01
+
+
+def readability_indices(news_raw: DataFrame, easy_words: DataFrame | None = None) -> DataFrame:
+    """Five readability indices of every article.
+
+    ``easy_words`` (word) is the list that the Dale-Chall index needs; without one, the words that
+    the catalog itself uses most widely are easy.
+    """
+    texts = articles(news_raw, "title", "abstract").select("news_id", TX.full_text().alias("t"))
+    words = (texts.select("news_id", F.explode(F.regexp_extract_all(F.lower("t"), F.lit("[a-z]+"), 0)).alias("word"))
+             .groupBy("news_id", "word").agg(F.count("*").alias("n")))
+    if easy_words is None:
+        least = texts.agg((F.count("*") * EASY_WORD_SHARE).alias("least"))
+        easy_words = words.groupBy("word").agg(F.count("*").alias("used")).join(F.broadcast(least), F.col("used") >= F.col("least"))
+    easy = easy_words.select(F.lower("word").alias("word")).distinct()
+    hard = words.join(easy, "word", "left_anti").groupBy("news_id").agg(F.sum("n").alias("hard"))
+    indices = TX.readability_indices(F.col("t"), F.coalesce("hard", F.lit(0)))
+    return texts.join(hard, "news_id", "left").select("news_id", *(value.alias(name) for name, value in indices.items()))

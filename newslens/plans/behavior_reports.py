@@ -395,3 +395,18 @@ select category, ref_share, cur_share, psi_term, null::double jaccard from t
 union all
 select null, null, null, sum(psi_term), count(*) filter (where r > 0 and c > 0) / count(*) from t
 """
+
+
+def history_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impression rows by history length next to users by mean history length."""
+    return E.history_histogram(parsed_behaviors(spark, data_dir))
+
+
+HISTORY_HISTOGRAM_SQL = WITH + r"""
+edges(bin, lo, hi) as (values ('bin_0_1', 0, 1), ('bin_1_5', 1, 5), ('bin_5_10', 5, 10), ('bin_10_20', 10, 20),
+                              ('bin_20_50', 20, 50), ('bin_50_100', 50, 100), ('bin_100_up', 100, 1e18)),
+u as (select avg(history_length) m from rowstats group by user_id)
+select bin, (select count(*) from rowstats where history_length > lo and history_length <= hi) impression_rows,
+       (select count(*) from u where m > lo and m <= hi) users
+from edges
+"""

@@ -304,3 +304,18 @@ select (select count(distinct news_id) from news) articles,
        (select count(distinct subcategory) from news) subcategories,
        (select count(distinct w) from z) entities
 """
+
+
+def entity_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity mention with a readable type and the knowledge base's name, description and link."""
+    return EN.entity_enrichment(_news(spark, data_dir), tables.entity_knowledge(spark, data_dir))
+
+
+ENTITY_ENRICHMENT_SQL = WITH + r"""
+k as (select * from entity_knowledge
+      qualify row_number() over (partition by wikidata_id order by fetched_at desc, record_id desc) = 1),
+t(code, type_description) as (values """ + ", ".join(f"('{code}', '{name}')" for code, name in EN.ENTITY_TYPES.items()) + r""")
+select news_id, source, position, e.Label as label, e.Type as type, type_description, e.WikidataId wikidata_id,
+       k.label official_name, description, link
+from m left join t on t.code = e.Type left join k on k.wikidata_id = e.WikidataId
+"""

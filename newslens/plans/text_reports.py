@@ -257,3 +257,25 @@ def metric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min-max scaled weak labels of the four content metrics."""
     return TF.weak_labels(_metric_feature_frame(spark, data_dir))
+
+
+def readability_indices(spark: SparkSession, data_dir: str, easy_words: DataFrame | None = None) -> DataFrame:
+    """Gunning fog, SMOG, Coleman-Liau, automated readability and Dale-Chall index of every article.
+
+    ``easy_words`` (word) is the list of easy words of the Dale-Chall index.
+    """
+    return TF.readability_indices(_news(spark, data_dir), easy_words)
+
+
+# Without the Dale-Chall index, which depends on the list of easy words.
+READABILITY_INDICES_SQL = WITH + r"""
+t as (select news_id, coalesce(title, '') || ' ' || coalesce(abstract, '') t from na),
+c as (select news_id, regexp_extract_all(t, '[A-Za-z]+') ws,
+             greatest(len(regexp_extract_all(t, '[^.!?]*[.!?]+'))
+                      + case when regexp_matches(regexp_extract(t, '[^.!?]*$'), '[A-Za-z]') then 1 else 0 end, 1) s from t),
+n as (select news_id, nullif(len(ws), 0) w, s, list_sum(list_transform(ws, lambda x: length(x))) l,
+             len(list_filter(ws, lambda x: len(regexp_extract_all(x, '[aeiouyAEIOUY]+')) >= 3)) p from c)
+select news_id, 0.4 * (w / s + 100 * p / w) gunning_fog, case when w > 0 then 1.043 * sqrt(30 * p / s) + 3.1291 end smog,
+       5.88 * l / w - 29.6 * s / w - 15.8 coleman_liau, 4.71 * l / w + 0.5 * w / s - 21.43 ari
+from n
+"""
