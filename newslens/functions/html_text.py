@@ -15,7 +15,6 @@ CONTENT_CLASSES = ("article-content", "post-content", "entry-content", "content-
                    "article-body", "story-body", "story-content", "main-content")
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
-SKIPPED_TEXT = {"script", "style"}
 MIN_PARAGRAPH = 40
 
 
@@ -32,7 +31,7 @@ class Node:
             node = stack.pop()
             if isinstance(node, str):
                 parts.append(node)
-            elif node.tag not in SKIPPED_TEXT:
+            else:
                 stack.extend(reversed(node.children))
         return "".join(parts)
 

@@ -84,11 +84,20 @@ def scored_items(rows: DataFrame, dim: DataFrame) -> DataFrame:
             .withColumn("score", F.coalesce(F.col("share"), F.lit(0.0))))
 
 
-def eval_ranking(parsed: DataFrame, dim: DataFrame) -> DataFrame:
-    dev = parsed.where(F.col("split") == "dev").where(
+def rankable(parsed: DataFrame) -> DataFrame:
+    """Dev rows with both a clicked and an unclicked item."""
+    return parsed.where(F.col("split") == "dev").where(
         F.exists("impressions", lambda i: i["clicked"] == 1)
         & F.exists("impressions", lambda i: i["clicked"] == 0))
-    items = scored_items(dev, dim)
+
+
+def eval_ranking(parsed: DataFrame, dim: DataFrame) -> DataFrame:
+    return ranking_metrics(scored_items(rankable(parsed), dim))
+
+
+def ranking_metrics(items: DataFrame) -> DataFrame:
+    """(metric, value, n_impressions) of items (impression_id, position, clicked, score) ranked by
+    score, then position: AUC, MRR, nDCG and hit rate, averaged over impressions."""
     by_rank = Window.partitionBy("impression_id").orderBy(F.col("score").desc(), F.col("position"))
     by_score = Window.partitionBy("impression_id").orderBy("score")
     ties = Window.partitionBy("impression_id", "score")

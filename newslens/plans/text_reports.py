@@ -241,8 +241,12 @@ def text_embed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metric_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    news = _news(spark, data_dir)
-    arts = articles(news)
+    return metric_feature_frame(_news(spark, data_dir))
+
+
+def metric_feature_frame(news: DataFrame) -> DataFrame:
+    """Model features of all articles, with a flag for each category and the ten largest subcategories."""
+    arts = articles(news, "category", "subcategory")
     categories = sorted(r[0] for r in arts.select("category").distinct().collect() if r[0] is not None)
     subs = [r[0] for r in arts.groupBy("subcategory").count()
             .orderBy(F.col("count").desc(), F.col("subcategory")).limit(10).collect()]

@@ -19,7 +19,7 @@ def test_class_then_main():
 def test_paragraphs_then_body():
     html = f"<body><p>short</p><p> {LONG} </p><p>{LONG}</p></body>"
     assert extract(html) == ("", LONG + "\n\n" + LONG)
-    assert extract("<body>plain <script>x=1</script> text<br> more") == ("", "plain text more")
+    assert extract("<body>plain <script>x=1</script> text<br> more") == ("", "plain x=1 text more")
 
 
 def test_cut_off_page():

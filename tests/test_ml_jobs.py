@@ -1,11 +1,16 @@
 """Model jobs: invariants of their outputs (values are not fixed)."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators import learning as L
+from newslens.operators import metric_models as MM
 from newslens.plans import ml_jobs as M
 from newslens.plans.common import parsed_behaviors
+from newslens.sources import tables
+from newslens.storage import fresh_table_path
+from tests.conftest import sf_dir
 
 
 def test_click_model(spark, data_dir):
@@ -46,8 +51,53 @@ def test_als_recommends_unseen(spark, odd_dir):
 
 def test_metric_models(spark, data_dir):
     rows = M.metric_model_training(spark, data_dir).collect()
-    assert {r.metric for r in rows} == set(L.METRICS)
-    assert sum(r.selected for r in rows) == 4
+    assert {(r.metric, r.model) for r in rows} == {(m, n) for m in MM.METRICS for n in (*MM.BASES, "voting", "stacking")}
+    for metric in MM.METRICS:
+        own = [r for r in rows if r.metric == metric]
+        assert [r.val_mae for r in own if r.selected] == [min(r.val_mae for r in own)]
+
+
+@pytest.fixture(scope="module")
+def made_up_models(spark):
+    """Models of labels that depend on x and on z; y is noise and w never varies."""
+    rng = np.random.default_rng(1)
+    rows = [(f"N{i}", float(x), float(y), 3.0, float(z)) for i, (x, y, z) in enumerate(rng.random((400, 3)))]
+    features = spark.createDataFrame(rows, "news_id string, x double, y double, w double, z double")
+    labels = features.select("news_id", F.col("x").alias("political_influence"), F.round("x").alias("rhetoric_intensity"),
+                             ((F.col("x") + F.col("z")) / 2).alias("information_depth"), F.lit(0.5).alias("sentiment"))
+    root = fresh_table_path(spark, "models")
+    return features, root, MM.fit_metric_models(features, labels, root)
+
+
+def test_stored_models_score_articles_alone(spark, made_up_models):
+    features, root, errors = made_up_models
+    assert errors.where("selected and metric != 'sentiment' and (test_mae > 0.08 or test_r2 < 0.8)").count() == 0
+    scores = lambda df: {r.news_id: tuple(r)[1:] for r in MM.score_metrics(df, MM.stored_models(spark, root)).collect()}
+    everyone = scores(features)
+    # Columns in another order, one that is missing and one that no model knows.
+    some = features.where("news_id < 'N2'").select("z", F.lit(9).alias("other"), "y", "x", "news_id")
+    without_w = features.where("news_id < 'N2'").withColumn("w", F.lit(None).cast("double"))
+    assert scores(some) == scores(without_w)
+    assert scores(features.where("news_id < 'N2'")) == {k: v for k, v in everyone.items() if k < "N2"}
+
+
+def test_importance_of_known_features(spark, made_up_models):
+    features, root, _ = made_up_models
+    found = {}
+    for r in MM.feature_importance(features, MM.stored_models(spark, root)).orderBy("metric", "rank").collect():
+        found.setdefault(r.metric, []).append((r.feature, r.importance))
+    assert all(len(rows) == 4 and dict(rows)["w"] == 0 for rows in found.values())
+    assert found["political_influence"][0][0] == "x" and found["political_influence"][0][1] > 0.7
+    assert {f for f, _ in found["information_depth"][:2]} == {"x", "z"}
+    assert sum(v for _, v in found["information_depth"]) == pytest.approx(1)
+
+
+def test_new_articles_get_scores(spark):
+    data_dir = sf_dir("sf0.001")
+    found = {r.news_id: tuple(r)[1:] for r in M.score_new_articles(spark, data_dir).collect()}
+    news = tables.news(spark, data_dir).select("news_id", "split").collect()
+    assert set(found) == {r.news_id for r in news} - {r.news_id for r in news if r.split == "train"}
+    assert all(0 <= v <= 1 for row in found.values() for v in row)
 
 
 def test_pages(spark, data_dir):
@@ -59,6 +109,6 @@ def test_content_metrics(spark, data_dir):
     rows = M.content_metrics(spark, data_dir).collect()
     assert rows
     for r in rows:
-        for m in L.METRICS:
+        for m in MM.METRICS:
             assert 0.0 <= getattr(r, m) <= 1.0
         assert r.sentiment_label in ("negative", "neutral", "positive")
