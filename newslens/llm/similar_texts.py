@@ -24,7 +24,7 @@ with one of them, first with that of the fewest shingles of its own, as edited c
 to their original than to each other.  Links merge into components; each round, the fewer members
 that are left meet more of the others.  In the end, only pairs in different components remain.  Parity bits
 of both sets bound what these can have in common, so most drop out before they become rows, and
-a pair becomes a row only at the first of the places it has in common.  No link between
+a pair becomes a row only at the first few of the places it has in common.  No link between
 components is lost.
 
 Defined results: null and empty texts have no shingles and stay alone; texts with fewer words
@@ -51,11 +51,13 @@ THRESHOLD = 75
 SUBSET = 2
 #: Shingles per group of hash ranges or sets; sizes a task's memory.
 GROUP_KEYS = 2_000_000
-BLOCK_KEYS = 2_000_000
+BLOCK_KEYS = 1_000_000
 #: From this many sets on, a shingle counts as common; within a block, it travels once.
 CROWD = 64
 #: Bits of a shingle's hash that identify it.
 KEY_BITS = 48
+#: Bits of those that tell at which places two sets meet; sets travel to their places with these.
+SHORT_BITS = 31
 #: Comparisons per entry of a meeting place that cost about as much as another round of merging,
 #: which shuffles every entry several times; and the share of new links below which merging no
 #: longer pays.
@@ -294,6 +296,15 @@ def first_shingles(threshold: int, common: int) -> Column:
     return F.slice("keys", 1, F.size("keys") - least_common(threshold) + common)
 
 
+def short(keys: Column) -> Column:
+    return F.transform(keys, lambda key: (key % (1 << SHORT_BITS)).cast("int"))
+
+
+def subset_place(keys: Column) -> Column:
+    """The place of a subset of short keys."""
+    return F.xxhash64(F.array_sort(keys))
+
+
 def meeting_places(sets: DataFrame, threshold: int) -> DataFrame:
     """(place, digest, n, unshared, heavy): linked sets have a place in common, a subset or a list.
 
@@ -302,10 +313,10 @@ def meeting_places(sets: DataFrame, threshold: int) -> DataFrame:
     boundary = light_boundary(sets, least_common(threshold))
     heavy, unshared = F.col("n") > boundary, (F.col("n") - F.size("keys")).alias("unshared")
     in_lists = heavy | (least_common(threshold) < SUBSET)
-    first, more = first_shingles(threshold, 1), first_shingles(threshold, SUBSET)
-    subsets = F.flatten(F.transform(more, lambda x, i: F.transform(F.slice(more, i + 2, F.size("keys")), lambda y: F.xxhash64(F.array_sort(F.array(x, y))))))
-    lists = (sets.where(in_lists | (F.col("n") >= threshold * boundary // 100)).select(F.explode(first).alias("place"), "digest", "n", unshared, in_lists.alias("heavy")))
-    light = sets.where(~heavy).select(F.explode(subsets).alias("place"), "digest", "n", unshared, F.lit(None).cast("boolean").alias("heavy"))
+    first, more = short(first_shingles(threshold, 1)), short(first_shingles(threshold, SUBSET))
+    subsets = F.flatten(F.transform(more, lambda x, i: F.transform(F.slice(more, i + 2, F.size("keys")), lambda y: subset_place(F.array(x, y)))))
+    lists = (sets.where(in_lists | (F.col("n") >= threshold * boundary // 100)).select(F.explode(F.array_distinct(first).cast("array<long>")).alias("place"), "digest", "n", unshared, in_lists.alias("heavy")))
+    light = sets.where(~heavy).select(F.explode(F.array_distinct(subsets)).alias("place"), "digest", "n", unshared, F.lit(None).cast("boolean").alias("heavy"))
     return lists.unionByName(light)
 
 
@@ -352,8 +363,8 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
         before = links.count() if links is not None else 0
         links = materialize(new if links is None else links.unionByName(new), "set-links")
         round_, growth = round_ + 1, (links.count() - before) / max(1, links.count())
-    at = (at.join(sets.select("digest", "parity", F.size("keys").alias("shared"), first_shingles(threshold, SUBSET).alias("in_subsets"),
-                             first_shingles(threshold, 1).alias("in_lists")), "digest")
+    at = (at.join(sets.select("digest", "parity", F.size("keys").alias("shared"), short(first_shingles(threshold, SUBSET)).alias("in_subsets"),
+                             short(first_shingles(threshold, 1)).alias("in_lists")), "digest")
           .withColumn("first", F.when(F.col("heavy").isNull(), F.col("in_subsets")).otherwise(F.col("in_lists"))).drop("in_subsets", "in_lists"))
     other = at.select("place", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "root", "major", "heavy", "parity", "shared", "first")))
     # Members of a place's largest component don't meet each other, only the rest.
@@ -362,9 +373,11 @@ def similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
     common = most_in_common("parity", "parity_b", "shared", "shared_b")
     linkable = (100 + threshold) * common >= threshold * (F.col("n") + F.col("n_b"))
     not_light = F.col("heavy") | F.col("heavy_b")
-    both = F.array_intersect("first", "first_b")
-    first_subset = F.xxhash64(F.slice(F.array_sort(both), 1, SUBSET)) == F.col("place")
-    once = F.when(F.col("heavy").isNull(), first_subset).otherwise(not_light & (F.array_min(both) == F.col("place")))
+    # A pair becomes a row at the first places in common.  Two different keys may be alike when
+    # short, so one of the keys that make up these places can be wrong without losing the pair.
+    both = F.slice(F.array_sort(F.array_intersect("first", "first_b")), 1, SUBSET + 1)
+    first_subsets = F.exists(both, lambda left_out: subset_place(F.array_remove(both, left_out)) == F.col("place")) | (subset_place(both) == F.col("place"))
+    once = F.when(F.col("heavy").isNull(), first_subsets).otherwise(not_light & F.array_contains(F.slice(both, 1, 2).cast("array<long>"), F.col("place")))
     pairs = materialize(minor.join(other, "place").where(met & fits(F.col("n"), F.col("n_b")) & linkable & once)
                         .select(F.least("digest", "digest_b").alias("a"), F.greatest("digest", "digest_b").alias("b")).distinct(), "set-pairs")
     new = linked(pairs, sets, threshold)
