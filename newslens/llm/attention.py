@@ -24,7 +24,12 @@ BATCH = 96
 RATE = 0.01
 SHAPES = {"embed": (KEPT, WIDTH), "position": (2 * BLOCK, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH),
           "out": (WIDTH, CLASSES)}
-MASK = np.where(np.arange(2 * BLOCK)[None, :] <= np.arange(BLOCK)[:, None] + BLOCK, 0, -1e9).astype(np.float32)
+#: 1 where a block's token may attend to one of the two blocks' tokens.
+MASK = (np.arange(2 * BLOCK)[None, :] <= np.arange(BLOCK)[:, None] + BLOCK).astype(np.float32)
+#: Largest exponent; keeps exponentials and their sums within 32-bit numbers.
+MOST = np.float32(60)
+#: Blocks scored at once; their arrays fit into a processor's cache.
+SCORED_BLOCKS = 512
 
 
 def cut_blocks(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,9 +45,10 @@ def cut_blocks(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
             np.where(targets < lengths[text][:, None], targets + first[text][:, None], -1), text)
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """exp(x) and its sums over the last axis, as a product, which is faster for short axes."""
+    x = np.exp(np.clip(x, -MOST, MOST))
+    return x, x @ np.ones((x.shape[-1], 1), np.float32)
 
 
 @dataclass
@@ -60,23 +66,23 @@ class LanguageModel:
         p = self.layer
         x = p["embed"][inputs] + p["position"]
         q, k, v = x[:, BLOCK:] @ p["q"], x @ p["k"], x @ p["v"]
-        s = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + MASK
-        s = np.exp(s - s.max(-1, keepdims=True))
-        a = s / s.sum(-1, keepdims=True)
+        a = exponentials(q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5))[0] * MASK
+        a /= a @ np.ones((2 * BLOCK, 1), np.float32)
         return x, q, k, v, a, x[:, BLOCK:] + a @ v
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 probability of each text given as ids in a row."""
         total, places = np.zeros(len(lengths)), np.append(self.place[ids], KEPT - 1)
         inputs, targets, text = cut_blocks(ids, lengths)
-        for i in range(0, len(text), 2048):
-            own, aim = places[inputs[i : i + 2048]], targets[i : i + 2048]
+        for i in range(0, len(text), SCORED_BLOCKS):
+            own, aim = places[inputs[i : i + SCORED_BLOCKS]], targets[i : i + SCORED_BLOCKS]
             scored, after = aim >= 0, places[aim]
             before = own[:, BLOCK:]
-            classes = log_softmax(self.attend(own)[-1] @ self.layer["out"] + self.prior[before])
-            logs = np.take_along_axis(classes, self.kind[after][..., None], 2)[..., 0] + self.within[before, after]
+            classes = self.attend(own)[-1] @ self.layer["out"] + self.prior[before]
+            logs = np.take_along_axis(np.clip(classes, -MOST, MOST), self.kind[after][..., None], 2)[..., 0]
+            logs = logs - np.log(exponentials(classes)[1][..., 0]) + self.within[before, after]
             logs += self.other[np.append(ids, 0)[aim]]
-            total += np.bincount(text[i : i + 2048], np.where(scored, logs, 0).sum(1), minlength=len(lengths))
+            np.add.at(total, text[i : i + SCORED_BLOCKS], np.where(scored, logs, 0).sum(1))
         return total / np.log(10)
 
 
@@ -153,18 +159,19 @@ def slopes(model: LanguageModel, inputs: np.ndarray, kinds: np.ndarray, scored:
     """Gradient of the mean loss of the classes ``kinds`` over scored positions."""
     p, scale = model.layer, np.float32(WIDTH**0.5)
     x, q, k, v, a, h = model.attend(inputs)
-    d_out = np.exp(log_softmax(h @ p["out"] + model.prior[inputs[:, BLOCK:]]))
+    d_out, sums = exponentials(h @ p["out"] + model.prior[inputs[:, BLOCK:]])
+    d_out /= sums
     np.put_along_axis(d_out, kinds[..., None], np.take_along_axis(d_out, kinds[..., None], 2) - 1, 2)
     d_out *= (scored / max(1, scored.sum()))[..., None].astype(np.float32)
     flat = lambda m: m.reshape(-1, m.shape[-1])
     d_h = d_out @ p["out"].T
     d_a = d_h @ v.transpose(0, 2, 1)
     d_v = a.transpose(0, 2, 1) @ d_h
-    d_s = a * (d_a - (d_a * a).sum(-1, keepdims=True)) / scale
+    d_s = a * (d_a - (d_a * a) @ np.ones((2 * BLOCK, 1), np.float32)) / scale
     d_q, d_k = d_s @ k, d_s.transpose(0, 2, 1) @ q
     d_x = d_k @ p["k"].T + d_v @ p["v"].T
     d_x[:, BLOCK:] += d_h + d_q @ p["q"].T
-    d_embed = np.zeros_like(p["embed"])
-    np.add.at(d_embed, inputs, d_x)
+    cells = inputs[..., None] * WIDTH + np.arange(WIDTH)
+    d_embed = np.bincount(cells.ravel(), d_x.ravel(), KEPT * WIDTH).astype(np.float32)
     return {"embed": d_embed, "position": d_x.sum(0), "q": flat(x[:, BLOCK:]).T @ flat(d_q), "k": flat(x).T @ flat(d_k),
             "v": flat(x).T @ flat(d_v), "out": flat(h).T @ flat(d_out)}

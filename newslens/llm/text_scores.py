@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.llm import attention, word_rates
@@ -83,15 +83,20 @@ def count_places(pairs: DataFrame, place: np.ndarray) -> DataFrame:
     return pairs.select("pair", "n").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def learn_round(texts: DataFrame, model: Broadcast[attention.LanguageModel], state: np.ndarray, rate: float, repeats: int) -> np.ndarray:
+def shared_model(spark: SparkSession, model: attention.LanguageModel) -> Broadcast[dict[str, object]]:
+    """The model's arrays for all tasks: plain ones, as executors have no copy of this package."""
+    return spark.sparkContext.broadcast(dict(vars(model)))
+
+
+def learn_round(texts: DataFrame, tables: Broadcast[dict[str, object]], state: np.ndarray, rate: float, repeats: int) -> np.ndarray:
     """The mean of the states that tasks reach from ``state``, weighted by their blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n = state.copy(), 0
+        own, n, model = state.copy(), 0, attention.LanguageModel(**tables.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 ids = [np.frombuffer(b, "<u2") for b in batch.column(0).slice(start, 500).to_pylist()]
-                n += attention.learn(model.value, own, np.concatenate(ids).astype(np.int64), np.array([len(i) for i in ids]), rate, repeats)
+                n += attention.learn(model, own, np.concatenate(ids).astype(np.int64), np.array([len(i) for i in ids]), rate, repeats)
         if n:
             yield pa.RecordBatch.from_pydict({"total": [(own.astype(float) * n).tobytes()], "n": [n]})
 
@@ -111,7 +116,7 @@ def train_layer(encoded: DataFrame, model: attention.LanguageModel, n_blocks: fl
     """``model`` after its layer has learned from all texts, about ``n_blocks`` blocks."""
     if not n_blocks:
         return model
-    shared, state = encoded.sparkSession.sparkContext.broadcast(model), attention.first_state(model)
+    shared, state = shared_model(encoded.sparkSession, model), attention.first_state(model)
     steps = n_blocks / attention.BATCH
     texts = encoded.coalesce(max(1, int(steps / STEPS)))
     share = F.pmod(F.xxhash64("row"), F.lit(2**ROUNDS - 1))
@@ -143,14 +148,15 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, end_id: int)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = word_rates.count_words(docs.where("not held_out"))
     encoded = encode_texts(docs, tokenizer, end_id, *word_rates.frequent_words(counts))
-    model = docs.sparkSession.sparkContext.broadcast(train_model(encoded.where("not held_out")))
+    tables = shared_model(docs.sparkSession, train_model(encoded.where("not held_out")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = attention.LanguageModel(**tables.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 ids = [np.frombuffer(b, "<u2") for b in part.column("ids").to_pylist()]
-                scores = model.value.score(np.concatenate(ids).astype(np.int64), np.array([len(i) for i in ids]))
+                scores = model.score(np.concatenate(ids).astype(np.int64), np.array([len(i) for i in ids]))
                 names = [n for n in part.schema.names if n != "ids"]
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(scores)], [*names, "score"])
 

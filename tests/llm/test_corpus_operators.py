@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import pickle
 import random
 
 import numpy as np
@@ -261,3 +262,9 @@ def test_short_texts_are_linked_at_low_thresholds(spark, threshold):
     root = smallest_linked({i: shingles(t) for i, t in texts}, threshold)
     found = similar_texts.group_similar_texts(spark.createDataFrame(texts, "doc_id long, text string"), threshold=threshold).collect()
     assert {r.doc_id: r.component_id for r in found} == root
+
+
+def test_shared_model_needs_no_package(spark):
+    counts = np.ones((attention.KEPT, attention.KEPT))
+    model = attention.fit_tables(np.ones(5000), counts, np.minimum(np.arange(5000), attention.KEPT - 1))
+    assert b"newslens" not in pickle.dumps(text_scores.shared_model(spark, model).value)
