@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-
+from itertools import chain
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -14,8 +14,11 @@ if TYPE_CHECKING:
 
 #: Words remembered before the memory starts anew.
 MAX_WORDS = 600_000
-#: White space on both sides of a space: there, a text can't be cut without changing its tokens.
-UNCUTTABLE = re.compile(r"\s \s|\s \Z")
+#: What stands for a space in sentencepiece vocabularies, and counts as one in texts.
+SPACE = "▁"
+#: A space next to white space, and one alone between other characters.
+BEFORE_BLANK, AFTER_BLANK = re.compile(rf" [\s{SPACE}]"), re.compile(rf"[\s{SPACE}] ")
+SAFE_CUT = re.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])")
 #: Words encoded as one text; more make the tokenizer slower, fewer cost more calls.
 WORDS_AT_ONCE = 50
 
@@ -26,6 +29,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def joined(ids: list[list[int]]) -> np.ndarray:
+    return np.array(list(chain.from_iterable(ids)), np.uint32)
+
+
+def cut(text: str) -> list[str]:
+    """``text`` without the spaces at which it can be cut: single ones between other characters."""
+    odd = text[:1] == " " or text[-1:] == " " or BEFORE_BLANK.search(text) or AFTER_BLANK.search(text)
+    return SAFE_CUT.split(text) if odd else text.split(" ")
+
+
 class WordEncoder:
     """Byte-level BPE ids of words as they are after a space.
 
@@ -43,16 +56,10 @@ class WordEncoder:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, number of ids per word)."""
-        # White space at a word's edge would run into the next space: such a word stands alone.
-        alone = [not w or w[0].isspace() or w[-1].isspace() for w in words]
-        cuts, n = [], 0
-        for i, single in enumerate(alone):
-            if n == 0 or single or n == WORDS_AT_ONCE:
-                cuts.append(i)
-                n = 0
-            n = 0 if single else n + 1
+        # White space at a word's end would run into the next space: such a word ends its text.
+        cuts = sorted({*range(0, len(words), WORDS_AT_ONCE), *(i + 1 for i, w in enumerate(words[:-1]) if not w or w[-1].isspace())})
         texts = [" " + " ".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)])]
-        ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.uint32)
+        ids = joined([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
         return ids, np.diff(np.searchsorted(np.cumsum(self.bytes[ids]), ends, "right"), prepend=0)
 
@@ -60,9 +67,8 @@ class WordEncoder:
 class SubwordEncoder:
     """Byte-level BPE ids, equal to the tokenizer's for every text.
 
-    The tokenizer splits texts before single spaces, so the words between spaces are encoded
-    one by one and their ids looked up from then on.  Texts with spaces inside longer white
-    space are encoded whole.
+    The tokenizer splits texts before single spaces, so the words between these are encoded
+    once and their ids looked up from then on.
     """
 
     def __init__(self, definition: str):
@@ -81,7 +87,7 @@ class SubwordEncoder:
         """(ids, number of ids per text), as the tokenizer gives them."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        return joined(found), lengths
 
     def learn(self, words: list[str]) -> None:
         ids, lengths = self.words.encode(words)
@@ -95,12 +101,12 @@ class SubwordEncoder:
             self.forget()
         heads, words, counts = [], [], []
         for text in texts:
-            head, *rest = [text] if UNCUTTABLE.search(text) else text.split(" ")
+            head, *rest = cut(text)
             heads.append(head)
             words += rest
             counts.append(len(rest))
-        if new := list(dict.fromkeys(w for w in words if w not in self.known)):
-            self.learn(new)
+        if new := set(words).difference(self.known):
+            self.learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         head_ids, head_lengths = self.encoded(heads)
         # A text is its head followed by its words: put the heads between the words' entries.

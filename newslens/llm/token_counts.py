@@ -12,7 +12,6 @@ each get a result of their own; other columns are dropped; an empty table gives
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -21,17 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.hashing import chunks
-from newslens.llm.subwords import WordEncoder
+from newslens.llm.subwords import SPACE, WordEncoder, cut
 
 #: Characters that an encoder gets at once, unless a single piece is longer.
 ENCODE_SIZE = 1 << 18
 #: Pieces whose lengths a task remembers before it starts anew.
 MAX_PIECES = 500_000
-#: What stands for a space in sentencepiece vocabularies, and counts as one in texts.
-SPACE = "▁"
-#: A space that isn't alone between other characters, and one that is.
-UNSAFE = re.compile(rf"[\s{SPACE}] | [\s{SPACE}]|^ | $")
-SAFE_CUT = re.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])")
 
 #: Numbers of tokens of texts, and of pieces that follow a space.
 Counter = Callable[[list[str]], Iterable[int]]
@@ -67,11 +61,6 @@ def sentence_piece_counters(definition: bytes) -> tuple[Counter, Counter | None]
     return count, count if safe else None
 
 
-def cut(text: str) -> list[str]:
-    """``text`` without the spaces at which it can be cut."""
-    return SAFE_CUT.split(text) if UNSAFE.search(text) else text.split(" ")
-
-
 def balanced(pieces: list[str], limit: int = ENCODE_SIZE) -> Iterator[list[str]]:
     """``pieces`` in runs of about ``limit`` characters, shortest first."""
     pieces = sorted(pieces, key=len)
