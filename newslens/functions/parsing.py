@@ -210,3 +210,15 @@ def text_header_split(text: Column | str) -> Column:
     title = F.trim(F.substring_index(body, "\n", 1))
     rest = F.when(body.contains("\n"), F.trim(F.regexp_extract(body, r"(?s)^[^\n]*\n(.*)$", 1)))
     return F.struct(category.alias("category"), title.alias("title"), rest.alias("abstract"))
+
+
+def failing_item(impressions: Column | str, split: Column | str, mode: str) -> Column:
+    """First impression item on which ``mode`` fails the job; null when the row parses."""
+    parts = lambda t: F.split(t, "-", -1)
+    one_dash = lambda t: F.size(parts(t)) == 2
+    labelled = lambda t: one_dash(t) & parts(t)[1].try_cast("int").isNotNull()
+    bare_test = lambda t: (_col(split) == F.lit("test")) & ~t.contains("-")
+    fails = {"skip": lambda t: one_dash(t) & ~labelled(t), "strict": lambda t: ~bare_test(t) & ~labelled(t)}
+    if mode not in fails:
+        return F.lit(None).cast("string")
+    return F.get(F.filter(whitespace_tokens(impressions), fails[mode]), F.lit(0))

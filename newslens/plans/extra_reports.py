@@ -3,10 +3,10 @@ combined per-article text-feature block."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.parsing import impression_items_mode
+from newslens.functions.parsing import IMPRESSION_PARSE_MODES, failing_item, impression_items_mode
 from newslens.operators import behaviors as B
 from newslens.operators import engagement as E
 from newslens.operators import entities as EN
@@ -17,19 +17,29 @@ from newslens.operators.news import ARTICLES_SQL, articles
 from newslens.plans.common import parsed_behaviors
 from newslens.sources import tables
 
-SAFE_MODES = ("standard", "default", "clamp", "positive")
-
 
 def impression_parse_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items of every distinct impression row under the non-failing parsing conventions,
-    long form: impression_id, mode, position, news_id, clicked."""
-    rows = distinct_rows(tables.behaviors(spark, data_dir))
-    modes = F.array(*[F.struct(F.lit(m).alias("mode"), impression_items_mode("impressions", "split", m)
-                               .alias("items")) for m in SAFE_MODES])
-    return rows.select("impression_id", F.inline(modes)).select(
-        "impression_id", "mode", F.posexplode("items").alias("position", "item")).select(
-        "impression_id", "mode", "position", F.col("item.news_id").alias("news_id"),
-        F.col("item.clicked").alias("clicked"))
+    """Items of every distinct impression row under each parsing convention, long form:
+    impression_id, mode, position, news_id, clicked, failed_item.
+
+    Two conventions reject a whole row for one malformed item.  Such a row gives one line
+    that names the first such item, without position, news_id and clicked.
+    """
+    return items_by_mode(distinct_rows(tables.behaviors(spark, data_dir)))
+
+
+def items_by_mode(rows: DataFrame) -> DataFrame:
+    rejected = F.array(F.struct(F.lit(None).cast("string").alias("news_id"), F.lit(None).cast("int").alias("clicked")))
+
+    def parsed(mode: str) -> Column:
+        failed = failing_item("impressions", "split", mode)
+        items = F.when(failed.isNull(), impression_items_mode("impressions", "split", mode)).otherwise(rejected)
+        return F.struct(F.lit(mode).alias("mode"), failed.alias("failed_item"), items.alias("items"))
+
+    return (rows.select("impression_id", F.inline(F.array(*[parsed(m) for m in IMPRESSION_PARSE_MODES])))
+            .select("impression_id", "mode", "failed_item", F.posexplode("items").alias("at", "item"))
+            .select("impression_id", "mode", F.when(F.col("failed_item").isNull(), F.col("at")).alias("position"),
+                    "item.news_id", "item.clicked", "failed_item"))
 
 
 def entities_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,23 @@ def test_parse_modes(spark):
         df.select(impression_items_mode("s", "split", "strict").alias("i")).collect()
 
 
+def test_rejecting_modes_name_the_malformed_item(spark):
+    # Made-up rows: a label that is no number, an item without label, a clean row, a test row and no row.
+    rows = spark.createDataFrame([(1, "N1-1 N2-x N3", "train"), (2, "N1-1 N2", "dev"), (3, "N1-0", "dev"), (4, "N5 N6", "test"), (5, None, "dev")],
+                                 "impression_id int, impressions string, split string")
+    found = {}
+    for r in X.items_by_mode(rows).collect():
+        found.setdefault((r.mode, r.impression_id), []).append((r.position, r.news_id, r.clicked, r.failed_item))
+    assert {m for m, _ in found} == {"standard", "skip", "default", "clamp", "strict", "positive"}
+    assert found["skip", 1] == [(None, None, None, "N2-x")] == found["strict", 1]
+    assert found["skip", 2] == [(0, "N1", 1, None)]
+    assert found["strict", 2] == [(None, None, None, "N2")]
+    for mode in ("skip", "strict"):
+        assert found[mode, 3] == [(0, "N1", 0, None)]
+        assert found[mode, 4] == [(0, "N5", None, None), (1, "N6", None, None)]
+        assert (mode, 5) not in found
+
+
 def test_extra_jobs(spark, odd_dir):
     for job in (X.impression_parse_modes, X.entities_wide, X.entities_compact, X.text_features):
         assert job(spark, odd_dir).count() > 0
