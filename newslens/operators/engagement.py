@@ -303,10 +303,6 @@ def user_clicks(parsed: DataFrame) -> DataFrame:
         .alias("clicked_news"))
 
 
-HISTORY_BINS = {"bin_0_1": (0, 1), "bin_1_5": (1, 5), "bin_5_10": (5, 10), "bin_10_20": (10, 20), "bin_20_50": (20, 50),
-                "bin_50_100": (50, 100), "bin_100_up": (100, float("inf"))}
-
-
 def history_histogram(parsed: DataFrame) -> DataFrame:
     """Impression rows by the length of their reading history, next to users by their mean length.
 
@@ -315,7 +311,7 @@ def history_histogram(parsed: DataFrame) -> DataFrame:
     def binned(x: Column, rows: Column, users: Column) -> Column:
         of = lambda low, high: (x > low) & (x <= high)
         return F.array(*(F.struct(F.lit(name).alias("bin"), F.when(of(*edges), rows).otherwise(0).alias("impression_rows"),
-                                  F.when(of(*edges), users).otherwise(0).alias("users")) for name, edges in HISTORY_BINS.items()))
+                                  F.when(of(*edges), users).otherwise(0).alias("users")) for name, edges in zip(HISTORY_BIN_NAMES, HISTORY_BINS)))
 
     # Equal lengths are counted first, so the histogram works on few rows.
     lengths = parsed.groupBy(F.col("history_length").cast("double").alias("x")).agg(F.count("*").alias("n"))
