@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens import storage
@@ -15,11 +17,13 @@ from newslens.sources.tables import BEHAVIORS_SCHEMA, news
 def interaction_stream(spark: SparkSession, source_dir: str, catalog: DataFrame, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming interactions: repeated impression lines dropped across batches (keyed
-    state on impression_id), items exploded and joined to the static catalog."""
-    reader = spark.readStream.schema(BEHAVIORS_SCHEMA).option("pathGlobFilter", file_glob)
+    state on impression_id), items exploded and joined to the static catalog.
+
+    ``file_glob`` names files of ``source_dir``, or folders of files."""
+    reader = spark.readStream.schema(BEHAVIORS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir).dropDuplicates(["impression_id"])
+    raw = reader.parquet(posixpath.join(source_dir, file_glob)).dropDuplicates(["impression_id"])
     parsed = B.parse_behaviors(raw, dedupe=False)
     dim = bounded_broadcast(catalog)
     return interactions(parsed, dim)
@@ -36,4 +40,4 @@ def stream_interactions(spark: SparkSession, source_dir: str, catalog_dir: str,
     q = (stream.writeStream.format("parquet").outputMode("append").partitionBy("dataset")
          .option("path", sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(sink).select(*INTERACTION_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(sink).select(*INTERACTION_COLUMNS)

@@ -26,10 +26,10 @@ MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def telemetry_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The de-duplicated telemetry stream (one row per seq)."""
-    reader = spark.readStream.schema(TELEMETRY_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TELEMETRY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir)
+    raw = reader.parquet(posixpath.join(source_dir, file_glob))
     return raw.dropDuplicates(["seq"])
 
 

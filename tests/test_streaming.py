@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from newslens.plans import stream_jobs as J
+from newslens.plans.silver import SILVER_INTERACTIONS_SQL
 from newslens.streaming import interactions as SI
 from newslens.streaming import telemetry as ST
 
@@ -95,3 +96,13 @@ def test_stream_without_matching_rows(spark, data_dir, tmp_path):
                 f"to '{feed / 'events.parquet'}' (format parquet)")
     out = ST.counters(spark, str(feed), "*.parquet", str(tmp_path / "sink"), str(tmp_path / "cp"))
     assert out.count() == 0
+
+
+def test_tables_stored_as_folders_are_streamed(spark, data_dir, duck, tmp_path):
+    for table in ("behaviors", "telemetry_events"):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir()
+        split_in_arrival_order(os.path.join(data_dir, f"{table}.parquet"), str(folder), "1", 2)
+    out = SI.stream_interactions(spark, str(tmp_path), data_dir, J.BEHAVIOR_FILES)
+    assert_same(out, duck, SILVER_INTERACTIONS_SQL)
+    assert_same(J.stream_counter(spark, str(tmp_path)), duck, J.STREAM_COUNTER_SQL)
