@@ -16,11 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newslens.functions import lexicons as LX
+from newslens.functions.text import once
 
 
-def _map(index: int) -> Column:
-    return F.create_map(*[x for w, vals in LX.SENTIMENT_LEXICON.items()
-                          for x in (F.lit(w), F.lit(float(vals[index])))])
+def _entry(word: Column) -> Column:
+    """Valence, polarity and subjectivity of a lexicon word."""
+    return F.element_at(F.create_map(*[x for w, values in LX.SENTIMENT_LEXICON.items()
+                                       for x in (F.lit(w), F.array(*[F.lit(float(v)) for v in values]))]), word)
 
 
 def _words(text: Column) -> Column:
@@ -32,55 +34,53 @@ def _is_empty(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def _scaled(words: Column, lex: Column, neg_factor: float, boost: bool) -> Column:
-    """Per-token lexicon value scaled by the previous token (negation, booster)."""
-    negs = F.array(*[F.lit(w) for w in LX.NEGATIONS])
-    boosters = F.array(*[F.lit(w) for w in LX.BOOSTERS])
+def _hits(words: Column) -> Column:
+    """(entry, previous word) of each lexicon word among ``words``, in their order."""
+    places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*LX.SENTIMENT_LEXICON), i)), lambda i: i.isNotNull())
+    return F.transform(places, lambda i: F.struct(_entry(words[i]).alias("entry"), F.when(i > 0, words[i - 1]).alias("before")))
 
-    def value(i):
-        v = F.coalesce(F.try_element_at(lex, words[i]), F.lit(0.0))
-        prev = F.when(i > 0, words[i - 1])
-        v = F.when(F.coalesce(F.array_contains(negs, prev), F.lit(False)), v * neg_factor).otherwise(v)
-        if boost:
-            v = F.when(F.coalesce(F.array_contains(boosters, prev), F.lit(False)),
-                       v * LX.BOOSTER_FACTOR).otherwise(v)
-        return v
-    return F.transform(F.sequence(F.lit(0), F.size(words) - 1), value)
 
+def _scaled(hit: Column, index: int, neg_factor: float, boost: bool) -> Column:
+    """A lexicon value scaled by the previous word (negation, booster)."""
+    value, before = hit["entry"][index], F.coalesce(hit["before"], F.lit(""))
+    value = F.when(before.isin(*LX.NEGATIONS), value * neg_factor).otherwise(value)
+    return F.when(before.isin(*LX.BOOSTERS), value * LX.BOOSTER_FACTOR).otherwise(value) if boost else value
 
-def valence_scores(text: Column) -> dict[str, Column]:
-    words = _words(text)
-    n = F.size(words)
-    vals = F.when(n > 0, _scaled(words, _map(0), LX.NEGATION_FACTOR, True)).otherwise(F.array().cast("array<double>"))
-    total = F.aggregate(vals, F.lit(0.0), lambda a, v: a + v)
-    pos = F.aggregate(vals, F.lit(0.0), lambda a, v: a + F.greatest(v, F.lit(0.0)))
-    neg = F.aggregate(vals, F.lit(0.0), lambda a, v: a + F.greatest(-v, F.lit(0.0)))
-    neutral = F.size(F.filter(vals, lambda v: v == 0)).cast("double")
-    mass = pos + neg + neutral
-    compound = total / F.sqrt(total * total + F.lit(LX.COMPOUND_ALPHA))
 
-    def share(x):
-        return F.coalesce(F.try_divide(x, mass), F.lit(0.0))
+def _sum(values: Column, term=lambda v: v) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + term(v))
+
 
-    label = (F.when(_is_empty(text), "Unknown").when(compound >= 0.05, "Positive")
-             .when(compound <= -0.05, "Negative").otherwise("Neutral"))
-    return {"neg": share(neg), "neu": share(neutral), "pos": share(pos),
-            "compound": compound, "label": label}
+def valence_scores(text: Column) -> dict[str, Column]:
+    counted = once(_words(text), lambda words: F.struct(
+        F.size(words).alias("n"),
+        F.transform(_hits(words), lambda h: _scaled(h, 0, LX.NEGATION_FACTOR, True)).alias("values")))
+    sums = once(counted, lambda c: F.struct(
+        _sum(c["values"]).alias("total"), _sum(c["values"], lambda v: F.greatest(v, F.lit(0.0))).alias("pos"),
+        _sum(c["values"], lambda v: F.greatest(-v, F.lit(0.0))).alias("neg"),
+        (c["n"] - F.size(F.filter(c["values"], lambda v: v != 0))).cast("double").alias("neutral")))
+
+    def scores(s: Column) -> Column:
+        mass = s["pos"] + s["neg"] + s["neutral"]
+        share = lambda x: F.coalesce(F.try_divide(x, mass), F.lit(0.0))
+        compound = s["total"] / F.sqrt(s["total"] * s["total"] + F.lit(LX.COMPOUND_ALPHA))
+        label = (F.when(_is_empty(text), "Unknown").when(compound >= 0.05, "Positive")
+                 .when(compound <= -0.05, "Negative").otherwise("Neutral"))
+        return F.struct(share(s["neg"]).alias("neg"), share(s["neutral"]).alias("neu"), share(s["pos"]).alias("pos"),
+                        compound.alias("compound"), label.alias("label"))
+
+    result = once(sums, scores)
+    return {name: result[name] for name in ("neg", "neu", "pos", "compound", "label")}
 
 
 def polarity_scores(text: Column) -> dict[str, Column]:
-    words = _words(text)
-    n = F.size(words)
-    subj_map = _map(2)
-    matched = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                       lambda i: (n > 0) & F.try_element_at(subj_map, words[i]).isNotNull())
-    pol = F.when(n > 0, _scaled(words, _map(1), -0.5, False)).otherwise(F.array().cast("array<double>"))
-    k = F.size(matched).cast("double")
-    polarity = F.coalesce(F.try_divide(F.aggregate(F.transform(matched, lambda i: pol[i]), F.lit(0.0),
-                                                   lambda a, v: a + v), k), F.lit(0.0))
-    subjectivity = F.coalesce(F.try_divide(
-        F.aggregate(F.transform(matched, lambda i: F.try_element_at(subj_map, words[i])), F.lit(0.0),
-                    lambda a, v: a + v), k), F.lit(0.0))
+    def scores(hits: Column) -> Column:
+        mean = lambda term: F.coalesce(F.try_divide(_sum(hits, term), F.size(hits).cast("double")), F.lit(0.0))
+        return F.struct(mean(lambda h: _scaled(h, 1, -0.5, False)).alias("polarity"),
+                        mean(lambda h: h["entry"][2]).alias("subjectivity"))
+
+    means = once(once(_words(text), _hits), scores)
+    polarity, subjectivity = means["polarity"], means["subjectivity"]
     label = (F.when(_is_empty(text), "Unknown").when(polarity > 0.1, "Positive")
              .when(polarity < -0.1, "Negative").otherwise("Neutral"))
     return {"polarity": polarity, "subjectivity": subjectivity,

@@ -15,6 +15,11 @@ def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated only once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def full_text(title="title", abstract="abstract", sep: str = " ") -> Column:
     """title + sep + abstract (null abstract -> '') without trimming."""
     return F.concat(F.coalesce(_c(title), F.lit("")), F.lit(sep), F.coalesce(_c(abstract), F.lit("")))
@@ -105,17 +110,18 @@ def _lit_array(words) -> Column:
 
 def rhetoric_intensity(text: Column) -> Column:
     """min(1, (0.8 intensifiers + 1.2 emotional + extreme claims) / (0.3 tokens))."""
-    toks = whitespace_tokens(F.lower(text))
-    n = F.size(toks)
+    def intensity(toks: Column) -> Column:
+        n = F.size(toks)
+
+        def hits(words):
+            return F.size(F.filter(toks, lambda t: t.isin(*words)))
 
-    def hits(words):
-        lex = _lit_array(words)
-        return F.size(F.filter(toks, lambda t: F.array_contains(lex, t)))
+        # Weights scaled by 10 keep numerator and denominator integral, so that boundary
+        # values such as 0.8 come out exactly.
+        score = 8 * hits(LX.INTENSIFIERS) + 12 * hits(LX.EMOTIONAL_WORDS) + 10 * hits(LX.EXTREME_CLAIMS)
+        return F.when(n > 0, F.least(F.lit(1.0), score.cast("double") / (3 * n))).otherwise(0.0)
 
-    # Weights scaled by 10 keep numerator and denominator integral, so that boundary
-    # values such as 0.8 come out exactly.
-    score = 8 * hits(LX.INTENSIFIERS) + 12 * hits(LX.EMOTIONAL_WORDS) + 10 * hits(LX.EXTREME_CLAIMS)
-    return F.when(n > 0, F.least(F.lit(1.0), score.cast("double") / (3 * n))).otherwise(0.0)
+    return once(whitespace_tokens(F.lower(text)), intensity)
 
 
 def rhetoric_level(x: Column) -> Column:

@@ -40,9 +40,17 @@ def readability(news_raw: DataFrame) -> DataFrame:
         "level", TX.reading_level(F.col("grade")))
 
 
+def known_labels(rows: DataFrame, label: str, *keys: str) -> DataFrame:
+    """Articles per label (and ``keys``) without Unknown.
+
+    Unknown goes after counting: a filter on the label would work out every label a second time.
+    """
+    return (rows.groupBy(*keys, label).agg(F.count_if(F.col(label) != "Unknown").alias("articles"))
+            .where("articles > 0"))
+
+
 def reading_level_distribution(news_raw: DataFrame) -> DataFrame:
-    levels = readability(news_raw).where(F.col("level") != "Unknown")
-    counts = levels.groupBy("level").agg(F.count(F.lit(1)).alias("articles"))
+    counts = known_labels(readability(news_raw), "level")
     return counts.withColumn("pct", 100.0 * F.col("articles") / F.sum("articles").over(Window.partitionBy()))
 
 
@@ -312,11 +320,6 @@ def lsa(news_raw: DataFrame, k: int = 100) -> DataFrame:
         "news_id", F.coalesce(F.col("components"), F.array_repeat(F.lit(0.0), k_eff)).alias("components"))
 
 
-def _bind(value, body):
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def hashed_token_embedding(tokens_col, dims: int = 64, pooling: str = "mean"):
     """Default text encoder: signed feature hashing of tokens into ``dims`` values,
     pooled over tokens by mean, first token ("cls") or element-wise max, L2-normalised.
@@ -334,13 +337,13 @@ def hashed_token_embedding(tokens_col, dims: int = 64, pooling: str = "mean"):
     if pooling == "cls":
         pooled = F.when(n > 0, vec(F.element_at(tokens_col, 1))).otherwise(zeros)
     elif pooling == "max":
-        pooled = F.when(n > 0, _bind(F.transform(tokens_col, vec), lambda vs: F.transform(
+        pooled = F.when(n > 0, TX.once(F.transform(tokens_col, vec), lambda vs: F.transform(
             dims_seq, lambda j: F.array_max(F.transform(vs, lambda v: v[j]))))).otherwise(zeros)
     else:
-        pooled = F.when(n > 0, _bind(F.transform(tokens_col, vec), lambda vs: F.transform(
+        pooled = F.when(n > 0, TX.once(F.transform(tokens_col, vec), lambda vs: F.transform(
             dims_seq, lambda j: F.aggregate(vs, F.lit(0.0), lambda a, v: a + v[j]) / F.size(vs)))
         ).otherwise(zeros)
-    return _bind(pooled, lambda p: _bind(
+    return TX.once(pooled, lambda p: TX.once(
         F.sqrt(F.aggregate(p, F.lit(0.0), lambda a, x: a + x * x)),
         lambda nrm: F.transform(p, lambda x: F.coalesce(F.try_divide(x, nrm), F.lit(0.0)))))
 
@@ -452,8 +455,7 @@ def label_distribution(news_raw: DataFrame) -> DataFrame:
     sent = article_sentiment(news_raw).select(F.lit("sentiment").alias("kind"),
                                               F.col("article_label").alias("label"))
     lvl = readability(news_raw).select(F.lit("reading_level").alias("kind"), F.col("level").alias("label"))
-    both = sent.unionByName(lvl).where(F.col("label") != "Unknown")
-    counts = both.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("articles"))
+    counts = known_labels(sent.unionByName(lvl), "label", "kind")
     return counts.withColumn("pct", 100.0 * F.col("articles") / F.sum("articles").over(Window.partitionBy("kind")))
 
 

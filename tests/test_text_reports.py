@@ -68,3 +68,23 @@ def test_tfidf_rows_are_unit_length(spark, data_dir):
     norms = tfidf_terms(tables.news(spark, data_dir)).groupBy("news_id").agg({"weight": "collect_list"})
     for r in norms.collect():
         assert abs(sum(w * w for w in r[1]) - 1) < 1e-9
+
+
+# Made-up article; its length shows that the work per word doesn't grow with the text.
+LONG_TEXT = "not good very bad day " * 10_000
+TEXT_VALUES = {"news_id": "N1", "category": "news", "title": LONG_TEXT, "split": "train"}
+
+
+@pytest.fixture(scope="module")
+def long_article(spark, tmp_path_factory):
+    from newslens.sources.tables import NEWS_SCHEMA, table_path
+    folder = str(tmp_path_factory.mktemp("long-article"))
+    rows = [tuple(TEXT_VALUES.get(f.name) for f in NEWS_SCHEMA)]
+    spark.createDataFrame(rows, NEWS_SCHEMA).write.parquet(table_path(folder, "news"))
+    return folder
+
+
+def test_long_texts_polarity(spark, long_article):
+    title = R.polarity_sentiment(spark, long_article).where("source = 'title'").first()
+    assert (title.polarity, title.subjectivity) == (pytest.approx((-0.35 - 0.7) / 2), pytest.approx((0.6 + 0.67) / 2))
+    assert title.label == "Negative"
