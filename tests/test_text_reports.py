@@ -88,3 +88,9 @@ def test_long_texts_polarity(spark, long_article):
     title = R.polarity_sentiment(spark, long_article).where("source = 'title'").first()
     assert (title.polarity, title.subjectivity) == (pytest.approx((-0.35 - 0.7) / 2), pytest.approx((0.6 + 0.67) / 2))
     assert title.label == "Negative"
+
+
+def test_long_texts_labels(spark, long_article):
+    from newslens.plans.extra_reports import label_distribution
+    found = {(r.kind, r.label, r.articles) for r in label_distribution(spark, long_article).collect()}
+    assert found == {("sentiment", "Negative", 1), ("reading_level", "College Level", 1)}
