@@ -94,3 +94,8 @@ def test_long_texts_labels(spark, long_article):
     from newslens.plans.extra_reports import label_distribution
     found = {(r.kind, r.label, r.articles) for r in label_distribution(spark, long_article).collect()}
     assert found == {("sentiment", "Negative", 1), ("reading_level", "College Level", 1)}
+
+
+def test_long_texts_metrics_by_category(spark, long_article):
+    values = {r.metric: r.value for r in R.text_metrics_by_category(spark, long_article).collect()}
+    assert values["polarity"] == pytest.approx((1 - 0.525) / 2) and values["rhetoric_intensity"] == pytest.approx(8 / 15)
