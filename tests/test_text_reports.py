@@ -99,3 +99,9 @@ def test_long_texts_labels(spark, long_article):
 def test_long_texts_metrics_by_category(spark, long_article):
     values = {r.metric: r.value for r in R.text_metrics_by_category(spark, long_article).collect()}
     assert values["polarity"] == pytest.approx((1 - 0.525) / 2) and values["rhetoric_intensity"] == pytest.approx(8 / 15)
+
+
+def test_long_texts_feature_block(spark, long_article):
+    from newslens.plans.extra_reports import text_features
+    row = text_features(spark, long_article).first()
+    assert (row.stat_words, row.sent_label, row.rhetoric_intensity) == (50_000, "Negative", pytest.approx(8 / 15))
