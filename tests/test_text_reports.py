@@ -105,3 +105,8 @@ def test_long_texts_feature_block(spark, long_article):
     from newslens.plans.extra_reports import text_features
     row = text_features(spark, long_article).first()
     assert (row.stat_words, row.sent_label, row.rhetoric_intensity) == (50_000, "Negative", pytest.approx(8 / 15))
+
+
+def test_long_texts_article_label(spark, long_article):
+    row = R.article_sentiment(spark, long_article).first()
+    assert (row.title_label, row.abstract_label, row.article_label) == ("Negative", "Unknown", "Negative")
