@@ -110,3 +110,7 @@ def test_long_texts_feature_block(spark, long_article):
 def test_long_texts_article_label(spark, long_article):
     row = R.article_sentiment(spark, long_article).first()
     assert (row.title_label, row.abstract_label, row.article_label) == ("Negative", "Unknown", "Negative")
+
+
+def test_long_texts_sentiment_by_category(spark, long_article):
+    assert [tuple(r) for r in R.sentiment_by_category(spark, long_article).collect()] == [("news", "Negative", 1, 100.0)]
