@@ -114,3 +114,9 @@ def test_long_texts_article_label(spark, long_article):
 
 def test_long_texts_sentiment_by_category(spark, long_article):
     assert [tuple(r) for r in R.sentiment_by_category(spark, long_article).collect()] == [("news", "Negative", 1, 100.0)]
+
+
+def test_long_texts_valence(spark, long_article):
+    title = R.lexicon_sentiment(spark, long_article).where("source = 'title'").first()
+    # "not good" turns 1.9 into -1.33, "very bad" -2.5 into -3.25; three words of five are neutral.
+    assert (title.neg, title.pos) == (pytest.approx(4.58 / 7.58), 0.0)
