@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from newslens.operators import behaviors as B
 from newslens.operators import user_features as U
 from newslens.plans import user_reports as R
+from newslens.sources.tables import BEHAVIORS_SCHEMA
 
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -66,3 +67,21 @@ def test_activity_ratios_sum_to_one(spark, data_dir):
         assert abs(sum(getattr(r, f"day_{i}_ratio") for i in range(7)) - 1) < 1e-9
         assert abs(r.morning_ratio + r.afternoon_ratio + r.evening_ratio + r.night_ratio - 1) < 1e-9
         assert r.is_recent in (0, 1)
+
+
+def test_repeated_lines_of_a_large_log_count_once(spark):
+    rows = [(1, "U1", "a"), (1, "U1", "a"), (None, "U2", "b"), (None, "U2", "b"), (2, "U1", None), (3, "U2", "c")]
+    raw = spark.createDataFrame([(i, u, None, h, "N1-1", "train") for i, u, h in rows], BEHAVIORS_SCHEMA)
+    found = B.distinct_rows(raw, large=3)
+    assert found.columns == raw.columns
+    assert sorted((r.impression_id or 0, r.user_id, r.history or "") for r in found.collect()) == [
+        (0, "U2", "b"), (1, "U1", "a"), (2, "U1", ""), (3, "U2", "c")]
+
+
+def test_reads_are_placed_by_time_then_impression(spark):
+    rows = [(9, "2023-04-03 10:00:00", "N5 N1"), (2, None, "N7 N2"), (8, "2023-04-03 10:00:00", "N3 N5 N3"), (8, "2023-04-03 10:00:00", "N3 N5 N3"),
+            (1, "unknown", "N6"), (7, "2023-04-03 10:00:01", "N4 N3")]
+    raw = spark.createDataFrame([(i, "U1", t, h, "N1-1", "train") for i, t, h in rows], BEHAVIORS_SCHEMA)
+    reads = U.history_reads(B.parse_behaviors(raw, dedupe=False)).orderBy("place").collect()
+    assert [r.news_id for r in reads] == ["N3", "N5", "N1", "N4", "N6", "N7", "N2"]
+    assert U.profiles(B.parse_behaviors(raw)).first().history == [r.news_id for r in reads]
