@@ -112,3 +112,20 @@ def test_content_metrics(spark, data_dir):
         for m in MM.METRICS:
             assert 0.0 <= getattr(r, m) <= 1.0
         assert r.sentiment_label in ("negative", "neutral", "positive")
+
+
+def test_best_unseen_items_equal_all_products(spark):
+    rng = np.random.default_rng(3)
+    users, items = (rng.standard_normal((n, 4)).astype("f4") * rng.random((n, 1)).astype("f4") for n in (1500, 9000))
+    seen = [np.unique(rng.integers(0, 9000, n % 50)) for n in range(1500)]
+    seen[7] = np.arange(8995)
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    found = L.best_unseen(frame([(f"U{u}", users[u].tolist(), seen[u].tolist()) for u in range(1500)], "user_id string, features array<float>, seen array<int>"),
+                          frame([(i, v.tolist()) for i, v in enumerate(items)], "i int, features array<float>"), 10)
+    scores = {}
+    for r in found.orderBy("rank").collect():
+        assert r.i not in seen[int(r.user_id[1:])] and r.rank == len(scores.setdefault(r.user_id, [])) + 1
+        scores[r.user_id].append(r.score)
+    for u in range(1500):
+        products = np.delete(items @ users[u], seen[u])
+        assert scores[f"U{u}"] == pytest.approx(np.sort(products)[::-1][:10].tolist(), abs=1e-5)
