@@ -7,6 +7,10 @@ statistics (word counts, document frequencies) are grouped aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +21,7 @@ from newslens.functions import text as TX
 from newslens.functions.parsing import parse_entities, whitespace_tokens
 from newslens.operators.entities import mentions
 from newslens.operators.news import articles
+from newslens.storage import materialize
 
 SOURCES = ("title", "abstract")
 
@@ -292,32 +297,88 @@ def tfidf_top_terms(news_raw: DataFrame, top_n: int = 5) -> DataFrame:
             .where(F.col("rank") <= top_n).select("news_id", "rank", "term", "weight"))
 
 
+def _sparse_rows(batches: Iterator[pa.RecordBatch], size: int = 1024) -> Iterator[tuple]:
+    """Up to ``size`` rows with terms and weights at a time: the rows, flat terms and weights, and the length of each row."""
+    for rows in (batch.slice(at, size) for batch in batches for at in range(0, batch.num_rows, size)):
+        terms, weights = rows.column("terms"), rows.column("weights")
+        yield rows, terms.flatten().to_numpy(), weights.flatten().to_numpy(), terms.value_lengths().to_numpy()
+
+
+def _times(terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(weights[:, None] * matrix[terms], np.cumsum(lengths) - lengths, axis=0)
+
+
+def gram_product(rows: DataFrame, matrix: np.ndarray, parts: int = 16) -> np.ndarray:
+    """A' A ``matrix`` for the sparse matrix A of ``rows`` (terms, weights)."""
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(matrix)
+        for _, terms, weights, lengths in _sparse_rows(batches):
+            order = np.argsort(terms, kind="stable")
+            found, starts = np.unique(terms[order], return_index=True)
+            of_rows = np.repeat(np.arange(len(lengths)), lengths)[order]
+            total[found] += np.add.reduceat(weights[order, None] * _times(terms, weights, lengths, matrix)[of_rows], starts, axis=0)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "data": [x.tobytes() for x in np.array_split(total.ravel(), parts)]})
+
+    def add(same: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py()) for x in same.column("data"))
+        return pa.table({"part": same.column("part").slice(0, 1), "data": [total.tobytes()]})
+
+    schema = "part int, data binary"
+    sums = rows.select("terms", "weights").mapInArrow(multiply, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
+    return np.frombuffer(b"".join(r["data"] for r in sums)).reshape(matrix.shape)
+
+
+def principal_directions(rows: DataFrame, n_terms: int, k: int, tolerance: float = 1e-6, seed: int = 42) -> np.ndarray:
+    """The ``k`` leading right singular vectors of the sparse matrix of ``rows`` (terms, weights), as columns.
+
+    Block Lanczos: every pass over the rows adds a block of directions, until no residual exceeds
+    ``tolerance`` times the largest eigenvalue.  Matrices here have a row per term, never per article.
+    """
+    block = np.linalg.qr(np.random.default_rng(seed).standard_normal((n_terms, min(n_terms, k + 10))))[0]
+    basis, products = np.zeros((n_terms, 0)), np.zeros((n_terms, 0))
+    while True:
+        product = gram_product(rows, np.ascontiguousarray(block))
+        basis, products = np.hstack([basis, block]), np.hstack([products, product])
+        inner = basis.T @ products
+        values, vectors = np.linalg.eigh((inner + inner.T) / 2)
+        best = vectors[:, ::-1][:, :k]
+        residual = np.linalg.norm(products @ best - basis @ best * values[::-1][:k], axis=0).max()
+        if residual <= tolerance * values[-1] or basis.shape[1] >= n_terms:
+            return basis @ best
+        for _ in range(2):
+            product = product - basis @ (basis.T @ product)
+        left, sizes, _ = np.linalg.svd(product, full_matrices=False)
+        block = left[:, sizes > 1e-10 * values[-1]][:, :n_terms - basis.shape[1]]
+        if not block.shape[1]:
+            return basis @ best
+
+
 def lsa(news_raw: DataFrame, k: int = 100) -> DataFrame:
     """Truncated SVD of the TF-IDF matrix: document coordinates U * S in k components.
 
-    Uses the distributed ``IndexedRowMatrix.computeSVD`` (ARPACK over the rows); term
-    and document indices are assigned with ``zipWithIndex``.
+    They are the products of the articles' rows with the leading right singular vectors, which have
+    one number for each term of the bounded vocabulary.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    spark = news_raw.sparkSession
-    weights = tfidf_terms(news_raw)
-    terms = weights.select("term").distinct().rdd.map(lambda r: r[0]).zipWithIndex().toDF(["term", "j"])
-    docs = news_raw.select("news_id").distinct().rdd.map(lambda r: r[0]).zipWithIndex() \
-        .toDF(["news_id", "i"])
-    n_terms = terms.count()
-    cells = weights.join(terms, "term").join(docs, "news_id")
-    rows = cells.groupBy("i").agg(F.collect_list(F.struct("j", "weight")).alias("c")).rdd.map(
-        lambda r: IndexedRow(r["i"], Vectors.sparse(
-            n_terms, sorted((int(x["j"]), float(x["weight"])) for x in r["c"]))))
+    weights = materialize(tfidf_terms(news_raw), "tfidf_terms")
+    terms = weights.select("term").distinct().orderBy("term").rdd.map(lambda r: r[0]).zipWithIndex().toDF("term string, j int")
+    rows = materialize(weights.join(F.broadcast(terms), "term").groupBy("news_id").agg(F.collect_list(F.struct("j", "weight")).alias("c"))
+                       .select("news_id", F.col("c.j").alias("terms"), F.col("c.weight").alias("weights")), "tfidf_rows")
+    n_terms = weights.select("term").distinct().count()
     k_eff = int(max(1, min(k, n_terms - 1)))
-    svd = IndexedRowMatrix(rows).computeSVD(k_eff, computeU=True)
-    s = svd.s.toArray().tolist()
-    coords = svd.U.rows.map(lambda r: (r.index, [float(a) * b for a, b in zip(r.vector.toArray(), s)]))
-    u = spark.createDataFrame(coords, "i long, components array<double>")
-    return docs.join(u, "i", "left").select(
-        "news_id", F.coalesce(F.col("components"), F.array_repeat(F.lit(0.0), k_eff)).alias("components"))
+    every_article = news_raw.select("news_id").distinct()
+    zeros = F.array_repeat(F.lit(0.0), k_eff)
+    if not n_terms:
+        return every_article.select("news_id", zeros.alias("components"))
+    directions = principal_directions(rows, n_terms, k_eff)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, *cells in _sparse_rows(batches):
+            found = _times(*cells, directions)
+            ends = np.arange(0, found.size + 1, found.shape[1], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([some.column("news_id"), pa.ListArray.from_arrays(ends, found.ravel())], ["news_id", "components"])
+
+    found = rows.mapInArrow(project, "news_id string, components array<double>")
+    return every_article.join(found, "news_id", "left").select("news_id", F.coalesce("components", zeros).alias("components"))
 
 
 def hashed_token_embedding(tokens_col, dims: int = 64, pooling: str = "mean"):

@@ -1,7 +1,9 @@
 """Text jobs against DuckDB SQL, Python re-implementations and invariants."""
 
+import numpy as np
 import pytest
 
+from newslens.operators import text_features
 from newslens.plans import text_reports as R
 
 from tests.compare import assert_same
@@ -120,3 +122,14 @@ def test_long_texts_valence(spark, long_article):
     title = R.lexicon_sentiment(spark, long_article).where("source = 'title'").first()
     # "not good" turns 1.9 into -1.33, "very bad" -2.5 into -3.25; three words of five are neutral.
     assert (title.neg, title.pos) == (pytest.approx(4.58 / 7.58), 0.0)
+
+
+def test_leading_directions_equal_a_full_decomposition(spark):
+    rng = np.random.default_rng(5)
+    matrix = np.where(rng.random((400, 150)) < 0.1, rng.random((400, 150)), 0) * np.linspace(2, 0.1, 150)
+    matrix[:, 0] += 0.1
+    rows = spark.createDataFrame([(np.flatnonzero(r).tolist(), r[r != 0].tolist()) for r in matrix], "terms array<int>, weights array<double>")
+    found = text_features.principal_directions(rows, 150, 8)
+    _, sizes, right = np.linalg.svd(matrix, full_matrices=False)
+    assert np.linalg.norm(matrix @ found, axis=0) == pytest.approx(sizes[:8], rel=1e-6)
+    assert np.abs(np.sum(found * right[:8].T, axis=0)) == pytest.approx(np.ones(8), abs=1e-4)
