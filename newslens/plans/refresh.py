@@ -38,7 +38,7 @@ def replaced(stored: DataFrame | None, changed: DataFrame, key: str) -> DataFram
 
 
 def named_in(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    return rows.join(changes.select(key), key, "left_semi")
+    return rows.join(changes.select(key).distinct(), key, "left_semi")
 
 
 def refresh_articles(store: Warehouse, new_lines: DataFrame) -> tuple[DataFrame, bool]:
