@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newslens.operators.behaviors import explode_items, labelled, safe_ratio
 from newslens.operators.joins import lookup_join
 from newslens.operators.stats import binned_counts, summary_columns, to_long
+from newslens.storage import materialize
 
 CTR_BINS = [(0, 0.05), (0.05, 0.1), (0.1, 0.2), (0.2, 0.3), (0.3, 0.5), (0.5, 0.7), (0.7, 1.0)]
 HISTORY_BINS = [(0, 1), (1, 5), (5, 10), (10, 20), (20, 50), (50, 100), (100, float("inf"))]
@@ -270,8 +271,9 @@ def temporal_split(parsed: DataFrame, train_share: float = 0.8) -> DataFrame:
 
     from newslens.operators.stats import order_statistics
 
-    timed = parsed.where(F.col("time").isNotNull()).select(
-        "impression_id", "time", F.unix_micros("time").alias("us"))
+    # Every pass below reads the stored times instead of parsing the log again.
+    times = parsed.where(F.col("time").isNotNull()).select("impression_id", F.unix_micros("time").alias("us"))
+    timed = materialize(times, "impression_times").select("impression_id", F.timestamp_micros("us").alias("time"), "us")
     n = timed.count()
     if n == 0:
         return timed.select("impression_id", "time", F.lit(None).cast("string").alias("part"))

@@ -86,42 +86,37 @@ def order_statistics(values: DataFrame, col: str, ranks: list[int], n_buckets: i
                      small: int = 200_000, max_rounds: int = 6) -> dict[int, float]:
     """Exact k-th smallest values (1-based ranks) of a numeric column, nulls ignored.
 
-    Each round splits the remaining value range into ``n_buckets`` ranges at approximate
-    quantiles, counts rows per range (a grouped aggregate; only those counts reach the
-    driver) and keeps the range holding the wanted rank.  Once a range holds at most
-    ``small`` rows, its distinct values are counted and walked in order.  No task ever
-    has to hold all values, unlike an exact ``percentile`` buffer.
+    Each round takes two approximate quantiles close to the wanted rank, counts the rows up to
+    each and keeps the range that holds the rank, usually about one ``n_buckets``-th of the rows
+    on either side.  Once a range holds at most ``small`` rows, its distinct values are counted
+    and walked in order.  No task ever has to hold all values, unlike an exact ``percentile``
+    buffer.
     """
     x = values.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
     out: dict[int, float] = {}
+    n_all = x.count()
     for k in sorted(set(ranks)):
-        lo, hi, below = None, None, 0
+        lo, hi, below, n = None, None, 0, n_all
         for _ in range(max_rounds):
+            if n <= small:
+                break
             part = x
             if lo is not None:
                 part = part.where(F.col("x") > F.lit(lo))
             if hi is not None:
                 part = part.where(F.col("x") <= F.lit(hi))
-            n = part.count()
-            if n <= small:
-                break
-            probs = [i / n_buckets for i in range(1, n_buckets)]
-            cuts = sorted(set(part.agg(F.percentile_approx("x", probs, 100 * n_buckets)).first()[0]))
-            edges = F.array(*[F.lit(float(c)) for c in cuts])
-            counts = dict(part.groupBy(F.size(F.filter(edges, lambda e: e < F.col("x"))).alias("b"))
-                          .count().collect())
-            acc = below
-            for b in range(len(cuts) + 1):
-                c = counts.get(b, 0)
-                if acc + c >= k:
-                    new_lo = cuts[b - 1] if b > 0 else lo
-                    new_hi = cuts[b] if b < len(cuts) else hi
-                    below = acc
-                    break
-                acc += c
-            if (new_lo, new_hi) == (lo, hi):
+            near = [min(1.0, max(0.0, (k - below) / n + side / n_buckets)) for side in (-1, 1)]
+            first, last = part.agg(F.percentile_approx("x", near, 100 * n_buckets)).first()[0]
+            up_to = part.agg(F.count_if(F.col("x") <= first), F.count_if(F.col("x") <= last)).first()
+            before = (lo, hi)
+            if below + up_to[0] >= k:
+                hi, n = first, up_to[0]
+            elif below + up_to[1] >= k:
+                lo, hi, below, n = first, last, below + up_to[0], up_to[1] - up_to[0]
+            else:
+                lo, below, n = last, below + up_to[1], n - up_to[1]
+            if (lo, hi) == before:
                 break
-            lo, hi = new_lo, new_hi
         part = x
         if lo is not None:
             part = part.where(F.col("x") > F.lit(lo))

@@ -79,3 +79,7 @@ def test_ctr_quantiles_rank_error(spark, data_dir):
         lo = sum(1 for v in vals if v < r.click_ratio_q) + 1
         hi = sum(1 for v in vals if v <= r.click_ratio_q)
         assert lo - 0.01 * n <= k <= hi + 0.01 * n
+
+
+def test_temporal_split_parses_the_log_once(spark, data_dir):
+    assert all("/impression_times/" in f for f in R.temporal_split(spark, data_dir).inputFiles())
