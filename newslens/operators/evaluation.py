@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newslens.functions.parsing import whitespace_tokens
 from newslens.operators.behaviors import explode_items, safe_ratio
 from newslens.operators.joins import lookup_join
 from newslens.operators.stats import equal_width_histogram
@@ -62,25 +63,28 @@ def eval_binary(parsed: DataFrame) -> DataFrame:
 
 
 def history_category_shares(rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """(history_str, category, share): category shares of a history's ids found in news.
+    """(reader, category, share): category shares of a history's ids found in news.
 
-    Computed once per distinct history string (rows of a user repeat it).
+    Computed once per distinct history string (rows of a user repeat it), which ``reader`` stands for.
     """
-    hist = rows.select("history_str", "history").dropDuplicates(["history_str"])
-    ids = hist.select("history_str", F.explode("history").alias("news_id"))
+    hist = rows.select("reader", "history_str").distinct()
+    ids = hist.select("reader", F.explode(whitespace_tokens("history_str")).alias("news_id"))
     counts = (lookup_join(ids, dim.select("news_id", "category"), "news_id", "inner")
-              .groupBy("history_str", "category").agg(F.count(F.lit(1)).alias("n")))
-    return counts.select("history_str", "category",
-                         (F.col("n") / F.sum("n").over(Window.partitionBy("history_str"))).alias("share"))
+              .groupBy("reader", "category").agg(F.count(F.lit(1)).alias("n")))
+    return counts.select("reader", "category",
+                         (F.col("n") / F.sum("n").over(Window.partitionBy("reader"))).alias("share"))
 
 
 def scored_items(rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """Items of ``rows`` with category and the row-level history category share as score."""
-    items = explode_items(rows, "user_id", "history_str", "history_length", "impressions_count")
-    cols = ["news_id", "category"] + (["title"] if "title" in dim.columns else [])
-    items = lookup_join(items, dim.select(*cols), "news_id", "left")
-    shares = history_category_shares(rows, dim)
-    return (items.join(shares, ["history_str", "category"], "left")
+    """Items of ``rows`` with the columns of ``dim`` and the row-level history category share as score.
+
+    Items carry a digest of 16 bytes in place of the history they belong to.
+    """
+    keyed = rows.withColumn("reader", F.unhex(F.md5("history_str")))
+    items = explode_items(keyed, "reader", "history_length", "impressions_count")
+    items = lookup_join(items, dim, "news_id", "left")
+    shares = history_category_shares(keyed, dim)
+    return (items.join(shares, ["reader", "category"], "left")
             .withColumn("score", F.coalesce(F.col("share"), F.lit(0.0))))
 
 
@@ -92,7 +96,7 @@ def rankable(parsed: DataFrame) -> DataFrame:
 
 
 def eval_ranking(parsed: DataFrame, dim: DataFrame) -> DataFrame:
-    return ranking_metrics(scored_items(rankable(parsed), dim))
+    return ranking_metrics(scored_items(rankable(parsed), dim.select("news_id", "category")))
 
 
 def ranking_metrics(items: DataFrame) -> DataFrame:
@@ -173,9 +177,9 @@ def error_histogram(preds: DataFrame, n_bins: int = 30) -> DataFrame:
 
 def feature_label_corr(parsed: DataFrame, dim: DataFrame) -> DataFrame:
     train = parsed.where(F.col("split") == "train")
-    items = scored_items(train, dim)
+    items = scored_items(train, dim.select("news_id", "category", F.length("title").alias("title_chars")))
     feats = {"position": F.col("position"), "impressions_count": F.col("impressions_count"),
-             "history_length": F.col("history_length"), "title_chars": F.length("title"),
+             "history_length": F.col("history_length"), "title_chars": F.col("title_chars"),
              "category_share": F.col("score")}
     x = items.select(F.col("clicked").cast("double").alias("y"),
                      *[c.cast("double").alias(n) for n, c in feats.items()])

@@ -2,8 +2,10 @@
 
 import pytest
 
-from newslens.operators.evaluation import average_ranks
+from newslens.operators.behaviors import parse_behaviors
+from newslens.operators.evaluation import average_ranks, scored_items
 from newslens.plans import eval_reports as R
+from newslens.sources.tables import BEHAVIORS_SCHEMA
 
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -37,3 +39,12 @@ def test_average_ranks_with_ties(spark):
         first = srt.index(v) + 1
         last = len(srt) - srt[::-1].index(v)
         assert got[float(v)] == (first + last) / 2
+
+
+def test_items_get_shares_without_carrying_texts(spark):
+    lines = [(1, "U1", None, "N1 N2  N1", "N1-1 N3-0", "train"), (2, "U2", None, "N1 N2  N1", "N2-0", "train"),
+             (3, "U3", None, None, "N1-0", "train")]
+    articles = spark.createDataFrame([("N1", "sports"), ("N2", "news"), ("N3", "sports")], "news_id string, category string")
+    items = scored_items(parse_behaviors(spark.createDataFrame(lines, BEHAVIORS_SCHEMA)), articles)
+    assert "history_str" not in items.columns
+    assert {(r.impression_id, r.position): r.score for r in items.collect()} == {(1, 0): 2 / 3, (1, 1): 2 / 3, (2, 0): 1 / 3, (3, 0): 0}
