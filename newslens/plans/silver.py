@@ -43,15 +43,18 @@ from it left join n1 using (news_id)
 """
 
 
-def interaction_features(parsed: DataFrame, arts: DataFrame) -> DataFrame:
-    """Interactions with the user's history share of the article's category and title length."""
+def interaction_features(parsed: DataFrame, arts: DataFrame, *extra: str) -> DataFrame:
+    """Interactions with the user's history share of the article's category and title length.
+
+    ``extra`` names further columns of ``parsed`` to keep.
+    """
     prefs = C.user_category_prefs(parsed, arts).select("user_id", "category", F.col("pref"))
-    items = explode_items(parsed, "user_id")
+    items = explode_items(parsed, "user_id", *extra)
     joined = lookup_join(items, arts.select("news_id", "category", F.length("title").alias("title_chars")),
                          "news_id", "left")
     return joined.join(prefs, ["user_id", "category"], "left").select(
         "impression_id", "position", "user_id", "news_id", "clicked", "category", "title_chars",
-        F.coalesce(F.col("pref"), F.lit(0.0)).alias("user_category_pref"))
+        F.coalesce(F.col("pref"), F.lit(0.0)).alias("user_category_pref"), *extra)
 
 
 def silver_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:

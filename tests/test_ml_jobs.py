@@ -19,6 +19,16 @@ def test_click_model(spark, data_dir):
     assert rows["auc"].value >= 0.48 and 0 <= rows["accuracy"].value <= 1
 
 
+def test_click_features_keep_the_split_of_their_own_line(spark, tmp_path):
+    lines = [(1, "U1", None, "N1", "N1-1 N2-0", "train"), (1, "U2", None, "N2", "N1-0", "dev")]
+    articles = [("N1", "sports", "", "A", None, "", "[]", "[]", "train"), ("N2", "news", "", "BC", None, "", "[]", "[]", "train")]
+    for name, rows in (("behaviors", lines), ("news", articles)):
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(tables.table_path(str(tmp_path), name))
+    found = M.interactions_with_split(spark, str(tmp_path)).collect()
+    assert sorted((r.user_id, r.news_id, r.split, r.user_category_pref) for r in found) == [
+        ("U1", "N1", "train", 1), ("U1", "N2", "train", 0), ("U2", "N1", "dev", 0)]
+
+
 def test_kmeans_segments_partition_users(spark, data_dir):
     out = M.user_segments_kmeans(spark, data_dir)
     rows = out.collect()
