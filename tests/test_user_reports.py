@@ -85,3 +85,7 @@ def test_reads_are_placed_by_time_then_impression(spark):
     reads = U.history_reads(B.parse_behaviors(raw, dedupe=False)).orderBy("place").collect()
     assert [r.news_id for r in reads] == ["N3", "N5", "N1", "N4", "N6", "N7", "N2"]
     assert U.profiles(B.parse_behaviors(raw)).first().history == [r.news_id for r in reads]
+
+
+def test_content_preferences_read_the_log_once(spark, data_dir):
+    assert all("/user_category_reads/" in f for f in R.user_content_prefs(spark, data_dir).inputFiles())
