@@ -1,8 +1,10 @@
 """Layer tables kept up to date by deliveries."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from newslens import storage
 from newslens.plans import refresh
 from newslens.sources import tables
 from newslens.storage import fresh_table_path
@@ -66,3 +68,12 @@ def test_a_failed_delivery_leaves_no_trace(spark, monkeypatch):
     assert categories(refresh.refresh_layers(spark, root, *delivery)) == {(1, "N1"): "music", (2, "N2"): "news"}
     users = Warehouse(spark, root).read("gold_users").where(F.col("user_id") == "U1")
     assert users.count() == 1
+
+
+def test_partitions_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(storage.OPEN_FILES_CONF)), write(self, path)))
+    before = spark.conf.get(storage.OPEN_FILES_CONF)
+    storage.write_parquet(spark.range(40).selectExpr("id", "id % 20 part"), str(tmp_path / "t"), ["part"])
+    assert int(seen[0]) > 0 and spark.conf.get(storage.OPEN_FILES_CONF) == before
+    assert sorted((r.id, r.part) for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [(i, i % 20) for i in range(40)]
