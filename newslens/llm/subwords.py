@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 from typing import TYPE_CHECKING
 
@@ -119,3 +120,9 @@ class SubwordEncoder:
         starts[is_head], lengths[is_head] = len(self.ids) + np.cumsum(head_lengths) - head_lengths, head_lengths
         ids = np.concatenate([self.ids, head_ids])[ranges(starts, lengths)]
         return ids, np.add.reduceat(lengths, first) if len(texts) else head_lengths
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> SubwordEncoder:
+    """The encoder of this process: tasks that follow each other in it know the words of earlier ones."""
+    return SubwordEncoder(definition)

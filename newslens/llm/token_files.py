@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.shared_files import mapped, task_file, writing
-from newslens.llm.subwords import SubwordEncoder
+from newslens.llm.subwords import shared_encoder
 from newslens.storage import fresh_table_path, materialize
 
 NO_ID = np.iinfo(np.int64).min
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     width = "<u2" if max(end_id, Tokenizer.from_str(tokenizer).get_vocab_size() - 1) < 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, path = SubwordEncoder(tokenizer), task_file(folder, "part")
+        encoder, path = shared_encoder(tokenizer), task_file(folder, "part")
         n_tokens, ids, sizes = 0, [], []
         with writing(f"{path}.tokens") as out:
             for batch in batches:

@@ -141,6 +141,19 @@ def test_shards_fit_and_keep_all_rows(spark, no_docs):
     assert shards.assign_shards(no_docs, F.octet_length("text")).count() == 0
 
 
+def test_later_tasks_of_a_process_encode_only_new_words(tokenizer, monkeypatch):
+    from newslens.llm import subwords
+
+    learned, learn = [], subwords.SubwordEncoder.learn
+    monkeypatch.setattr(subwords.SubwordEncoder, "learn", lambda self, words: learned.append(sorted(words)) or learn(self, words))
+    subwords.shared_encoder.cache_clear()
+    first, _ = subwords.shared_encoder(tokenizer).encode(["one two three"])
+    second, _ = subwords.shared_encoder(tokenizer).encode(["one two four"])
+    assert learned == [["three", "two"], ["four"]]
+    plain = subwords.SubwordEncoder(tokenizer).tokenizer
+    assert [first.tolist(), second.tolist()] == [plain.encode(t, add_special_tokens=False).ids for t in ("one two three", "one two four")]
+
+
 def test_token_files_round_trip(spark, docs, no_docs, tokenizer):
     from tokenizers import Tokenizer
 
