warehouse_refresh: find new and changed rows by their keys alone

Symptom: Updating the layer tables spilled to disk, because tasks sorted whole log lines and interactions.
Evidence: In the event log of a run on 401,600 log lines with little task memory (driver 3 GB, memory fraction 0.05, automatic broadcasts up to 256 KB), 750 MB were spilled: by removing repeated lines, by the joins that pick the users, articles and lines to rebuild, and by counting the distinct articles of each user's histories.
Fix: Repeated and stored lines are looked up by key. The joins hash the keys and don't sort the rows that they filter. The articles of histories go to as many partitions as the session sets, which are not merged, before they are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2448 -> 2224 s, shuffle 7.70 -> 2.82 GB, spill 0.52 -> 0.00 GB, read 5.79 -> 6.38 GB, longest task 25 -> 39 s, peak JVM execution memory of a task 2807 -> 156 MB; at 6 GB of input CPU 11844 -> 10105 s, shuffle 102.61 -> 86.38 GB, spill 6.79 -> 0.60 GB, read 54.32 -> 55.60 GB, longest task 58 -> 57 s, peak JVM execution memory of a task 4383 -> 738 MB; with hot keys, at 1 GB of input CPU 1965 -> 2175 s, shuffle 7.35 -> 3.63 GB, spill 1.03 -> 0.00 GB, read 5.44 -> 5.95 GB, longest task 17 -> 35 s, peak JVM execution memory of a task 1531 -> 176 MB.

@@ -23,10 +23,11 @@ BRONZE_COLUMNS = (
 
 #: A log of fewer lines is shuffled whole, which costs less than a search for its repeated lines.
 LARGE_LOG = 1 << 18
+LINE_KEY = ("impression_id", "split", "user_id")
 
 
-def distinct_rows(raw: DataFrame, large: int = LARGE_LOG) -> DataFrame:
-    """One row per impression_id (repeated lines are identical copies).
+def distinct_rows(raw: DataFrame, large: int = LARGE_LOG, keys: tuple[str, ...] = LINE_KEY) -> DataFrame:
+    """One row per impression_id (repeated lines are identical copies), or for each value of ``keys``.
 
     Because copies are identical, split and user_id are part of the key without
     changing the result; filters on them can then be pushed below the de-duplication
@@ -34,16 +35,15 @@ def distinct_rows(raw: DataFrame, large: int = LARGE_LOG) -> DataFrame:
 
     From ``large`` lines on, repeated keys are looked up first, and only their lines are shuffled.
     """
-    keys = ["impression_id", "split", "user_id"]
     if raw.count() < large:
-        return raw.dropDuplicates(keys)
+        return raw.dropDuplicates([*keys])
     # Null keys count as equal within a struct.
     repeated = materialize(raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                            .select(F.struct(*keys).alias("line_key")), "repeated_lines")
     if not is_small(repeated, large):
-        return raw.dropDuplicates(keys)
+        return raw.dropDuplicates([*keys])
     lines, several = raw.withColumn("line_key", F.struct(*keys)), F.broadcast(repeated)
-    copies = lines.join(several, "line_key", "left_semi").dropDuplicates(keys)
+    copies = lines.join(several, "line_key", "left_semi").dropDuplicates([*keys])
     return lines.join(several, "line_key", "left_anti").unionByName(copies).select(*raw.columns)
 
 

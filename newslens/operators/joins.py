@@ -47,6 +47,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def hashed_keys(keys: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``keys`` for a semi or anti join that hashes them, so that the rows it filters are never sorted.
+
+    Small ones are broadcast.  Others are shuffled, and a task hashes only those of its partition.
+    """
+    return F.broadcast(keys) if is_small(keys, max_rows) else keys.hint("shuffle_hash")
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension when it is small."""

@@ -15,6 +15,7 @@ from newslens import storage
 from newslens.operators import behaviors as B
 from newslens.operators import news_stats as NS
 from newslens.operators import user_features as U
+from newslens.operators.joins import hashed_keys
 from newslens.plans.bronze import behaviors_quarantine
 from newslens.plans.silver import INTERACTION_COLUMNS, interactions
 from newslens.sources import tables
@@ -27,9 +28,14 @@ CATEGORY = ("category", "subcategory")
 
 
 def without_stored(rows: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
-    """One row for each key that ``stored`` doesn't have yet."""
-    distinct = rows.dropDuplicates(keys)
-    return distinct if stored is None else distinct.join(stored.select(*keys), keys, "left_anti")
+    """One row for each key that ``stored`` doesn't have yet.
+
+    Keys alone tell which rows are stored already, so that no task has to sort whole rows for it.
+    """
+    if stored is not None:
+        known = rows.select(*keys).join(stored.select(*keys), keys, "left_semi").distinct()
+        rows = rows.join(hashed_keys(storage.materialize(known, "known_keys")), keys, "left_anti")
+    return B.distinct_rows(rows, keys=(*keys,))
 
 
 def replaced(stored: DataFrame | None, changed: DataFrame, key: str) -> DataFrame:
@@ -38,7 +44,7 @@ def replaced(stored: DataFrame | None, changed: DataFrame, key: str) -> DataFram
 
 
 def named_in(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    return rows.join(changes.select(key).distinct(), key, "left_semi")
+    return rows.join(hashed_keys(changes.select(key).distinct()), key, "left_semi")
 
 
 def refresh_articles(store: Warehouse, new_lines: DataFrame) -> tuple[DataFrame, bool]:
@@ -64,7 +70,7 @@ def refresh_interactions(store: Warehouse, new_rows: DataFrame | None, moved: Da
         column = lambda c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) if c in CATEGORY else F.col(c)
         store.write(MATCHED, matched.join(new, "news_id", "left").select(*map(column, INTERACTION_COLUMNS)), replace=True)
     catalog = store.read("gold_articles")
-    known = None if catalog is None else catalog.select("news_id")
+    known = None if catalog is None else hashed_keys(catalog.select("news_id"))
     arrived, waiting = None, store.read(WAITING)
     if new_rows is not None:
         dim = catalog if catalog is not None else store.spark.createDataFrame([], "news_id string, category string, subcategory string")

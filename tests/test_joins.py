@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from newslens.operators.joins import bounded_broadcast, is_small
+from newslens.operators.joins import bounded_broadcast, hashed_keys, is_small
 
 
 @pytest.mark.parametrize("column,size", [
@@ -20,3 +20,12 @@ def test_rows_are_bounded_and_results_equal(spark):
     assert is_small(dim, 20) and not is_small(dim, 19) and is_small(dim.limit(0), 0)
     joined = [spark.range(30).join(bounded_broadcast(dim, n), "id", "left") for n in (20, 19)]
     assert sorted(joined[0].collect(), key=str) == sorted(joined[1].collect(), key=str)
+
+
+@pytest.mark.parametrize("most,join", [(20, "BroadcastHashJoin"), (19, "ShuffledHashJoin")])
+def test_keys_are_hashed_however_many(spark, most, join):
+    keys = hashed_keys(spark.range(20).select(F.when(F.col("id") > 0, F.col("id")).alias("id")), most)
+    rows = spark.range(30).select(F.when(F.col("id") > 1, F.col("id")).alias("id"))
+    for how, n in (("left_semi", 18), ("left_anti", 12)):
+        found = rows.join(keys, "id", how)
+        assert found.count() == n and join in found._jdf.queryExecution().executedPlan().toString()

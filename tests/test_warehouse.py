@@ -39,6 +39,22 @@ def log_lines(spark, *rows):
     return spark.createDataFrame(made_up, tables.BEHAVIORS_SCHEMA)
 
 
+def test_whole_rows_are_not_sorted_to_find_new_and_named_ones(spark):
+    line = lambda i, user: (i, user, "N1-1", "train")
+    rows = log_lines(spark, *[line(*x) for x in ((1, "U1"), (1, "U1"), (2, "U2"), (None, "U3"), (None, "U3"), (3, None), (4, "U2"))])
+    stored, before = log_lines(spark, line(2, "U2"), line(None, None)), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As if all tables were large.
+    try:
+        new, named = refresh.without_stored(rows, stored, ["impression_id"]), refresh.named_in(rows, stored, "user_id")
+        assert all("SortMergeJoin" not in x._jdf.queryExecution().executedPlan().toString() for x in (new, named))
+        assert sorted((r.impression_id or 0, r.user_id) for r in new.collect() if r.user_id) == [(0, "U3"), (1, "U1"), (4, "U2")]
+        assert new.where("impression_id = 3 and user_id is null").count() == 1 and new.count() == 4
+        assert sorted(r.impression_id for r in named.collect()) == [2, 4]
+        assert refresh.without_stored(rows, rows.where("impression_id is not null"), ["impression_id"]).count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def categories(store):
     rows = refresh.layer_table(store, "silver_interactions")
     return {(r.impression_id, r.news_id): r.category for r in rows.collect()}
