user_category_heatmap: count the log once for users, categories and cells

Symptom: The heatmap read and counted the whole impression log three times, and split every line's history string before it put equal ones together.
Evidence: Its plan held the same counting for the top users, the top categories and the cells. At 401,600 log lines, it had 26 exchanges, wrote 372 MB of shuffle data and took 459 CPU seconds a GB.
Fix: Counts of each user and category are stored once and read by all three; only the top users' counts are joined to the grid. History strings are split after equal ones of a user are put together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 596 s, shuffle 4.74 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 679 -> 679 MB; at 6 GB of input CPU 7872 -> 2557 s, shuffle 45.84 -> 15.86 GB, spill 0.00 -> 0.00 GB, read 18.91 -> 8.51 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 1338 -> 724 s, shuffle 5.53 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 1.29 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -95,15 +95,19 @@ def explode_items(parsed: DataFrame, *extra: str) -> DataFrame:
              F.col("item.news_id").alias("news_id"), F.col("item.clicked").alias("clicked"))
 
 
-def histories(parsed: DataFrame, *figures: Column) -> DataFrame:
+def histories(parsed: DataFrame, *figures: Column, each_id: bool = False) -> DataFrame:
     """Every distinct history of each user with ``figures`` over its rows: user_id, history and the figures.
+    With ``each_id``, it has a row for each id in place of its history: news_id.
 
     Rows of one user usually repeat the same history string.  It is split only afterwards: numbers
     are all that the aggregation carries then, so it hashes rows instead of sorting them.
     """
     keys = ["user_id", "history_str"]
     per_string = parsed.groupBy(*keys).agg(*figures) if figures else parsed.select(*keys).distinct()
-    return per_string.withColumn("history", whitespace_tokens("history_str")).drop("history_str")
+    ids = whitespace_tokens("history_str")
+    # Spark looks for empty arrays before it aggregates if they are a column, and so would split every row's string.
+    per_string = per_string.withColumn("news_id", F.explode(ids)) if each_id else per_string.withColumn("history", ids)
+    return per_string.drop("history_str")
 
 
 def explode_history(parsed: DataFrame, *extra: str) -> DataFrame:

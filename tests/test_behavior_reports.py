@@ -2,7 +2,10 @@
 
 import pytest
 
+from newslens.operators import categories as C
+from newslens.operators.behaviors import histories, parse_behaviors
 from newslens.plans import behavior_reports as R
+from newslens.sources import tables
 
 from tests.compare import assert_same
 
@@ -83,3 +86,27 @@ def test_ctr_quantiles_rank_error(spark, data_dir):
 
 def test_temporal_split_parses_the_log_once(spark, data_dir):
     assert all("/impression_times/" in f for f in R.temporal_split(spark, data_dir).inputFiles())
+
+
+def test_heatmap_counts_the_log_once(spark, data_dir):
+    assert all("/user_category_counts/" in f for f in R.user_category_heatmap(spark, data_dir).inputFiles())
+
+
+def test_heatmap_of_rows_without_user_history_or_category(spark):
+    lines = [(1, "U1", "N1 N1 N2", "N3-1 N1-0"), (1, "U1", "N1 N1 N2", "N3-1 N1-0"), (2, "U1", "N1 N1 N2", None),
+             (3, "U2", None, "N2-1"), (4, "U2", " ", "N4-1"), (5, None, "N1", "N1-1"), (6, "U3", "N9", "N9-1")]
+    log = spark.createDataFrame([(i, u, None, h, shown, "train") for i, u, h, shown in lines], tables.BEHAVIORS_SCHEMA)
+    dim = spark.createDataFrame([("N1", "a"), ("N2", "b"), ("N3", "b"), ("N4", None)], "news_id string, category string")
+    found = C.user_category_heatmap(parse_behaviors(log), dim).collect()
+    # A user or category that is null is listed, but its cells match none.
+    counts = {("U1", "a"): 4, ("U1", "b"): 3, ("U2", "b"): 1}
+    assert {(r.user_id, r.category): r["count"] for r in found} == {
+        (u, c): counts.get((u, c), 0) for u in ("U1", "U2", None) for c in ("a", "b", None)}
+
+
+def test_history_strings_are_split_once_for_each_user(spark, data_dir):
+    log = parse_behaviors(tables.behaviors(spark, data_dir))
+    rows = histories(log, each_id=True)
+    assert "Filter (size(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    one_by_one = histories(log).selectExpr("user_id", "explode(history) news_id")
+    assert rows.exceptAll(one_by_one).isEmpty() and one_by_one.exceptAll(rows).isEmpty()
